@@ -490,3 +490,207 @@ def person_linkage(spark, data_dir):
 
 def rules_by_name(name: str) -> RuleSet:
     return RULE_SETS[name]
+
+
+# ---- stored pages -----------------------------------------------------------------------------
+
+def _digests(spark, data_dir, kinds=None):
+    from curul.operators.pages import page_digests
+    from curul.sources.tables import profile_pages
+
+    return page_digests(profile_pages(spark, data_dir), kinds)
+
+
+def extract_party_links(spark, data_dir):
+    from curul.operators import pages
+
+    return pages.extract_party_links(_digests(spark, data_dir, ["index"]))
+
+
+def extract_member_refs(spark, data_dir):
+    from curul.operators import pages
+
+    return pages.extract_member_refs(_digests(spark, data_dir, ["members"]))
+
+
+def _profile_digests(spark, data_dir):
+    return _digests(spark, data_dir, ["profile"]).where(F.col("digest").isNotNull())
+
+
+def extract_profile_fields(spark, data_dir):
+    from curul.operators import pages
+
+    d = _profile_digests(spark, data_dir)
+    return (d.select("page_id", "referencia", F.explode(pages.profile_fields(F.col("digest"))).alias("key", "value")))
+
+
+def extract_profile_names(spark, data_dir):
+    from curul.operators import pages
+
+    return _profile_digests(spark, data_dir).select("page_id", "referencia",
+                                                    pages.profile_name(F.col("digest")).alias("nombre"))
+
+
+def extract_section_rows(spark, data_dir):
+    from curul.operators import pages
+
+    d = _profile_digests(spark, data_dir)
+    return (d.select("page_id", F.explode(pages.data_tables(F.col("digest"))).alias("t"))
+            .select("page_id", F.col("t.table_index").cast("int").alias("table_index"),
+                    F.posexplode("t.records").alias("entry_index", "record"))
+            .select("page_id", "table_index", F.col("entry_index").cast("int"), "record"))
+
+
+def label_sections(spark, data_dir):
+    from curul.operators import pages
+
+    d = _profile_digests(spark, data_dir)
+    return (d.select("page_id", F.explode(pages.data_tables(F.col("digest"))).alias("t"))
+            .select("page_id", F.col("t.table_index").cast("int").alias("table_index"), F.col("t.label").alias("label")))
+
+
+def route_sections(spark, data_dir):
+    """Per page: the last table of each routed section, and every unrouted table."""
+    from curul.operators import pages
+
+    d = _profile_digests(spark, data_dir)
+    routed = F.col("digest")
+
+    def keep(t, all_t):
+        later_same = F.exists(all_t, lambda o: (o["section"] == t["section"]) & (o["table_index"] > t["table_index"]))
+        return t["section"].isNull() | ~later_same
+
+    tables = pages.routed_tables(routed)
+    return (d.select("page_id", tables.alias("ts"))
+            .select("page_id", F.explode(F.filter("ts", lambda t: keep(t, F.col("ts")))).alias("t"))
+            .select("page_id", F.col("t.section").alias("section"),
+                    F.col("t.table_index").cast("int").alias("table_index"), F.col("t.label").alias("label")))
+
+
+def assembled_profiles(spark, data_dir) -> DataFrame:
+    """Raw profile records of every fetch of every profile page."""
+    from curul.operators import pages
+
+    return pages.assemble_profiles(_digests(spark, data_dir, ["profile"]))
+
+
+def assemble_profiles(spark, data_dir):
+    return assembled_profiles(spark, data_dir).select(
+        "page_id", "referencia", "legislatura_num", "diputado_id", "nombre", "nacimiento", "partido",
+        "suplente_referencia", "comisiones", "trayectoria_administrativa", "error")
+
+
+def profiles_from_pages(spark, data_dir) -> DataFrame:
+    """Raw profile rows from the latest fetch of each profile, with internal columns."""
+    from curul.operators import pages
+
+    return pages.latest_profiles(assembled_profiles(spark, data_dir))
+
+
+def extract_profiles_from_pages(spark, data_dir):
+    return profiles_from_pages(spark, data_dir).select(*RAW_COLUMNS)
+
+
+def write_profiles_from_pages(spark, data_dir, output_dir: str, run_ts: str, mode: str = "append"):
+    """Extract raw profiles from pages and write them as a raw snapshot; returns unrouted tables per term."""
+    from curul.sources.snapshots import write_raw_profiles
+
+    vocab = _vocab(spark, data_dir)
+    rows = profiles_from_pages(spark, data_dir).withColumn("run_ts", F.lit(run_ts)).withColumn(
+        "term", vocab.term_name_by_num[F.col("legislatura_num").cast("int")]).cache()
+    write_raw_profiles(rows, output_dir, mode)
+    report = rows.groupBy("legislatura_num").agg(F.sum("n_unrouted").alias("n_unrouted"))
+    return report
+
+
+def dedupe_refs(spark, data_dir):
+    from curul.operators import pages
+
+    return pages.dedupe_refs(_digests(spark, data_dir, ["index", "members"]))
+
+
+def _held(spark, data_dir, run_ts=None):
+    from curul.operators import pages
+
+    return pages.held_refs(snapshot(raw_profiles(spark, data_dir), run_ts))
+
+
+def pending_refs(spark, data_dir, run_ts: str | None = None):
+    from curul.operators import pages
+
+    listed = dedupe_refs(spark, data_dir).select("legislatura_num", "referencia")
+    return pages.pending_refs(listed, _held(spark, data_dir, run_ts))
+
+
+def resume_profile_crawl(spark, data_dir, run_ts: str | None = None, output_dir: str | None = None):
+    """Raw rows for listed profiles that the target snapshot does not hold yet.
+
+    With ``output_dir`` the rows are appended to that snapshot's CSV folders; a second run then
+    finds every id held and returns no rows.
+    """
+    from curul.operators import pages
+
+    raw = raw_profiles(spark, data_dir)
+    target = run_ts or latest_run_ts(raw)
+    vocab = _vocab(spark, data_dir)
+    pending = pending_refs(spark, data_dir, target)
+    found = profiles_from_pages(spark, data_dir).select(
+        *RAW_COLUMNS, F.col("legislatura_num").cast("int").alias("_leg"), F.col("referencia").alias("_ref"))
+    joined = pending.join(found, (pending.legislatura_num == found._leg) & (pending.referencia == found._ref), "left")
+    missing = F.col("_ref").isNull()
+    fail = dict(zip(RAW_COLUMNS, pages.failed_profile(pending.legislatura_num, pending.referencia)))
+    out = joined.select(
+        *[F.when(missing, fail[c]).otherwise(found[c]).alias(c) for c in RAW_COLUMNS],
+        F.lit(target).alias("run_ts"), vocab.term_name_by_num[pending.legislatura_num].alias("term"))
+    if output_dir is not None:
+        from curul.sources.snapshots import write_raw_profiles
+
+        write_raw_profiles(out, output_dir, "append")
+    return out
+
+
+def crawl_group_report(spark, data_dir, run_ts: str | None = None):
+    """Per party group: ids listed, already held (skipped) and new, after cross-group dedupe."""
+    from curul.operators import pages
+
+    digests = _digests(spark, data_dir, ["index", "members"])
+    kept = pages.dedupe_refs(digests)
+    held = _held(spark, data_dir, run_ts).withColumn("held", F.lit(True))
+    return (kept.join(held, ["legislatura_num", "referencia"], "left")
+            .groupBy("legislatura_num", "party", "url", "en_licencia").agg(
+                F.count(F.lit(1)).alias("n_listed"),
+                F.count_if(F.col("held").isNotNull()).alias("n_skipped"),
+                F.count_if(F.col("held").isNull()).alias("n_new")))
+
+
+def extraction_summary(spark, data_dir):
+    """Per term with an index page: groups, listed/skipped/new ids, profiles, failures, unrouted tables."""
+    from curul.operators import pages
+
+    digests = _digests(spark, data_dir)
+    terms = digests.where(F.col("kind") == "index").select("legislatura_num").distinct()
+    links = pages.extract_party_links(digests).groupBy("legislatura_num").agg(
+        F.count_if(~F.col("en_licencia")).alias("n_groups_active"),
+        F.count_if(F.col("en_licencia")).alias("n_groups_leave"))
+    held = _held(spark, data_dir).withColumn("held", F.lit(True))
+    listed = (pages.dedupe_refs(digests).join(held, ["legislatura_num", "referencia"], "left")
+              .groupBy("legislatura_num").agg(F.count(F.lit(1)).alias("n_listed"),
+                                              F.count_if(F.col("held").isNotNull()).alias("n_skipped")))
+    latest = pages.latest_profiles(pages.assemble_profiles(digests)).groupBy(
+        F.col("legislatura_num").cast("int").alias("legislatura_num")).agg(
+        F.countDistinct("referencia").alias("n_profiles"),
+        F.count_if(F.col("error") == "fetch_failed").alias("n_failed"),
+        F.coalesce(F.sum("n_unrouted"), F.lit(0)).cast("bigint").alias("n_unrouted"))
+    out = terms.join(links, "legislatura_num", "left").join(listed, "legislatura_num", "left").join(
+        latest, "legislatura_num", "left")
+    z = F.lit(0).cast("bigint")
+    return out.select(
+        "legislatura_num",
+        F.coalesce("n_groups_active", z).alias("n_groups_active"),
+        F.coalesce("n_groups_leave", z).alias("n_groups_leave"),
+        F.coalesce("n_listed", z).alias("n_listed"),
+        F.coalesce("n_skipped", z).alias("n_skipped"),
+        (F.coalesce("n_listed", z) - F.coalesce("n_skipped", z)).alias("n_new"),
+        F.coalesce("n_profiles", z).alias("n_profiles"),
+        F.coalesce("n_failed", z).alias("n_failed"),
+        F.coalesce("n_unrouted", z).alias("n_unrouted"))

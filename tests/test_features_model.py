@@ -1,0 +1,35 @@
+"""The Spark feature plan agrees with the plain-Python model on every raw row."""
+
+from collections import Counter
+
+import pytest
+
+from curul.functions.rules import COMPATIBLE, CORRECTED
+from curul.functions.vocab import vocabularies_from_dir
+from curul.plans.features import build_features
+from curul.schema import FEATURE_COLUMNS
+from curul.sources.tables import raw_profiles
+
+from profile_model import features
+
+
+@pytest.mark.parametrize("rules", [COMPATIBLE, CORRECTED], ids=lambda r: r.name)
+def test_features_match_model(spark, data_dir, rules):
+    from conftest import vocabulary_dicts
+
+    vocab_dicts = vocabulary_dicts(spark, data_dir)
+    raw = raw_profiles(spark, data_dir)
+    got = build_features(raw, vocabularies_from_dir(spark, data_dir), rules)
+    spark_rows = Counter(tuple(r[c] for c in ["run_ts", "term"] + FEATURE_COLUMNS) for r in got.collect())
+    model_rows = Counter()
+    for r in raw.collect():
+        f = features(r.asDict(), vocab_dicts, rules)
+        model_rows[tuple([r["run_ts"], r["term"]] + [f[c] for c in FEATURE_COLUMNS])] += 1
+    assert sum(spark_rows.values()) == raw.count()
+    only_spark = spark_rows - model_rows
+    only_model = model_rows - spark_rows
+    if only_spark or only_model:
+        a = next(iter(only_spark))
+        b = min(only_model, key=lambda m: sum(x != y for x, y in zip(a, m)))
+        diff = {c: (x, y) for c, x, y in zip(["run_ts", "term"] + FEATURE_COLUMNS, a, b) if x != y}
+        pytest.fail(f"{sum(only_spark.values())} rows differ; e.g. spark vs model: {diff}")
