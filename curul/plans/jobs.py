@@ -694,3 +694,49 @@ def extraction_summary(spark, data_dir):
         F.coalesce("n_profiles", z).alias("n_profiles"),
         F.coalesce("n_failed", z).alias("n_failed"),
         F.coalesce("n_unrouted", z).alias("n_unrouted"))
+
+
+# ---- similarity, models and exchange files ----------------------------------------------------
+
+def near_duplicate_careers(spark, data_dir, threshold: float = 0.8, min_entries: int = 3):
+    """Pairs of latest-snapshot profiles whose administrative careers are nearly identical."""
+    from curul.functions.text import squash
+    from curul.operators.similarity import similar_sets
+
+    f = frame(spark, data_dir, latest=True)
+    node = F.struct(F.col("legislatura_num_text").alias("l"), F.col("referencia_text").alias("r"))
+    tokens = F.array_distinct(F.transform("admin_texts", lambda t: F.lower(squash(t))))
+    nodes = (f.select(node.alias("node"), tokens.alias("tokens"), F.size("admin_texts").alias("k"))
+             .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"),
+                                  F.max("k").alias("k"))
+             .where(F.col("k") >= min_entries).select("node", "tokens"))
+    pairs = similar_sets(nodes, threshold)
+    return pairs.select(F.col("a.l").alias("legislatura_num_a"), F.col("a.r").alias("referencia_a"),
+                        F.col("b.l").alias("legislatura_num_b"), F.col("b.r").alias("referencia_b"),
+                        F.col("jaccard").cast("double"))
+
+
+def leadership_classifier(spark, data_dir):
+    from curul.operators.models import leadership_scores
+
+    return leadership_scores(feature_table(spark, data_dir))
+
+
+def study_area_suggester(spark, data_dir):
+    from curul.operators.models import suggest_study_areas
+    from curul.sources.tables import read_table
+
+    unmapped = quality.unmapped_values(raw_profiles(spark, data_dir), _vocab(spark, data_dir)).where(
+        F.col("kind") == "study_field")
+    return suggest_study_areas(read_table(spark, data_dir, "study_fields"), unmapped)
+
+
+def write_raw_profiles(spark, data_dir, output_dir: str | None = None):
+    """Write every raw row as fully quoted CSV folders per snapshot and term, and read them back."""
+    from curul.session import work_dir
+    from curul.sources.snapshots import read_raw_csv
+    from curul.sources.snapshots import write_raw_profiles as write_csv
+
+    base = output_dir or work_dir(spark, "raw-csv")
+    write_csv(raw_profiles(spark, data_dir), base, "append")
+    return read_raw_csv(spark, base, null_values=False).select(*RAW_COLUMNS, "run_ts", "term")
