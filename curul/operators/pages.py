@@ -17,6 +17,7 @@ from curul.functions.text import WS, squash, strip
 from curul.functions.vocab import Vocabularies
 from curul.plans.features import person_id
 from curul.schema import FAILED_FETCH, LIST_COLUMNS, RAW_COLUMNS
+from curul.sources.tables import spread
 
 PAGE_COLUMNS = ["page_id", "kind", "legislatura_num", "referencia", "url", "fetched_at"]
 
@@ -31,7 +32,7 @@ def page_digests(pages: DataFrame, kinds: list[str] | None = None) -> DataFrame:
         pages = pages.where(F.col("kind").isin(kinds))
     html_col = "html" if "html" in pages.columns else "content"
     keep = [c for c in PAGE_COLUMNS if c in pages.columns]
-    src = pages.select(*keep, html_col)
+    src = spread(pages.select(*keep, html_col))
     fields = [f for f in src.schema.fields if f.name in keep]
     schema = StructType(fields + [StructField("digest", DIGEST)])
     return src.mapInArrow(lambda it: digest_batches(it, keep, html_col), schema)

@@ -133,7 +133,12 @@ def build_features(raw: DataFrame, vocab: Vocabularies, rules: RuleSet = COMPATI
     column per current committee; ``region`` adds the parsed election region after the
     prior-office columns.
     """
-    frame = profile_frame(raw, vocab, rules)
+    return select_features(profile_frame(raw, vocab, rules), vocab, keep_snapshot, committee_flags, region)
+
+
+def select_features(frame: DataFrame, vocab: Vocabularies, keep_snapshot: bool = True,
+                    committee_flags: bool = False, region: bool = False) -> DataFrame:
+    """The feature columns of an already built :func:`profile_frame`, in output order."""
     columns = list(FEATURE_COLUMNS)
     if region:
         at = columns.index("n_cargos_legislativos_prev") + 1

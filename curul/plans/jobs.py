@@ -17,10 +17,10 @@ from curul.functions.rules import COMPATIBLE, CORRECTED, RULE_SETS, RuleSet
 from curul.functions.text import null_tokens, strip
 from curul.functions.vocab import Vocabularies, vocabularies_from_dir
 from curul.operators import careers, encoding, identity, quality
-from curul.plans.features import build_features, profile_frame
+from curul.plans.features import build_features, profile_frame, select_features
 from curul.schema import (CAREER_COLUMNS, FEATURE_COLUMNS, KEY_FROM_YEAR, KEY_TEXT, KEY_TO_YEAR,
                           LEVEL_FEATURES, LIST_COLUMNS, RAW_COLUMNS, REGION_COLUMN)
-from curul.sources.tables import latest_run_ts, raw_profiles, snapshot
+from curul.sources.tables import latest_run_ts, raw_profiles, snapshot, spread
 
 # Columns shown by the feature-table jobs: identity columns and one column of each operator.
 FEATURE_SUMMARY_COLUMNS = [
@@ -33,17 +33,40 @@ FEATURE_SUMMARY_COLUMNS = [
 ]
 
 
+# Plans are lazy, but building the wide profile plan takes a few seconds of driver time, so the
+# vocabularies and the built plans are kept per Spark application and data folder. Call
+# ``clear_plan_cache`` after rewriting a folder's tables within the same application.
+_VOCAB_CACHE: dict = {}
+_FRAME_CACHE: dict = {}
+
+
+def clear_plan_cache() -> None:
+    """Forget cached vocabularies and plans, e.g. after a folder's tables were rewritten."""
+    _VOCAB_CACHE.clear()
+    _FRAME_CACHE.clear()
+
+
+def _app(spark: SparkSession) -> str:
+    return spark.sparkContext.applicationId
+
+
 def _vocab(spark, data_dir) -> Vocabularies:
-    return vocabularies_from_dir(spark, data_dir)
+    key = (_app(spark), data_dir)
+    if key not in _VOCAB_CACHE:
+        _VOCAB_CACHE[key] = vocabularies_from_dir(spark, data_dir)
+    return _VOCAB_CACHE[key]
 
 
 def frame(spark: SparkSession, data_dir: str, rules: RuleSet = COMPATIBLE, latest: bool = False,
           run_ts: str | None = None) -> DataFrame:
-    """The staged profile plan over all raw rows, or over one snapshot."""
-    raw = raw_profiles(spark, data_dir)
-    if latest or run_ts is not None:
-        raw = snapshot(raw, run_ts)
-    return profile_frame(raw, _vocab(spark, data_dir), rules)
+    """The staged profile plan over all raw rows, or over one snapshot (the latest with ``latest``)."""
+    key = (_app(spark), data_dir, rules.name, bool(latest), run_ts)
+    if key not in _FRAME_CACHE:
+        raw = raw_profiles(spark, data_dir)
+        if latest or run_ts is not None:
+            raw = snapshot(raw, run_ts, require_rows=run_ts is not None)
+        _FRAME_CACHE[key] = profile_frame(spread(raw), _vocab(spark, data_dir), rules)
+    return _FRAME_CACHE[key]
 
 
 def _per_row(spark, data_dir, *columns) -> DataFrame:
@@ -54,8 +77,9 @@ def _per_row(spark, data_dir, *columns) -> DataFrame:
 # ---- scalar encodings -------------------------------------------------------------------------
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows without redundant and contact columns, person id first."""
-    return encoding.prune_columns(raw_profiles(spark, data_dir))
+    """Raw rows without redundant and contact columns, person id first (identity columns shown)."""
+    return encoding.prune_columns(raw_profiles(spark, data_dir)).select(
+        "diputado_id", "referencia", "legislatura_num", "nombre", "partido", "run_ts", "term")
 
 
 def coerce_ids(spark, data_dir):
@@ -244,7 +268,7 @@ def career_entries_long(spark, data_dir, rules: RuleSet = COMPATIBLE):
 
 def build_features_all(spark, data_dir, rules: RuleSet = COMPATIBLE) -> DataFrame:
     """All 70 features for every raw row of every snapshot, with run_ts and term first."""
-    return build_features(raw_profiles(spark, data_dir), _vocab(spark, data_dir), rules)
+    return select_features(frame(spark, data_dir, rules), _vocab(spark, data_dir))
 
 
 def build_features_job(spark, data_dir):
@@ -254,8 +278,8 @@ def build_features_job(spark, data_dir):
 def feature_table(spark, data_dir, run_ts: str | None = None, rules: RuleSet = COMPATIBLE,
                   committee_flags: bool = False) -> DataFrame:
     """Feature rows of one snapshot (the latest by default), term kept for partitioning."""
-    raw = snapshot(raw_profiles(spark, data_dir), run_ts, require_rows=run_ts is not None)
-    return build_features(raw, _vocab(spark, data_dir), rules, committee_flags=committee_flags)
+    f = frame(spark, data_dir, rules, latest=run_ts is None, run_ts=run_ts)
+    return select_features(f, _vocab(spark, data_dir), committee_flags=committee_flags)
 
 
 def build_feature_table(spark, data_dir, output_dir: str | None = None, run_name: str | None = None):

@@ -13,6 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer splits than cores.
+
+    CPU-heavy per-row work (rule matching, HTML parsing) runs in the scan's tasks. A large input
+    is already split by the file source and passes through unchanged; a small file stored as a
+    single row group would otherwise be processed by one task. The check reads only the plan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

@@ -56,7 +56,8 @@ def test_trim_keeps_entries_before_first_sentinel(spark):
 def test_trim_is_idempotent(spark):
     a = _career(("2010", "a"), ("OTROS RUBROS", ""), ("2011", "b"), ("TRAYECTORIA LEGISLATIVA", ""))
     once = trim_overflow(parse_list(F.col("v")))
-    assert one(spark, trim_overflow(once) == once, a) is True
+    # Maps are not comparable in Spark, so compare the JSON text of both lists.
+    assert one(spark, F.to_json(trim_overflow(once)) == F.to_json(once), a) is True
 
 
 def test_research_blocks_are_concatenated(spark):
