@@ -20,15 +20,17 @@ def _empty() -> Column:
 
 
 def json_list(c) -> Column:
-    """Strict JSON parse of a list cell: null unless it parses and ends with ']'.
+    """Strict JSON parse of a list cell: null unless the whole cell is one JSON array.
 
-    Single quotes are rejected; text after the closing bracket is rejected by the final-bracket
-    check (junk that itself ends in ']' is the one case this check cannot see).
+    The JSON reader stops after the first complete value, so the cell is parsed as the value of
+    an object, ``{"v": <cell>}``: any text after the array then breaks the object and the parse
+    fails. Single quotes are rejected.
     """
     c = F.col(c) if isinstance(c, str) else c
     body = strip(c)
-    return F.when(body.endswith("]"),
-                  F.from_json(body, LIST_TYPE, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}))
+    wrapped = F.concat(F.lit('{"v":'), body, F.lit("}"))
+    parsed = F.from_json(wrapped, f"struct<v: {LIST_TYPE}>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.when(body.endswith("]"), parsed["v"])
 
 
 def usable_records(parsed: Column) -> Column:

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from curul.functions.lists import parse_list, research_block, trim_overflow, valid_texts
+from curul.functions.lists import is_list_cell_usable, parse_list, research_block, trim_overflow, valid_texts
 from curul.functions.text import fold_for_id, null_tokens, squash, strip, word_count
 from curul.plans.features import person_id
 
@@ -110,3 +110,13 @@ def test_fold_matches_unicode_decomposition(spark):
 def test_word_count(spark):
     assert one(spark, word_count(F.col("v")), " uno\tdos tres ") == 3
     assert one(spark, word_count(F.col("v")), None) == 0
+
+
+@pytest.mark.parametrize("cell", ["[]]", '[{"a": "1"}]]', '[{"a": "1"}] x]', "[{'a': '1'}]", "[1]", '[{"a": "1"}, null]'])
+def test_cells_that_are_not_one_array_of_objects_are_unusable(spark, cell):
+    assert one(spark, parse_list(F.col("v")), cell) == []
+    assert one(spark, is_list_cell_usable(F.col("v")), cell) is False
+
+
+def test_trailing_whitespace_after_the_array_is_allowed(spark):
+    assert one(spark, F.size(parse_list(F.col("v"))), '[{"a": "1"}]  \n') == 1
