@@ -508,8 +508,7 @@ def approx_age_quantiles(spark, data_dir):
 
 
 def person_linkage(spark, data_dir):
-    rows = identity.not_failed(_latest_rows(spark, data_dir)).dropDuplicates(["legislatura_num", "referencia"])
-    return identity.person_linkage(rows, spark)
+    return identity.person_linkage(identity.not_failed(_latest_rows(spark, data_dir)), spark)
 
 
 def rules_by_name(name: str) -> RuleSet:

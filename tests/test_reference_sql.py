@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from curul.plans import jobs
+from curul.streaming import jobs as streaming_jobs
 from curul.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
@@ -40,7 +41,8 @@ def norm(v):
 
 
 def compare(spark, folder, name):
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(streaming_jobs, name)
+    df = job(spark, folder)
     got = Counter(tuple(norm(x) for x in row) for row in df.collect())
     con = duck(folder)
     rel = con.sql(SQL[name])
