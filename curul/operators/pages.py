@@ -291,9 +291,16 @@ def assemble_profiles(digests: DataFrame, vocab: Vocabularies | None = None) ->
     return pages.select(*cols, *extra)
 
 
-def latest_profiles(assembled: DataFrame) -> DataFrame:
-    """One record per (term, profile id): the latest fetch (greatest fetched_at, then page_id)."""
-    cols = RAW_COLUMNS + ["page_id", "fetched_at", "n_unrouted"]
+def latest_profiles(assembled: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One record per (term, profile id): the latest fetch (greatest fetched_at, then page_id).
+
+    ``columns`` names the columns to carry (default: the raw layout and page columns). Carrying
+    only what a report needs lets the optimizer skip assembling the rest of each page.
+    """
+    if columns is None:
+        cols = RAW_COLUMNS + ["page_id", "fetched_at", "n_unrouted"]
+    else:
+        cols = ["legislatura_num", "referencia"] + [c for c in columns if c not in ("legislatura_num", "referencia")]
     return (assembled.groupBy("legislatura_num", "referencia")
             .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("r"))
             .select("r.*"))

@@ -690,16 +690,21 @@ def extraction_summary(spark, data_dir):
     """Per term with an index page: groups, listed/skipped/new ids, profiles, failures, unrouted tables."""
     from curul.operators import pages
 
-    digests = _digests(spark, data_dir)
-    terms = digests.where(F.col("kind") == "index").select("legislatura_num").distinct()
-    links = pages.extract_party_links(digests).groupBy("legislatura_num").agg(
+    from curul.sources.tables import profile_pages
+
+    # Each branch parses only the kinds of page it reads: the kind filter cannot move past the
+    # HTML pass, so a shared digest of every page would parse the large profile pages per branch.
+    terms = profile_pages(spark, data_dir).where(F.col("kind") == "index").select("legislatura_num").distinct()
+    lists = _digests(spark, data_dir, ["index", "members"])
+    links = pages.extract_party_links(lists).groupBy("legislatura_num").agg(
         F.count_if(~F.col("en_licencia")).alias("n_groups_active"),
         F.count_if(F.col("en_licencia")).alias("n_groups_leave"))
     held = _held(spark, data_dir).withColumn("held", F.lit(True))
-    listed = (pages.dedupe_refs(digests).join(held, ["legislatura_num", "referencia"], "left")
+    listed = (pages.dedupe_refs(lists).join(held, ["legislatura_num", "referencia"], "left")
               .groupBy("legislatura_num").agg(F.count(F.lit(1)).alias("n_listed"),
                                               F.count_if(F.col("held").isNotNull()).alias("n_skipped")))
-    latest = pages.latest_profiles(pages.assemble_profiles(digests)).groupBy(
+    latest = pages.latest_profiles(pages.assemble_profiles(_digests(spark, data_dir, ["profile"])),
+                                   ["error", "n_unrouted"]).groupBy(
         F.col("legislatura_num").cast("int").alias("legislatura_num")).agg(
         F.countDistinct("referencia").alias("n_profiles"),
         F.count_if(F.col("error") == "fetch_failed").alias("n_failed"),
