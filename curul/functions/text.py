@@ -24,9 +24,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters as a literal set: every code point for which str.isspace() holds.
+WHITESPACE = "".join(chr(cp) for cp in range(0x3000 + 1) if chr(cp).isspace())
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing Unicode whitespace (Python ``str.strip()``)."""
-    return F.regexp_replace(_col(c), rf"^{WS}+|{WS}+$", "")
+    """Remove leading and trailing Unicode whitespace (Python ``str.strip()``).
+
+    ``btrim`` with the explicit character set is exact and much cheaper than a regex.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def squash(c) -> Column:

@@ -34,7 +34,7 @@ def canonical_entry(e: Column, vocab: Vocabularies) -> Column:
     body = F.lit(UNKNOWN_BODY)
     for marker, reported in reversed(BODIES):
         body = F.when(norm.contains(marker), F.lit(reported)).otherwise(body)
-    name = strip(F.regexp_replace(norm, _FINAL_PARENS, ""))
+    name = strip(F.when(norm.endswith(")"), F.regexp_replace(norm, _FINAL_PARENS, "")).otherwise(norm))
     kind = F.lit("regular")
     for prefix in reversed(TYPES):
         kind = F.when(name.startswith(prefix), F.lit(prefix)).otherwise(kind)
