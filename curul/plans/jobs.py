@@ -44,6 +44,7 @@ def clear_plan_cache() -> None:
     """Forget cached vocabularies and plans, e.g. after a folder's tables were rewritten."""
     _VOCAB_CACHE.clear()
     _FRAME_CACHE.clear()
+    _LATEST_CACHE.clear()
 
 
 def _app(spark: SparkSession) -> str:
@@ -60,13 +61,29 @@ def _vocab(spark, data_dir) -> Vocabularies:
 def frame(spark: SparkSession, data_dir: str, rules: RuleSet = COMPATIBLE, latest: bool = False,
           run_ts: str | None = None) -> DataFrame:
     """The staged profile plan over all raw rows, or over one snapshot (the latest with ``latest``)."""
-    key = (_app(spark), data_dir, rules.name, bool(latest), run_ts)
+    key = (_app(spark), data_dir, rules.name)
     if key not in _FRAME_CACHE:
         raw = raw_profiles(spark, data_dir)
-        if latest or run_ts is not None:
-            raw = snapshot(raw, run_ts, require_rows=run_ts is not None)
         _FRAME_CACHE[key] = profile_frame(spread(raw), _vocab(spark, data_dir), rules)
-    return _FRAME_CACHE[key]
+    full = _FRAME_CACHE[key]
+    if not latest and run_ts is None:
+        return full
+    # run_ts passes through every stage unchanged, so this filter is pushed down to the scan.
+    if run_ts is None:
+        run_ts = _latest_run(spark, data_dir)
+    elif raw_profiles(spark, data_dir).where(F.col("run_ts") == F.lit(run_ts)).limit(1).count() == 0:
+        raise ValueError(f"snapshot {run_ts!r} holds no rows")
+    return full.where(F.col("run_ts") == F.lit(run_ts))
+
+
+_LATEST_CACHE: dict = {}
+
+
+def _latest_run(spark, data_dir) -> str | None:
+    key = (_app(spark), data_dir)
+    if key not in _LATEST_CACHE:
+        _LATEST_CACHE[key] = latest_run_ts(raw_profiles(spark, data_dir))
+    return _LATEST_CACHE[key]
 
 
 def _per_row(spark, data_dir, *columns) -> DataFrame:
@@ -322,10 +339,11 @@ def features_for_terms(spark, data_dir, terms="all", output_dir: str | None = No
     Terms are filtered at the scan, so other terms' files or partitions are never read.
     """
     chosen = resolve_terms(spark, data_dir, terms)
-    raw = snapshot(raw_profiles(spark, data_dir)).where(F.col("term").isin(chosen))
+    raw = snapshot(raw_profiles(spark, data_dir), _latest_run(spark, data_dir)).where(F.col("term").isin(chosen))
     present = {r["term"] for r in raw.select("term").distinct().collect()}
     missing = [t for t in chosen if t not in present]
-    table = build_features(raw, _vocab(spark, data_dir))
+    table = select_features(frame(spark, data_dir, latest=True).where(F.col("term").isin(chosen)),
+                            _vocab(spark, data_dir))
     if output_dir is not None:
         from curul.sources.snapshots import write_feature_run
 
