@@ -19,7 +19,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     CPU-heavy per-row work (rule matching, HTML parsing) runs in the scan's tasks. A large input
     is already split by the file source and passes through unchanged; a small file stored as a
     single row group would otherwise be processed by one task. The check reads only the plan.
+    Streams pass through unchanged; their batches are split by the source.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
