@@ -598,7 +598,8 @@ def route_sections(spark, data_dir):
     routed = F.col("digest")
 
     def keep(t, all_t):
-        later_same = F.exists(all_t, lambda o: (o["section"] == t["section"]) & (o["table_index"] > t["table_index"]))
+        # Null-safe: an unrouted table's null section must not turn the test itself null.
+        later_same = F.exists(all_t, lambda o: o["section"].eqNullSafe(t["section"]) & (o["table_index"] > t["table_index"]))
         return t["section"].isNull() | ~later_same
 
     tables = pages.routed_tables(routed)

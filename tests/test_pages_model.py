@@ -1,0 +1,79 @@
+"""Page extraction jobs agree with the plain-Python page model on every stored page."""
+
+import os
+from collections import Counter
+
+import pyarrow.parquet as pq
+import pytest
+
+import page_model as M
+from curul.plans import jobs
+
+
+@pytest.fixture(scope="module")
+def pages(data_dir):
+    t = pq.read_table(os.path.join(data_dir, "profile_pages.parquet"))
+    return t.to_pylist()
+
+
+def spark_rows(df):
+    return Counter(tuple(tuple(sorted(v.items())) if isinstance(v, dict) else v for v in r) for r in df.collect())
+
+
+def profiles(pages):
+    return [(p, M.parse(p["html"])) for p in pages if p["kind"] == "profile" and p["html"] is not None]
+
+
+def test_profile_names(spark, data_dir, pages):
+    want = Counter((p["page_id"], p["referencia"], M.profile_name(d)) for p, d in profiles(pages))
+    assert spark_rows(jobs.extract_profile_names(spark, data_dir)) == want
+
+
+def test_profile_fields(spark, data_dir, pages):
+    want = Counter((p["page_id"], p["referencia"], k, v)
+                   for p, d in profiles(pages) for k, v in M.profile_fields(d).items())
+    assert spark_rows(jobs.extract_profile_fields(spark, data_dir)) == want
+
+
+def test_section_labels_and_rows(spark, data_dir, pages):
+    labels, records = Counter(), Counter()
+    for p, d in profiles(pages):
+        for i, label, recs in M.data_tables(d):
+            labels[(p["page_id"], i, label)] += 1
+            for j, r in enumerate(recs):
+                records[(p["page_id"], i, j, tuple(sorted(r.items())))] += 1
+    assert spark_rows(jobs.label_sections(spark, data_dir)) == labels
+    assert spark_rows(jobs.extract_section_rows(spark, data_dir)) == records
+
+
+def test_section_routing(spark, data_dir, pages):
+    want = Counter()
+    for p, d in profiles(pages):
+        last = {}
+        for i, label, _ in M.data_tables(d):
+            section = M.route(label, i)
+            if section is None:
+                want[(p["page_id"], None, i, label)] += 1
+            else:
+                last[section] = (i, label)
+        for section, (i, label) in last.items():
+            want[(p["page_id"], section, i, label)] += 1
+    assert spark_rows(jobs.route_sections(spark, data_dir)) == want
+
+
+def test_member_refs(spark, data_dir, pages):
+    want = Counter()
+    for p in pages:
+        if p["kind"] == "members" and p["html"] is not None:
+            for pos, ref in enumerate(M.member_refs(M.parse(p["html"])), start=1):
+                want[(p["page_id"], p["legislatura_num"], p["url"], ref, pos)] += 1
+    assert spark_rows(jobs.extract_member_refs(spark, data_dir)) == want
+
+
+def test_party_links(spark, data_dir, pages):
+    first = {}
+    for p in sorted((p for p in pages if p["kind"] == "index" and p["html"] is not None), key=lambda p: p["page_id"]):
+        for url, party, count, leave in M.party_links(M.parse(p["html"]), p["url"]):
+            first.setdefault((p["legislatura_num"], url), (party, count, leave))
+    want = Counter((leg, url, party, count, leave) for (leg, url), (party, count, leave) in first.items())
+    assert spark_rows(jobs.extract_party_links(spark, data_dir)) == want
