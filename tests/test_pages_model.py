@@ -77,3 +77,23 @@ def test_party_links(spark, data_dir, pages):
             first.setdefault((p["legislatura_num"], url), (party, count, leave))
     want = Counter((leg, url, party, count, leave) for (leg, url), (party, count, leave) in first.items())
     assert spark_rows(jobs.extract_party_links(spark, data_dir)) == want
+
+
+def test_profiles_from_latest_fetch(spark, data_dir, pages):
+    import json
+
+    latest = {}
+    for p in pages:
+        if p["kind"] == "profile":
+            key = (p["legislatura_num"], p["referencia"])
+            if key not in latest or (p["fetched_at"], p["page_id"]) > (latest[key]["fetched_at"], latest[key]["page_id"]):
+                latest[key] = p
+
+    def freeze(row):
+        return tuple(json.dumps(v, sort_keys=True) if isinstance(v, list) else v for v in row)
+
+    want = Counter(freeze([M.raw_profile(p)[c] for c in M.RAW_COLUMNS]) for p in latest.values())
+    got = Counter()
+    for r in jobs.extract_profiles_from_pages(spark, data_dir).collect():
+        got[freeze([json.loads(r[c]) if c in dict(M.SECTIONS) and r[c] != "" else r[c] for c in M.RAW_COLUMNS])] += 1
+    assert got == want
