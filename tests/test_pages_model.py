@@ -97,3 +97,37 @@ def test_profiles_from_latest_fetch(spark, data_dir, pages):
     for r in jobs.extract_profiles_from_pages(spark, data_dir).collect():
         got[freeze([json.loads(r[c]) if c in dict(M.SECTIONS) and r[c] != "" else r[c] for c in M.RAW_COLUMNS])] += 1
     assert got == want
+
+
+def _listed(pages):
+    """(term, referencia) -> (party, url, en_licencia, n_groups) with the first group in index order."""
+    links = []
+    for p in sorted((p for p in pages if p["kind"] == "index" and p["html"] is not None), key=lambda p: p["page_id"]):
+        for url, party, _, leave in M.party_links(M.parse(p["html"]), p["url"]):
+            links.append((p["legislatura_num"], url, party, leave))
+    first_link = {}
+    for order, (leg, url, party, leave) in enumerate(links):
+        first_link.setdefault((leg, url), (order, party, leave))
+    refs_by_url = {}
+    for p in pages:
+        if p["kind"] == "members" and p["html"] is not None:
+            refs_by_url.setdefault((p["legislatura_num"], p["url"]), set()).update(M.member_refs(M.parse(p["html"])))
+    out = {}
+    for (leg, url), (order, party, leave) in first_link.items():
+        for ref in refs_by_url.get((leg, url), ()):
+            out.setdefault((leg, ref), []).append((order, party, url, leave))
+    return {k: (min(v)[1], min(v)[2], min(v)[3], len({x[2] for x in v})) for k, v in out.items()}
+
+
+def test_dedupe_and_pending_refs(spark, data_dir, pages):
+    listed = _listed(pages)
+    want = Counter((leg, ref, party, url, leave, n) for (leg, ref), (party, url, leave, n) in listed.items())
+    assert spark_rows(jobs.dedupe_refs(spark, data_dir)) == want
+
+    raw = pq.read_table(os.path.join(data_dir, "raw_profiles.parquet"),
+                        columns=["run_ts", "legislatura_num", "referencia"]).to_pylist()
+    latest = max(r["run_ts"] for r in raw)
+    held = {(int(r["legislatura_num"].strip()), r["referencia"].strip()) for r in raw
+            if r["run_ts"] == latest and r["referencia"].strip()}
+    pending = Counter(k for k in listed if k not in held)
+    assert spark_rows(jobs.pending_refs(spark, data_dir)) == pending
