@@ -131,3 +131,34 @@ def test_dedupe_and_pending_refs(spark, data_dir, pages):
             if r["run_ts"] == latest and r["referencia"].strip()}
     pending = Counter(k for k in listed if k not in held)
     assert spark_rows(jobs.pending_refs(spark, data_dir)) == pending
+
+
+def test_extraction_summary(spark, data_dir, pages):
+    listed = _listed(pages)
+    raw = pq.read_table(os.path.join(data_dir, "raw_profiles.parquet"),
+                        columns=["run_ts", "legislatura_num", "referencia"]).to_pylist()
+    latest_run = max(r["run_ts"] for r in raw)
+    held = {(int(r["legislatura_num"].strip()), r["referencia"].strip()) for r in raw
+            if r["run_ts"] == latest_run and r["referencia"].strip()}
+    links = {}
+    for p in sorted((p for p in pages if p["kind"] == "index" and p["html"] is not None), key=lambda p: p["page_id"]):
+        for url, _, _, leave in M.party_links(M.parse(p["html"]), p["url"]):
+            links.setdefault((p["legislatura_num"], url), leave)
+    latest = {}
+    for p in pages:
+        if p["kind"] == "profile":
+            key = (p["legislatura_num"], p["referencia"])
+            if key not in latest or (p["fetched_at"], p["page_id"]) > (latest[key]["fetched_at"], latest[key]["page_id"]):
+                latest[key] = p
+    want = Counter()
+    for leg in {p["legislatura_num"] for p in pages if p["kind"] == "index"}:
+        mine = [k for k in listed if k[0] == leg]
+        skipped = sum(1 for k in mine if k in held)
+        profiles = [p for k, p in latest.items() if k[0] == leg]
+        unrouted = sum(1 for p in profiles if p["html"] is not None
+                       for i, label, _ in M.data_tables(M.parse(p["html"])) if M.route(label, i) is None)
+        want[(leg, sum(1 for (l, _), v in links.items() if l == leg and not v),
+              sum(1 for (l, _), v in links.items() if l == leg and v),
+              len(mine), skipped, len(mine) - skipped, sum(1 for p in profiles if p["referencia"] is not None),
+              sum(1 for p in profiles if p["html"] is None), unrouted)] += 1
+    assert spark_rows(jobs.extraction_summary(spark, data_dir)) == want
