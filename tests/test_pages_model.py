@@ -162,3 +162,37 @@ def test_extraction_summary(spark, data_dir, pages):
               len(mine), skipped, len(mine) - skipped, sum(1 for p in profiles if p["referencia"] is not None),
               sum(1 for p in profiles if p["html"] is None), unrouted)] += 1
     assert spark_rows(jobs.extraction_summary(spark, data_dir)) == want
+
+
+def test_resume_appends_only_unheld_listed_profiles(spark, data_dir, pages):
+    import json
+
+    listed = _listed(pages)
+    raw = pq.read_table(os.path.join(data_dir, "raw_profiles.parquet"),
+                        columns=["run_ts", "legislatura_num", "referencia"]).to_pylist()
+    latest_run = max(r["run_ts"] for r in raw)
+    held = {(int(r["legislatura_num"].strip()), r["referencia"].strip()) for r in raw
+            if r["run_ts"] == latest_run and r["referencia"].strip()}
+    terms = {r["term_num"]: r["term_name"] for r in pq.read_table(os.path.join(data_dir, "legislatures.parquet")).to_pylist()}
+    latest = {}
+    for p in pages:
+        if p["kind"] == "profile":
+            key = (p["legislatura_num"], p["referencia"])
+            if key not in latest or (p["fetched_at"], p["page_id"]) > (latest[key]["fetched_at"], latest[key]["page_id"]):
+                latest[key] = p
+
+    def freeze(row):
+        return tuple(json.dumps(v, sort_keys=True) if isinstance(v, list) else v for v in row)
+
+    want = Counter()
+    for leg, ref in listed:
+        if (leg, ref) in held:
+            continue
+        page = latest.get((leg, ref)) or {"referencia": ref, "legislatura_num": leg, "html": None}
+        row = M.raw_profile(page)
+        want[freeze([row[c] for c in M.RAW_COLUMNS] + [latest_run, terms[leg]])] += 1
+    got = Counter()
+    for r in jobs.resume_profile_crawl(spark, data_dir).collect():
+        vals = [json.loads(r[c]) if c in dict(M.SECTIONS) and r[c] != "" else r[c] for c in M.RAW_COLUMNS]
+        got[freeze(vals + [r["run_ts"], r["term"]])] += 1
+    assert got == want
