@@ -80,31 +80,56 @@ def _words(c):
     return F.filter(F.split(fold_for_id(c), " "), lambda w: F.length(w) > 2)
 
 
-def suggest_study_areas(vocabulary: DataFrame, unmapped: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Suggested area for each unmapped field of study, with the model's confidence.
-
-    ``vocabulary`` has ``label`` and ``area``; ``unmapped`` has ``value`` and ``n_rows``.
-    Words are accent-folded and lower-cased, so 'Ingeniería Química' and 'ingenieria quimica'
-    share features.
-    """
+def fit_area_model(vocabulary: DataFrame, smoothing: float = 1.0):
+    """Naive Bayes over the accent-folded words of vocabulary labels, predicting their area."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-    from pyspark.ml.functions import vector_to_array
 
     train = vocabulary.select(_words(F.col("label")).alias("words"), F.col("area"))
     indexer = StringIndexer(inputCol="area", outputCol="label").fit(train)
-    pipeline = Pipeline(stages=[
+    return Pipeline(stages=[
         indexer,
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14),
         NaiveBayes(smoothing=smoothing, modelType="multinomial"),
         IndexToString(inputCol="prediction", outputCol="suggested_area", labels=indexer.labels),
-    ])
-    model = pipeline.fit(train)
-    todo = unmapped.select("value", "n_rows", _words(F.col("value")).alias("words"), F.lit("").alias("area"))
-    scored = model.stages[1].transform(todo)
-    scored = model.stages[2].transform(scored)
-    scored = model.stages[3].transform(scored)
-    return scored.select("value", "n_rows", "suggested_area",
+    ]).fit(train)
+
+
+def predict_areas(model, values: DataFrame, column: str = "value") -> DataFrame:
+    """``values`` with ``suggested_area`` and the model's ``confidence`` added."""
+    from pyspark.ml.functions import vector_to_array
+
+    scored = values.withColumn("words", _words(F.col(column)))
+    for stage in model.stages[1:]:
+        scored = stage.transform(scored)
+    return scored.select(*values.columns, "suggested_area",
                          F.array_max(vector_to_array("probability")).alias("confidence"),
                          (F.size("words") > 0).alias("has_words"))
+
+
+def suggest_study_areas(vocabulary: DataFrame, unmapped: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Suggested area for each unmapped field of study, with how it was found and a confidence.
+
+    ``vocabulary`` has ``label`` and ``area``; ``unmapped`` has ``value`` and ``n_rows``.
+    A value equal to a covered label once case and accents are folded ('odontología' for
+    'Odontología') takes that label's area (the most common one when folded labels disagree),
+    with confidence 1. Other values get the area a naive Bayes model over the labels' words
+    predicts. The vocabulary is joined, not broadcast, so its size is not bounded here.
+    """
+    from pyspark.sql import Window
+
+    folded = vocabulary.select(fold_for_id(F.col("label")).alias("key"), "area").where(F.col("key") != "")
+    by_key = (folded.groupBy("key", "area").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("r", F.row_number().over(Window.partitionBy("key").orderBy(F.col("n").desc(), "area")))
+              .where(F.col("r") == 1).select("key", F.col("area").alias("matched_area")))
+    keyed = unmapped.select("value", "n_rows", fold_for_id(F.col("value")).alias("key"))
+    matched = keyed.join(by_key, "key", "left")
+    predicted = predict_areas(fit_area_model(vocabulary, smoothing), matched.select("value", "n_rows", "matched_area"))
+    exact = F.col("matched_area").isNotNull()
+    return predicted.select(
+        "value", "n_rows",
+        F.coalesce("matched_area", "suggested_area").alias("suggested_area"),
+        F.when(exact, F.lit("folded_match")).otherwise(F.lit("word_model")).alias("method"),
+        F.when(exact, F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
+        "has_words")
