@@ -300,13 +300,18 @@ def feature_table(spark, data_dir, run_ts: str | None = None, rules: RuleSet = C
 
 
 def build_feature_table(spark, data_dir, output_dir: str | None = None, run_name: str | None = None):
-    """Feature table of the latest snapshot; written under a new run when ``output_dir`` is given."""
-    table = feature_table(spark, data_dir)
-    if output_dir is not None:
-        from curul.sources.snapshots import write_feature_run
+    """Feature table of the latest snapshot, written as a new run partitioned by term.
 
-        write_feature_run(table.select("term", *FEATURE_COLUMNS), output_dir, run_name or _now_name())
-    return table.select(*FEATURE_SUMMARY_COLUMNS)
+    The run goes under ``output_dir`` (default: a new folder under the shared checkpoint
+    folder); earlier runs there are kept. Returns the written rows read back.
+    """
+    from curul.session import work_dir
+    from curul.sources.snapshots import read_feature_run, write_feature_run
+
+    base = output_dir or work_dir(spark, "features")
+    name = run_name or _now_name()
+    write_feature_run(feature_table(spark, data_dir).select("term", *FEATURE_COLUMNS), base, name)
+    return read_feature_run(spark, base, name).select(*FEATURE_SUMMARY_COLUMNS)
 
 
 def _now_name() -> str:
@@ -450,8 +455,20 @@ def validate_raw(spark, data_dir):
     return quality.validate_raw_profiles(raw_profiles(spark, data_dir), _vocab(spark, data_dir))
 
 
-def validate_raw_profiles(spark, data_dir):
-    return quality.failed_checks_long(validate_raw(spark, data_dir))
+def validate_raw_profiles(spark, data_dir, output_dir: str | None = None):
+    """Split raw rows into a clean table and a quarantine table with their failed checks.
+
+    Both tables are written under ``output_dir`` (default: a new folder under the shared
+    checkpoint folder); returns one row per quarantined row and failed check, read back.
+    """
+    import os
+
+    from curul.session import work_dir
+
+    base = output_dir or work_dir(spark, "validated")
+    clean, quarantine = os.path.join(base, "clean"), os.path.join(base, "quarantine")
+    quality.write_validated(validate_raw(spark, data_dir), clean, quarantine)
+    return quality.failed_checks_long(spark.read.parquet(quarantine))
 
 
 # ---- snapshots and identity -------------------------------------------------------------------
@@ -489,8 +506,25 @@ def snapshot_diff(spark, data_dir, old: str | None = None, new: str | None = Non
     return identity.snapshot_diff(raw.where(F.col("run_ts") == old), raw.where(F.col("run_ts") == new))
 
 
-def upsert_current_profiles(spark, data_dir):
-    return identity.current_profiles(raw_profiles(spark, data_dir))
+def upsert_current_profiles(spark, data_dir, table_dir: str | None = None):
+    """Merge every raw snapshot, oldest first, into a stored current-profile table.
+
+    Each merge writes the next version of the table under ``table_dir`` (default: a new folder
+    under the shared checkpoint folder) from the previous version and one snapshot; merging a
+    snapshot again changes nothing. The snapshot names are few (one per crawl run), so they are
+    listed on the driver. Returns the last version.
+    """
+    from curul.session import work_dir
+
+    raw = raw_profiles(spark, data_dir)
+    runs = sorted(r["run_ts"] for r in raw.select("run_ts").distinct().collect())
+    base = table_dir or work_dir(spark, "current-profiles")
+    current = None
+    for run in runs:
+        current = identity.merge_into_table(spark, base, raw.where(F.col("run_ts") == F.lit(run)))
+    if current is None:
+        return identity.current_profiles(raw)
+    return current
 
 
 def _latest_rows(spark, data_dir):
