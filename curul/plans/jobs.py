@@ -9,6 +9,8 @@ columns need.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from curul.schema import (CAREER_COLUMNS, FEATURE_COLUMNS, KEY_FROM_YEAR, KEY_TE
                           LEVEL_FEATURES, LIST_COLUMNS, RAW_COLUMNS, REGION_COLUMN)
 from curul.sources.tables import latest_run_ts, raw_profiles, snapshot, spread
 
+LOG = logging.getLogger("curul.jobs")
+
 # Columns shown by the feature-table jobs: identity columns and one column of each operator.
 FEATURE_SUMMARY_COLUMNS = [
     "diputado_id", "referencia", "legislatura_num", "nombre", "partido", "suplente_referencia",
@@ -356,9 +360,21 @@ def features_for_terms(spark, data_dir, terms="all", output_dir: str | None = No
     return table, missing
 
 
-def features_selected_terms(spark, data_dir, terms="all"):
-    table, _ = features_for_terms(spark, data_dir, terms)
-    return table.select(*FEATURE_SUMMARY_COLUMNS)
+def features_selected_terms(spark, data_dir, terms="all", output_dir: str | None = None):
+    """Features of chosen terms of the latest snapshot, written as a run with one folder per term.
+
+    Chosen terms without rows are logged as missing. Returns the written rows read back.
+    """
+    from curul.session import work_dir
+    from curul.sources.snapshots import read_feature_run, write_feature_run
+
+    table, missing = features_for_terms(spark, data_dir, terms)
+    if missing:
+        LOG.warning("terms with no rows in the latest snapshot: %s", ", ".join(missing))
+    base = output_dir or work_dir(spark, "features-by-term")
+    name = _now_name()
+    write_feature_run(table.select("term", *FEATURE_COLUMNS), base, name)
+    return read_feature_run(spark, base, name).select(*FEATURE_SUMMARY_COLUMNS)
 
 
 def features_with_committee_flags(spark, data_dir):
@@ -492,7 +508,10 @@ def scan_terms_with_missing(spark, data_dir, terms="all"):
 
 
 def scan_terms(spark, data_dir, terms="all"):
-    return scan_terms_with_missing(spark, data_dir, terms)[0]
+    rows, missing = scan_terms_with_missing(spark, data_dir, terms)
+    if missing:
+        LOG.warning("terms with no rows in the latest snapshot: %s", ", ".join(missing))
+    return rows
 
 
 def snapshot_diff(spark, data_dir, old: str | None = None, new: str | None = None):
