@@ -40,26 +40,8 @@ def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-def vocabulary_dicts(spark, folder):
-    from curul.sources.tables import read_table
-
-    def rows(name):
-        return [r.asDict() for r in read_table(spark, folder, name).collect()]
-
-    leg = rows("legislatures")
-    committees = rows("committee_names")
-    return {
-        "start_by_term": {r["term_name"]: r["start_year"] for r in leg},
-        "start_by_num": {r["term_num"]: r["start_year"] for r in leg},
-        "degrees": {r["label"]: r["ordinal"] for r in rows("degree_levels")},
-        "areas": {r["label"]: r["area"] for r in rows("study_fields")},
-        "states": {r["state_name"]: r["state_code"] for r in rows("states")},
-        "canon": {r["name"]: r["canonical_name"] for r in committees},
-        "tiers": {r["name"]: r["tier"] for r in committees if r["is_current"] and r["tier"]},
-        "current": [r["name"] for r in committees if r["is_current"]],
-    }
-
-
 @pytest.fixture(scope="session")
 def vocab_dicts(spark, sf01):
+    from profile_model import vocabulary_dicts
+
     return vocabulary_dicts(spark, sf01)

@@ -10,13 +10,11 @@ from curul.plans.features import build_features
 from curul.schema import FEATURE_COLUMNS
 from curul.sources.tables import raw_profiles
 
-from profile_model import features
+from profile_model import features, vocabulary_dicts
 
 
 @pytest.mark.parametrize("rules", [COMPATIBLE, CORRECTED], ids=lambda r: r.name)
 def test_features_match_model(spark, data_dir, rules):
-    from conftest import vocabulary_dicts
-
     vocab_dicts = vocabulary_dicts(spark, data_dir)
     raw = raw_profiles(spark, data_dir)
     got = build_features(raw, vocabularies_from_dir(spark, data_dir), rules)
