@@ -41,10 +41,27 @@ def squash(c) -> Column:
     return strip(F.regexp_replace(_col(c), rf"{WS}+", " "))
 
 
+def sql_literal(value) -> str:
+    """A Spark SQL literal for a Python string, integer, boolean or None."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_array(values, element_type: str = "string") -> Column:
+    """A literal array column built from one SQL expression (one call to the JVM)."""
+    body = ", ".join(sql_literal(v) for v in values)
+    return F.expr(f"CAST(array({body}) AS array<{element_type}>)")
+
+
 def null_tokens(c) -> Column:
     """Null a whole cell equal to one of the missing-value tokens of the CSV reader."""
     c = _col(c)
-    return F.when(c.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(F.array_contains(literal_array(NULL_TOKENS), c), F.lit(None).cast("string")).otherwise(c)
 
 
 def is_blank(c) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.text import slug
+from curul.functions.text import literal_array, slug
 
 MAX_VOCABULARY = 50_000
 
@@ -39,9 +39,7 @@ def literal_map(pairs, key_type: str = "string", value_type: str = "string") ->
             seen[k] = v
     if not seen:
         return F.create_map().cast(f"map<{key_type},{value_type}>")
-    keys = F.array(*[F.lit(k) for k in seen]).cast(f"array<{key_type}>")
-    values = F.array(*[F.lit(v) for v in seen.values()]).cast(f"array<{value_type}>")
-    return F.map_from_arrays(keys, values)
+    return F.map_from_arrays(literal_array(list(seen), key_type), literal_array(list(seen.values()), value_type))
 
 
 @dataclass

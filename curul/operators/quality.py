@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curul.functions.lists import is_list_cell_usable
-from curul.functions.text import is_blank, null_tokens, strip
+from curul.functions.text import is_blank, literal_array, null_tokens, strip
 from curul.functions.vocab import Vocabularies
 from curul.operators.encoding import region_state_text
 from curul.schema import FAILED_FETCH, LIST_COLUMNS, RAW_COLUMNS
@@ -84,8 +84,8 @@ def unmapped_values(raw: DataFrame, vocab: Vocabularies) -> DataFrame:
     study = strip(null_tokens(F.col("preparacion_academica")))
     state = region_state_text(F.col("region_de_eleccion")) if "region_de_eleccion" in raw.columns \
         else F.lit(None).cast("string")
-    labels = F.array(*[F.lit(x) for x in vocab.study_labels]) if vocab.study_labels else F.array().cast("array<string>")
-    names = F.array(*[F.lit(x) for x in vocab.state_names]) if vocab.state_names else F.array().cast("array<string>")
+    labels = literal_array(vocab.study_labels)
+    names = literal_array(vocab.state_names)
     items = F.array(
         F.when((study != "") & ~F.array_contains(labels, study),
                F.struct(F.lit("study_field").alias("kind"), study.alias("value"))),
