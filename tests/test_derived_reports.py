@@ -128,3 +128,14 @@ def test_career_entries_long_against_the_row_model(spark, data_dir):
                   int(PM.search(COMPATIBLE.institutions["admin_en_gobierno_mun"], text)))] += 1
     got = Counter(map(tuple, jobs.career_entries_long(spark, data_dir).collect()))
     assert got == want
+
+
+def test_committee_flag_columns_agree_with_the_slug_lists(spark, data_dir):
+    latest = jobs._latest_run(spark, data_dir)
+    slugs = Counter(len(r["committee_slugs"]) for r in
+                    jobs.committee_multi_hot(spark, data_dir).where(F.col("run_ts") == latest).collect())
+    flags = Counter(r["n_flags"] for r in jobs.features_with_committee_flags(spark, data_dir).collect())
+    assert flags == slugs
+    wide = jobs.feature_table(spark, data_dir, committee_flags=True)
+    current = [r["name"] for r in spark.read.parquet(f"{data_dir}/committee_names.parquet").collect() if r["is_current"]]
+    assert len([c for c in wide.columns if c.startswith("comision_")]) == len(current)
