@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,8 +47,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job run, under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "curul-work", f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{checkpoint_dir(spark).rstrip('/')}/curul-work/{name}-{uuid.uuid4().hex[:12]}"
