@@ -1,0 +1,43 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curul.session import checkpoint_dir
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component`` (the smallest node reachable) for every node but the smallest ones.
+
+    Alternates two steps until nothing changes (Kiveris et al., Connected Components in MapReduce
+    and Beyond): every node hands its larger neighbours, then its smaller ones, to the smallest
+    neighbour it knows. The number of links never grows, and the rounds needed grow with the
+    logarithm of the longest chain. Every round ends in a checkpoint in the shared folder, so a
+    lost executor costs one round at most. Null ends and self-links are ignored; no links give
+    an empty table.
+    """
+    checkpoint_dir(links.sparkSession)
+
+    def state(df: DataFrame):
+        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+
+    stars = (links.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint())
+    before = state(stars)
+    while before[0]:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(least, "u").where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").where(F.col("v") != F.col("m"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        stars = small.checkpoint()
+        now = state(stars)
+        if now == before:
+            break
+        before = now
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
