@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curul.llm.grid_join import similar_vectors
+from curul.llm.licences import licence_notices
 from curul.llm.lines import drop_boilerplate
 from curul.llm.mixing import mix_sources
 from curul.llm.packing import pack_documents
+from curul.llm.pseudonyms import pseudonymise
 from curul.llm.quality import quality_rules
 from curul.llm.simhash import simhash_components
 from curul.llm.token_store import read_token_store, write_token_store
@@ -47,3 +52,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which documents are read so that small sources weigh more, each read twice at most."""
     return mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "source", "epoch", "position")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def documents_with_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licence_notices(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal values replaced, under the key in CORPUS_PII_KEY or else one for trials."""
+    docs = pseudonymise(read_table(spark, data_dir, "documents"), os.environ.get("CORPUS_PII_KEY", "trial key"))
+    return docs.select("doc_id", "text", "n_replaced")
