@@ -1,14 +1,14 @@
 """Vocabulary lookups.
 
 Vocabularies (terms, states, degree levels, fields of study, committee names) are small,
-fixed-size tables. Each one is read once on the driver behind a size check and inlined as a
-literal map, so lookups are plain projections, also inside higher-order functions over
-list entries, and the per-row plan holds no join. A table over ``MAX_VOCABULARY`` entries is
-rejected instead of being pulled to the driver.
+code lists kept by hand. Each one is read on the driver for every job and inlined as a literal
+map, so lookups are plain projections, also inside higher-order functions over list entries, and
+the per-row plan holds no join. A longer list makes lookups slower, never incomplete.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +16,9 @@ from pyspark.sql import functions as F
 
 from curul.functions.text import literal_array, slug
 
-MAX_VOCABULARY = 50_000
-
-
-def bounded_rows(df: DataFrame, columns: list[str], max_entries: int = MAX_VOCABULARY) -> list:
-    """Rows of a vocabulary table in table order, refusing tables over the bound."""
-    rows = (
-        df.select(F.monotonically_increasing_id().alias("_order"), *columns)
-        .limit(max_entries + 1)
-        .collect()
-    )
-    if len(rows) > max_entries:
-        raise ValueError(f"vocabulary has more than {max_entries} entries; use a join instead")
+def table_rows(df: DataFrame, columns: list[str]) -> list[tuple]:
+    """Rows of a vocabulary table in table order."""
+    rows = df.select(F.monotonically_increasing_id().alias("_order"), *columns).collect()
     return [tuple(r[1:]) for r in sorted(rows, key=lambda r: r[0])]
 
 
@@ -59,6 +50,7 @@ class Vocabularies:
     committee_canonical: Column
     committee_tiers: Column
     current_committees: list[str]
+    rows: str  # a digest of all vocabulary rows
 
     @property
     def committee_slugs(self) -> list[tuple[str, str]]:
@@ -68,11 +60,11 @@ class Vocabularies:
 
 def load_vocabularies(tables) -> Vocabularies:
     """Build lookups from a mapping of table name to DataFrame (see ``sources.tables``)."""
-    leg = bounded_rows(tables["legislatures"], ["term_name", "term_num", "start_year"])
-    states = bounded_rows(tables["states"], ["state_name", "state_code"])
-    degrees = bounded_rows(tables["degree_levels"], ["label", "ordinal"])
-    fields = bounded_rows(tables["study_fields"], ["label", "area"])
-    committees = bounded_rows(tables["committee_names"], ["name", "canonical_name", "tier", "is_current"])
+    leg = table_rows(tables["legislatures"], ["term_name", "term_num", "start_year"])
+    states = table_rows(tables["states"], ["state_name", "state_code"])
+    degrees = table_rows(tables["degree_levels"], ["label", "ordinal"])
+    fields = table_rows(tables["study_fields"], ["label", "area"])
+    committees = table_rows(tables["committee_names"], ["name", "canonical_name", "tier", "is_current"])
     current = [c[0] for c in committees if c[3]]
     return Vocabularies(
         start_year_by_term=literal_map([(t, y) for t, _, y in leg], "string", "int"),
@@ -88,6 +80,7 @@ def load_vocabularies(tables) -> Vocabularies:
         committee_canonical=literal_map([(c[0], c[1]) for c in committees]),
         committee_tiers=literal_map([(c[0], c[2]) for c in committees if c[3] and c[2] is not None]),
         current_committees=current,
+        rows=hashlib.sha256(repr((leg, states, degrees, fields, committees)).encode()).hexdigest(),
     )
 
 

@@ -4,26 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
-from curul.functions.rules import RuleSet
-from curul.operators.careers import any_match
+from curul.functions.rules import RuleSet, any_entry
 
 
-def degree_flags(texts: Column, rules: RuleSet) -> dict[str, Column]:
-    return {
-        "tiene_posgrado": any_match(texts, rules.postgraduate),
-        "tiene_doctorado": any_match(texts, rules.doctorate),
-    }
-
-
-def sector_flags(texts: Column, rules: RuleSet) -> dict[str, Column]:
-    foreign = any_match(texts, rules.foreign_study)
-    return {
-        "estudios_en_extranjero": foreign,
-        "univ_publica": any_match(texts, rules.public_university),
-        "univ_privada": any_match(texts, rules.private_university),
-        "univ_extranjera": foreign,
-    }
-
-
-def university_flags(texts: Column, rules: RuleSet) -> dict[str, Column]:
-    return {name: any_match(texts, p) for name, p in rules.universities.items()}
+def academic_flags(entries: str, rules: RuleSet) -> dict[str, Column]:
+    """All flags over an array column in the form of :func:`curul.functions.rules.entry_words`."""
+    found = {name: any_entry(entries, words, rules)
+             for group in (rules.degrees, rules.sectors, rules.universities) for name, words in group.items()}
+    return found | {"estudios_en_extranjero": found["univ_extranjera"]}

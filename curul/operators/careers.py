@@ -1,7 +1,7 @@
 """Administrative and political career features: role, institution, seniority and youth flags.
 
-Rules are tested on one entry at a time (``exists`` over the entry texts), never on the
-entries joined into one string.
+Columns of entries are given by name and hold the form of :func:`curul.functions.rules.entry_words`.
+Rules are tested on one entry at a time, never on entries joined into one string.
 """
 
 from __future__ import annotations
@@ -9,43 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curul.functions.rules import RuleSet, level_patterns, matches
+from curul.functions.rules import RuleSet, any_entry, level_sql, test_sql
 from curul.functions.text import flag
 
 
-def any_match(texts: Column, pattern: str) -> Column:
-    return flag(F.exists(texts, lambda t: matches(t, pattern)))
+def role_flags(entries: str, rules: RuleSet) -> dict[str, Column]:
+    return {name: any_entry(entries, words, rules) for name, words in rules.roles.items()}
 
 
-def role_flags(texts: Column, rules: RuleSet) -> dict[str, Column]:
-    return {name: any_match(texts, p) for name, p in rules.roles.items()}
+def institution_flags(entries: str, rules: RuleSet) -> dict[str, Column]:
+    return {name: any_entry(entries, words, rules) for name, words in rules.institutions.items()}
 
 
-def institution_flags(texts: Column, rules: RuleSet) -> dict[str, Column]:
-    return {name: any_match(texts, p) for name, p in rules.institutions.items()}
+def seniority(entries: str, rules: RuleSet) -> Column:
+    """The highest level among the entries, 0 without entries."""
+    return F.expr(f"int(coalesce(array_max(transform({entries}, w -> {level_sql('w', rules)})), 0))")
 
 
-def entry_level(t: Column, rules: RuleSet) -> Column:
-    """Seniority of one entry: the first level, from the top, whose rules it meets; else 0."""
-    level = F.lit(0)
-    for lv, pattern in reversed(level_patterns(rules)):
-        level = F.when(matches(t, pattern), F.lit(lv)).otherwise(level)
-    return level
-
-
-def seniority(texts: Column, rules: RuleSet) -> Column:
-    return F.coalesce(F.array_max(F.transform(texts, lambda t: entry_level(t, rules))), F.lit(0)).cast("int")
-
-
-def youth_tests(admin_texts: Column, political_texts: Column, rules: RuleSet) -> Column:
-    """Per gated entry (a word starting 'juven' or 'jov'), the four youth tests as a struct."""
-    gated = F.filter(F.concat(admin_texts, political_texts), lambda t: matches(t, rules.youth_gate))
-    return F.transform(gated, lambda t: F.struct(
-        matches(t, rules.youth_leader).alias("leader"),
-        matches(t, rules.youth_post).alias("post"),
-        matches(t, rules.youth_party).alias("party"),
-        matches(t, rules.youth_gov).alias("gov"),
-    ))
+def youth_tests(admin: str, political: str, rules: RuleSet) -> Column:
+    """For each entry that names a youth organisation, its youth tests as a struct."""
+    tests = ", ".join(f"'{name}', {test_sql(words, 'w', rules)}" for name, words in rules.youth.items() if name != "gate")
+    return F.expr(f"transform(filter(concat({admin}, {political}), w -> {test_sql(rules.youth['gate'], 'w', rules)}), w -> named_struct({tests}))")
 
 
 def youth_features(tests: Column) -> dict[str, Column]:
@@ -58,7 +42,3 @@ def youth_features(tests: Column) -> dict[str, Column]:
         "miembro_org_juvenil": flag(F.exists(tests, lambda x: ~x["leader"] & ~x["post"])),
         "nivel_liderazgo_juvenil": F.coalesce(F.array_max(level), F.lit(0)).cast("int"),
     }
-
-
-def entry_institution(t: Column, rules: RuleSet, name: str) -> Column:
-    return flag(matches(t, rules.institutions[name]))

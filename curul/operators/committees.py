@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curul.functions.lists import entry
+from curul.functions.rules import COMPATIBLE, RuleSet
 from curul.functions.text import flag, squash, strip
 from curul.functions.vocab import Vocabularies, literal_map
 from curul.schema import KEY_COMMITTEE, KEY_POST, KEY_STATUS
@@ -21,34 +22,33 @@ BODIES = [
 UNKNOWN_BODY = "desconocido"
 # Name prefixes that give the committee type; any other name is 'regular'.
 TYPES = ["Especial", "Comité", "Bicamaral"]
-# Posts counted as presidencies and as secretary posts (exact, case-sensitive).
-PRESIDENT_POSTS = ["Presidente", "Vicepresidente", "Copresidente"]
-SECRETARY_POSTS = ["Secretario"]
-
-_FINAL_PARENS = r"\s*\((?!Com\. Perm\.\))[^()]*\)\s*$"
-
-
-def canonical_entry(e: Column, vocab: Vocabularies) -> Column:
-    """Struct of canonical name, body, type, post and status for one membership record."""
-    norm = F.regexp_replace(squash(strip(entry(e, KEY_COMMITTEE))), r"\.+$", "")
-    body = F.lit(UNKNOWN_BODY)
-    for marker, reported in reversed(BODIES):
-        body = F.when(norm.contains(marker), F.lit(reported)).otherwise(body)
-    name = strip(F.when(norm.endswith(")"), F.regexp_replace(norm, _FINAL_PARENS, "")).otherwise(norm))
-    kind = F.lit("regular")
-    for prefix in reversed(TYPES):
-        kind = F.when(name.startswith(prefix), F.lit(prefix)).otherwise(kind)
-    return F.struct(
-        F.coalesce(vocab.committee_canonical[name], name).alias("canonical"),
-        body.alias("body"),
-        kind.alias("type"),
-        entry(e, KEY_POST).alias("puesto"),
-        strip(entry(e, KEY_STATUS)).alias("estatus"),
-    )
+# A legislative body in brackets at the end of a committee's text, which is not part of its name.
+FINAL_BODY = r"\s*\((?:C\. ?(?:Diputados|Senadores)|H\. ?Congreso[^)]*)\)$"
 
 
 def canonical_list(parsed: Column, vocab: Vocabularies) -> Column:
-    return F.transform(parsed, lambda e: canonical_entry(e, vocab))
+    """Structs of canonical name, body, type, post and status of membership records.
+
+    Text, name and fields are worked out one after another, so that none is computed twice.
+    """
+    def text(e: Column) -> Column:
+        return F.struct(strip(F.regexp_replace(squash(entry(e, KEY_COMMITTEE)), r"\.+$", "")).alias("text"),
+                        entry(e, KEY_POST).alias("puesto"), strip(entry(e, KEY_STATUS)).alias("estatus"))
+
+    def name(e: Column) -> Column:
+        return F.struct(strip(F.regexp_replace(e["text"], FINAL_BODY, "")).alias("name"), e["text"].alias("text"),
+                        e["puesto"].alias("puesto"), e["estatus"].alias("estatus"))
+
+    def fields(e: Column) -> Column:
+        body, kind = F.lit(UNKNOWN_BODY), F.lit("regular")
+        for marker, reported in reversed(BODIES):
+            body = F.when(e["text"].contains(marker), F.lit(reported)).otherwise(body)
+        for prefix in reversed(TYPES):
+            kind = F.when(e["name"].startswith(prefix), F.lit(prefix)).otherwise(kind)
+        return F.struct(F.coalesce(vocab.committee_canonical[e["name"]], e["name"]).alias("canonical"), body.alias("body"),
+                        kind.alias("type"), e["puesto"].alias("puesto"), e["estatus"].alias("estatus"))
+
+    return F.transform(F.transform(F.transform(parsed, text), name), fields)
 
 
 def major_set(entries: Column) -> Column:
@@ -57,13 +57,13 @@ def major_set(entries: Column) -> Column:
     return F.array_distinct(F.transform(kept, lambda x: x["canonical"]))
 
 
-def committee_features(entries: Column, vocab: Vocabularies) -> dict[str, Column]:
+def committee_features(entries: Column, vocab: Vocabularies, rules: RuleSet = COMPATIBLE) -> dict[str, Column]:
     """Counts, leadership and tier features from canonical membership structs."""
     regular = F.filter(entries, lambda x: x["body"] != PERMANENT)
     n_com = F.size(regular)
     n_esp = F.size(F.filter(regular, lambda x: x["type"] == "Especial"))
-    n_pres = F.size(F.filter(entries, lambda x: strip(x["puesto"]).isin(PRESIDENT_POSTS)))
-    n_sec = F.size(F.filter(entries, lambda x: strip(x["puesto"]).isin(SECRETARY_POSTS)))
+    n_pres = F.size(F.filter(entries, lambda x: strip(x["puesto"]).isin(*rules.president_posts)))
+    n_sec = F.size(F.filter(entries, lambda x: strip(x["puesto"]).isin(*rules.secretary_posts)))
     names = major_set(entries)
 
     def tier_count(tier: str) -> Column:

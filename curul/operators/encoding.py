@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curul.functions.rules import fold_accents
 from curul.functions.text import flag, is_blank, null_tokens, squash, strip, word_count
 from curul.functions.vocab import Vocabularies, literal_map
 from curul.schema import RAW_COLUMNS, REGION_COLUMN
@@ -73,9 +74,10 @@ def age_at_start(start_year: Column, year: Column) -> Column:
     return F.when(age.between(AGE_MIN, AGE_MAX), age)
 
 
-def education_ordinal(c, vocab: Vocabularies) -> Column:
-    """Ordinal of the highest degree by exact label; accents are not folded; default 0."""
+def education_ordinal(c, vocab: Vocabularies, any_accents: bool = False) -> Column:
+    """Ordinal of the highest degree by exact label, with ``any_accents`` also if accented; default 0."""
     key = squash(F.lower(null_tokens(_col(c))))
+    key = fold_accents(key) if any_accents else key
     return F.coalesce(vocab.degree_ordinals[key], F.lit(0)).cast("int")
 
 
@@ -132,24 +134,29 @@ def prior_office(c) -> dict[str, Column]:
     }
 
 
-REGION_PATTERN = r"(?iUd)Entidad:\s*(.+?)\s+(Distrito|Circunscripci[oó]n):\s*(.+)"
 UNKNOWN_STATE = "DESCONOCIDO"
+STATE_LABEL = "entidad:"
+DISTRICT_LABELS = "(?iu)(?:distrito|circunscripción|circunscripcion):"
+
+
+def _region_parts(c) -> Column:
+    """What follows the state label, cut at the first district label; null without either."""
+    text = null_tokens(_col(c))
+    at = F.instr(F.lower(text), STATE_LABEL)
+    parts = F.split(F.substring(text, at + len(STATE_LABEL), F.length(text)), DISTRICT_LABELS, 2)
+    return F.when((at > 0) & (F.size(parts) == 2), parts)
 
 
 def region_state_text(c) -> Column:
     """State text of an election-region value; null when the value does not parse."""
-    s = null_tokens(_col(c))
-    return F.when(s.rlike(REGION_PATTERN), strip(F.regexp_extract(s, REGION_PATTERN, 1)))
+    return strip(_region_parts(c)[0])
 
 
 def region(c, vocab: Vocabularies) -> dict[str, Column]:
-    s = null_tokens(_col(c))
-    parsed = s.rlike(REGION_PATTERN)
-    state = F.when(parsed, strip(F.regexp_extract(s, REGION_PATTERN, 1)))
-    rest = F.when(parsed, strip(F.regexp_extract(s, REGION_PATTERN, 3)))
+    """State code and district or circumscription of an election-region value."""
     return {
-        "entidad_codigo": F.coalesce(vocab.state_codes[state], F.lit(UNKNOWN_STATE)),
-        "distrito_circ": F.nullif(rest, F.lit("")),
+        "entidad_codigo": F.coalesce(vocab.state_codes[region_state_text(c)], F.lit(UNKNOWN_STATE)),
+        "distrito_circ": F.nullif(strip(_region_parts(c)[1]), F.lit("")),
     }
 
 

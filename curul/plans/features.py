@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curul.functions.lists import json_list, nonblank_texts, research_block, trim_overflow, usable_records, valid_texts
-from curul.functions.rules import COMPATIBLE, RuleSet
+from curul.functions.rules import COMPATIBLE, RuleSet, entry_words
 from curul.functions.text import fold_for_id, null_tokens, strip
 from curul.functions.vocab import Vocabularies
 from curul.operators import academic, careers, committees, encoding
@@ -41,33 +41,47 @@ def person_id(nombre, nacimiento):
     return F.when((F.coalesce(name, F.lit("")) != "") & (F.coalesce(birth, F.lit("")) != ""), digest)
 
 
+# The expressions of the stages, by application, input columns, vocabulary rows and rules. They hold
+# no data: building them takes a second of driver time, so jobs of one application share them.
+_STAGES: dict = {}
+
+
 def profile_frame(raw: DataFrame, vocab: Vocabularies, rules: RuleSet = COMPATIBLE) -> DataFrame:
     """All derived columns of raw profile rows; one output row per input row."""
-    cols = set(raw.columns)
+    key = (raw.sparkSession.sparkContext.applicationId, frozenset(raw.columns), vocab.rows, repr(rules))
+    if key not in _STAGES:
+        _STAGES[key] = _stages(frozenset(raw.columns), vocab, rules)
+    for columns in _STAGES[key]:
+        raw = raw.select(*columns)
+    return raw
+
 
+def _stages(cols: frozenset[str], vocab: Vocabularies, rules: RuleSet) -> list[list]:
+    """The select lists that turn raw rows into derived columns, one after another."""
     def src(name):
         return F.col(name) if name in cols else F.lit(None).cast("string")
 
     keep = [src(c).alias(c) for c in ("run_ts", "term")]
-    stage1 = raw.select(
+    head = [
         *keep,
         src("referencia").alias("referencia_text"),
         src("legislatura_num").alias("legislatura_num_text"),
         src("nombre").alias("nombre_text"),
         src("nacimiento").alias("nacimiento_text"),
         *[null_tokens(src(c)).alias(f"v_{c}") for c in SCALAR_INPUTS],
-        *[json_list(src(c)).alias(f"json_{c}") for c in LIST_COLUMNS],
-    )
-    stage1 = stage1.select(
-        *[c for c in stage1.columns if not c.startswith("json_")],
-        *[usable_records(F.col(f"json_{c}")).alias(f"parsed_{c}") for c in LIST_COLUMNS],
-    )
+    ]
+    names = ["run_ts", "term", "referencia_text", "legislatura_num_text", "nombre_text", "nacimiento_text",
+             *[f"v_{c}" for c in SCALAR_INPUTS]]
+    stage1 = [
+        [*head, *[json_list(src(c)).alias(f"json_{c}") for c in LIST_COLUMNS]],
+        [*names, *[usable_records(F.col(f"json_{c}")).alias(f"parsed_{c}") for c in LIST_COLUMNS]],
+    ]
 
     def v(c):
         return F.col(f"v_{c}")
 
     year = encoding.birth_year(v("nacimiento"))
-    stage2 = stage1.select(
+    stage2 = [
         "*",
         *[trim_overflow(F.col(f"parsed_{c}")).alias(f"trimmed_{c}") for c in CAREER_COLUMNS],
         research_block(F.col("parsed_otros_rubros")).alias("investigacion_docencia"),
@@ -83,7 +97,7 @@ def profile_frame(raw: DataFrame, vocab: Vocabularies, rules: RuleSet = COMPATIB
         encoding.substitute_id(v("suplente_referencia")).alias("suplente_referencia"),
         year.alias("y_nacimiento"),
         encoding.term_start_year(F.col("term"), v("legislatura_num"), vocab).alias("start_year"),
-        encoding.education_ordinal(v("ultimo_grado_de_estudios"), vocab).alias("grado_estudios_ord"),
+        encoding.education_ordinal(v("ultimo_grado_de_estudios"), vocab, rules.fold_accents).alias("grado_estudios_ord"),
         encoding.election_principle(v("principio_de_eleccion")).alias("mayoria_relativa"),
         encoding.study_area(v("preparacion_academica"), vocab).alias("area_formacion"),
         *[e.alias(n) for n, e in encoding.prior_office(v("experiencia_legislativa")).items()],
@@ -91,28 +105,23 @@ def profile_frame(raw: DataFrame, vocab: Vocabularies, rules: RuleSet = COMPATIB
         *[encoding.presence(v(c)).alias(f"tiene_{c}") for c in encoding.CONTACT_COLUMNS],
         *[encoding.words(v(c)).alias(f"n_palabras_{c}") for c in encoding.FREE_TEXT_COLUMNS],
         person_id(F.col("nombre_text"), F.col("nacimiento_text")).alias("person_id"),
-    )
-
-    stage3 = stage2.select(
+    ]
+    words = ["*", *[entry_words(F.col(f"{c}_texts"), rules).alias(f"{c}_words") for c in ("admin", "politica", "academic")]]
+    stage3 = [
         "*",
-        careers.youth_tests(F.col("admin_texts"), F.col("politica_texts"), rules).alias("youth_tests"),
+        careers.youth_tests("admin_words", "politica_words", rules).alias("youth_tests"),
         committees.major_set(F.col("committee_entries")).alias("committee_set"),
         encoding.age_at_start(F.col("start_year"), F.col("y_nacimiento")).alias("edad_al_tomar_cargo"),
         (F.col("suplente_referencia") > 0).cast("int").alias("tiene_suplente"),
-    )
-
-    admin = F.col("admin_texts")
-    acad = F.col("academic_texts")
+    ]
     derived = {
-        **committees.committee_features(F.col("committee_entries"), vocab),
-        "n_trayectoria_admin": F.size(admin).cast("int"),
-        **careers.role_flags(admin, rules),
-        **careers.institution_flags(admin, rules),
-        "nivel_cargo_max": careers.seniority(admin, rules),
+        **committees.committee_features(F.col("committee_entries"), vocab, rules),
+        "n_trayectoria_admin": F.size("admin_texts").cast("int"),
+        **careers.role_flags("admin_words", rules),
+        **careers.institution_flags("admin_words", rules),
+        "nivel_cargo_max": careers.seniority("admin_words", rules),
         **careers.youth_features(F.col("youth_tests")),
-        **academic.degree_flags(acad, rules),
-        **academic.sector_flags(acad, rules),
-        **academic.university_flags(acad, rules),
+        **academic.academic_flags("academic_words", rules),
         "n_trayectoria_legislativa": F.size("trimmed_trayectoria_legislativa").cast("int"),
         "n_trayectoria_politica": F.size("trimmed_trayectoria_politica").cast("int"),
         "n_trayectoria_empresarial": F.size("trimmed_trayectoria_empresarial").cast("int"),
@@ -121,7 +130,7 @@ def profile_frame(raw: DataFrame, vocab: Vocabularies, rules: RuleSet = COMPATIB
         "committee_slugs": committees.committee_slug_list(F.col("committee_set"), vocab),
         "partido_norm": F.col("partido"),
     }
-    return stage3.select("*", *[e.alias(n) for n, e in derived.items()])
+    return [*stage1, stage2, words, stage3, ["*", *[e.alias(n) for n, e in derived.items()]]]
 
 
 def build_features(raw: DataFrame, vocab: Vocabularies, rules: RuleSet = COMPATIBLE,

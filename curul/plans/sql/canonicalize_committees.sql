@@ -33,8 +33,7 @@ named AS (
         CASE WHEN contains(norm, 'Com. Perm.') THEN 'Com. Perm.' WHEN contains(norm, 'C. Diputados') THEN 'C. Diputados'
              WHEN contains(norm, 'H. Congreso') THEN 'H. Congreso de la Unión'
              WHEN contains(norm, 'C. Senadores') THEN 'C. Senadores' ELSE 'desconocido' END AS body,
-        regexp_replace(CASE WHEN regexp_matches(norm, '\(Com\. Perm\.\)[\s\pZ]*$') THEN norm
-                            ELSE regexp_replace(norm, '[\s\pZ]*\([^()]*\)[\s\pZ]*$', '') END,
+        regexp_replace(regexp_replace(norm, '[\s\pZ]*\((C\. ?(Diputados|Senadores)|H\. ?Congreso[^)]*)\)[\s\pZ]*$', ''),
             '^[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+$', '', 'g') AS name
     FROM normed
 ),

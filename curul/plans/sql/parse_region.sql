@@ -6,20 +6,18 @@ r AS (
         CASE WHEN region_de_eleccion IN (SELECT t FROM tokens) THEN NULL ELSE region_de_eleccion END AS v
     FROM raw_profiles
 ),
-m AS (
+tail AS (
     SELECT run_ts, term, referencia,
-        regexp_matches(v, '(?is)Entidad:[\s\pZ]*(.+?)[\s\pZ]+(Distrito|Circunscripci[oó]n):[\s\pZ]*(.+)') AS ok,
-        regexp_extract(v, '(?is)Entidad:[\s\pZ]*(.+?)[\s\pZ]+(Distrito|Circunscripci[oó]n):[\s\pZ]*(.+)', 1) AS st,
-        regexp_extract(v, '(?is)Entidad:[\s\pZ]*(.+?)[\s\pZ]+(Distrito|Circunscripci[oó]n):[\s\pZ]*(.+)', 3) AS rest
+        CASE WHEN contains(lower(v), 'entidad:') THEN substr(v, strpos(lower(v), 'entidad:') + 8) END AS t
     FROM r
 ),
-c AS (
+parts AS (
     SELECT run_ts, term, referencia,
-        CASE WHEN ok THEN regexp_replace(st, '^[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+$', '', 'g') END AS st,
-        CASE WHEN ok THEN regexp_replace(rest, '^[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+$', '', 'g') END AS rest
-    FROM m
+        regexp_split_to_array(regexp_replace(t, '(?i)(distrito|circunscripci[oó]n):', chr(1)), chr(1)) AS p
+    FROM tail
 )
 SELECT run_ts, term, referencia,
-    coalesce((SELECT state_code FROM states s WHERE s.state_name = c.st), 'DESCONOCIDO') AS entidad_codigo,
-    nullif(rest, '') AS distrito_circ
-FROM c
+    coalesce((SELECT state_code FROM states s WHERE len(p) = 2
+        AND s.state_name = regexp_replace(p[1], '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), 'DESCONOCIDO') AS entidad_codigo,
+    CASE WHEN len(p) = 2 THEN nullif(regexp_replace(p[2], '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') END AS distrito_circ
+FROM parts

@@ -21,6 +21,7 @@ def local_session(app: str = "curul", cores: str = "*", shuffle_partitions: int
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.curul.scanPartitions", str(shuffle_partitions))
         .getOrCreate()
     )
 

@@ -13,20 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer splits than cores.
+#: Setting that names the partitions to deal scans out to before CPU-heavy work on each row.
+SCAN_PARTITIONS = "spark.curul.scanPartitions"
 
-    CPU-heavy per-row work (rule matching, HTML parsing) runs in the scan's tasks. A large input
-    is already split by the file source and passes through unchanged; a small file stored as a
-    single row group would otherwise be processed by one task. The check reads only the plan.
-    Streams pass through unchanged; their batches are split by the source.
+
+def spread(df: DataFrame) -> DataFrame:
+    """A scan dealt out to the number of partitions in ``SCAN_PARTITIONS``; as it is where that is unset.
+
+    Meant for small files on one machine, where a single split would keep all but one core idle.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    n = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df if n is None or df.isStreaming else df.repartition(int(n))
 
 
 def table_path(data_dir: str, name: str) -> str:

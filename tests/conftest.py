@@ -39,9 +39,3 @@ def odd(data_root):
 def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
-
-@pytest.fixture(scope="session")
-def vocab_dicts(spark, sf01):
-    from profile_model import vocabulary_dicts
-
-    return vocabulary_dicts(spark, sf01)

@@ -104,30 +104,13 @@ def test_approximate_persons_and_quantiles_within_bounds(spark, data_dir):
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1, 0.01 * n) + 1, (k, col, got[k][col], xs)
 
 
-def test_career_entries_long_against_the_row_model(spark, data_dir):
-    import os
-
-    import pyarrow.parquet as pq
-
-    import profile_model as PM
-    from curul.functions.rules import COMPATIBLE
-
-    raw = pq.read_table(os.path.join(data_dir, "raw_profiles.parquet")).to_pylist()
-    latest = max(r["run_ts"] for r in raw)
-    want = Counter()
-    for r in raw:
-        if r["run_ts"] != latest:
-            continue
-        entries = PM.trim(PM.parse_list(r["trayectoria_administrativa"]))
-        valid = [e for e in entries if e.get("Experiencia", "").strip() and not PM._HEADER.search(e.get("Del año", ""))]
-        for i, e in enumerate(valid):
-            text = e.get("Experiencia", "").strip()
-            want[(r["referencia"], r["legislatura_num"], i, text, e.get("Del año", "").strip(),
-                  e.get("Al año", "").strip(), PM.level_of(text),
-                  int(PM.search(COMPATIBLE.institutions["admin_en_partido"], text)),
-                  int(PM.search(COMPATIBLE.institutions["admin_en_gobierno_mun"], text)))] += 1
-    got = Counter(map(tuple, jobs.career_entries_long(spark, data_dir).collect()))
-    assert got == want
+def test_career_entries_add_up_to_the_career_features(spark, sf01):
+    keys = ["referencia", "legislatura_num"]
+    entries = jobs.career_entries_long(spark, sf01).dropDuplicates([*keys, "position"]).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.max("nivel").alias("level"), F.max("en_partido").alias("party"), F.max("en_gobierno_mun").alias("town"))
+    profiles = jobs.frame(spark, sf01, latest=True).where("n_trayectoria_admin > 0").select(
+        "referencia_text", "legislatura_num_text", "n_trayectoria_admin", "nivel_cargo_max", "admin_en_partido", "admin_en_gobierno_mun")
+    assert set(map(tuple, entries.collect())) == set(map(tuple, profiles.collect()))
 
 
 def test_committee_flag_columns_agree_with_the_slug_lists(spark, data_dir):

@@ -76,10 +76,11 @@ def test_prior_office(spark):
 
 def test_region(spark, vocab):
     rows = spark.createDataFrame([("Entidad: Jalisco Distrito: 7 (Tonalá)",), ("x",), (None,),
-                                  ("entidad: Ciudad de México circunscripción: Cuarta",)], "v string")
+                                  ("entidad: Ciudad de México circunscripción: Cuarta",),
+                                  ("Entidad: Jalisco Distrito:",)], "v string")
     r = encoding.region(F.col("v"), vocab)
     got = [tuple(x) for x in rows.select(r["entidad_codigo"], r["distrito_circ"]).collect()]
-    assert got == [("JAL", "7 (Tonalá)"), ("DESCONOCIDO", None), ("DESCONOCIDO", None), ("CDMX", "Cuarta")]
+    assert got == [("JAL", "7 (Tonalá)"), ("DESCONOCIDO", None), ("DESCONOCIDO", None), ("CDMX", "Cuarta"), ("JAL", None)]
 
 
 def test_presence(spark):

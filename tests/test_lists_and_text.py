@@ -120,3 +120,8 @@ def test_cells_that_are_not_one_array_of_objects_are_unusable(spark, cell):
 
 def test_trailing_whitespace_after_the_array_is_allowed(spark):
     assert one(spark, F.size(parse_list(F.col("v"))), '[{"a": "1"}]  \n') == 1
+
+
+@pytest.mark.parametrize("cell", ['[{"a": NaN}]', '[{"a":"b"}], "w": [1]', '[{"a":"b"}], "w": [{"a":"b"}]'])
+def test_cells_that_only_a_lenient_reader_accepts_are_unusable(spark, cell):
+    assert one(spark, parse_list("v"), cell) == []

@@ -99,3 +99,80 @@ def test_committee_names(spark, vocab):
                    ("Sin cuerpo", "desconocido", "regular")]
     assert f.n_secretarias == 1
     assert "salud" in f.committee_slugs
+
+
+# For each flag an entry that sets it and a similar one that doesn't.
+ADMIN = {
+    "fue_presidente_mun": ("Presidenta municipal de Tala", "Presidente municipal de Tala"),
+    "fue_presidente_org": ("Presidenta del consejo", "Presidente del consejo"),
+    "fue_director_general": ("Antes directora general de obras", "Director de la secretaría general"),
+    "fue_secretario_cargo": ("Secretaria de obras", "Ante la secretaria de obras"),
+    "fue_subsecretario": ("Subsecretario de obras", "Secretario de obras"),
+    "fue_director": ("Directora de obras", "Subdirectora de obras"),
+    "fue_coordinador": ("Coordinador de zona", "Coordinadores de zona"),
+    "fue_delegado": ("Delegada en Colima", "La delegada en Colima"),
+    "fue_asesor": ("Asesora externa", "Asesoría externa"),
+    "fue_regidor": ("Regidor de hacienda", "Corregidor de hacienda"),
+    "fue_sindico": ("Sindico de Tala", "Síndica de Tala"),
+    "admin_en_partido": ("Enlace del PRI-Jalisco", "Enlace en Priego"),
+    "admin_en_sindicato": ("Unión de trabajadores de Tala", "Unión de ganaderos"),
+    "admin_en_universidad": ("Enlace del Tecnologico de Monterrey", "Enlace de Monterrey"),
+    "admin_en_gobierno_fed": ("Médico del IMSS", "Maestro de la SEP"),
+    "admin_en_gobierno_est": ("Enlace en el gobierno de Colima", "Enlace del gobierno"),
+    "admin_en_gobierno_mun": ("Presidente municipal de Tala", "Presidenta municipal de Tala"),
+}
+ACADEMIC = {
+    "tiene_posgrado": ("Maestria en Derecho", "Maestro rural"),
+    "tiene_doctorado": ("Doctor en Derecho", "Doctora en Derecho"),
+    "univ_publica": ("Licenciatura, UAEM", "Instituto Politécnico Nacional"),
+    "univ_privada": ("Bachillerato en Monterrey", "Bachillerato en Montemorelos"),
+    "univ_extranjera": ("Diploma of Paris", "Diploma de París"),
+    "acad_unam": ("Derecho, UNAM", "Universidad Nacional Autónoma de México"),
+    "acad_itesm": ("Tecnológico de Monterrey", "Tecnológico de Tijuana"),
+    "acad_itam": ("Economía (ITAM)", "Instituto Tecnológico Autónomo de México"),
+    "acad_ibero": ("Universidad Iberoamericana", "La Ibero"),
+    "acad_udg": ("Universidad de Guadalajara", "UdeG"),
+    "acad_ipn": ("Instituto Politécnico Nacional", "Politécnico de Tijuana"),
+    "acad_uam": ("Universidad Autónoma Metropolitana", "Universidad Metropolitana"),
+    "acad_anahuac": ("Universidad Anahuac", "Anahuaca"),
+    "acad_uanl": ("Universidad Autónoma de Nuevo León", "Universidad de Nuevo León"),
+    "acad_uv": ("Universidad Veracruzana", "UV"),
+}
+LEVELS = {"Asesor del gobernador": 5, "Vicepresidenta del consejo": 5, "Subsecretaria de obras": 4, "Jefa de oficina": 3,
+          "Dirigente vecinal": 2, "Consejera": 1, "Presidente del consejo": 0}
+
+
+def test_every_flag_has_an_entry_for_and_against_it(spark, vocab):
+    def row(name, admin, academic):
+        career = lambda t: json.dumps([{"Experiencia": t}] if t else [])
+        return {"run_ts": "r", "term": "LXVI", "nombre": name, "trayectoria_administrativa": career(admin), "trayectoria_academica": career(academic)}
+
+    rows = [row(f"{flag}={1 - i}", t, None) for flag, texts in ADMIN.items() for i, t in enumerate(texts)]
+    rows += [row(f"{flag}={1 - i}", None, t) for flag, texts in ACADEMIC.items() for i, t in enumerate(texts)]
+    rows += [row(f"nivel_cargo_max={level}", t, None) for t, level in LEVELS.items()]
+    for r in profile_frame(spark.createDataFrame(rows), vocab).collect():
+        flag, value = r.nombre_text.split("=")
+        assert r[flag] == int(value), r.nombre_text
+
+
+def test_corrected_rules_treat_genders_and_accents_alike(spark, vocab):
+    pairs = [("Presidente municipal de Tala", "Presidenta municipal de Tala"), ("Síndico", "Sindica"), ("Secretario general juvenil", "Secretaria general juvenil"),
+             ("Presidente de jóvenes", "Presidenta de jovenes")]
+    rows = []
+    for texts in pairs:
+        for i, t in enumerate(texts):
+            rows.append({"run_ts": "r", "term": "LXVI", "ultimo_grado_de_estudios": ("Maestría", "Maestria")[i],
+                         "trayectoria_administrativa": json.dumps([{"Experiencia": t}]),
+                         "trayectoria_academica": json.dumps([{"Experiencia": ("Doctor en Física", "Doctora en Fisica")[i]}]),
+                         "comisiones": json.dumps([{"Comisión": "Salud", "Puesto": ("Presidente", "Presidenta")[i]},
+                                                   {"Comisión": "Salud", "Puesto": ("Secretario", "Secretaria")[i]}])})
+    from curul.plans.features import select_features
+
+    found = select_features(profile_frame(spark.createDataFrame(rows), vocab, CORRECTED), vocab).collect()
+    assert all(found[i] == found[i + 1] for i in range(0, len(found), 2))
+    assert all(r.n_presidencias == 1 and r.n_secretarias == 1 and r.grado_estudios_ord == 8 and r.tiene_doctorado == 1 for r in found)
+
+
+def test_committee_brackets(spark, vocab):
+    f = frame_for(spark, vocab, committees=[("Salud (C. Diputados) .", "x"), ("Especial (Seguimiento)", "x"), ("Salud (H. Congreso de la Unión)", "x")])
+    assert [e.canonical for e in f.committee_entries] == ["Salud", "Especial (Seguimiento)", "Salud"]
