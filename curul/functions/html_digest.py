@@ -60,11 +60,26 @@ class _Digest(HTMLParser):
         self.stack: list[tuple[str, dict | None]] = []
         self.pos = 0
         self.title = None
+        self.title_depth = None  # elements around the title while it is open
         self.tables: list[dict] = []
         self.rows: list[dict] = []
         self.onclicks: list[str] = []
         self.skip = 0
 
+    def _absolute(self, href: str) -> str:
+        """The link's full address; a malformed one stays as written."""
+        try:
+            return urljoin(self.base, href)
+        except ValueError:
+            return href
+
+    def parse_marked_section(self, i, report=1):
+        """Sections that the parser doesn't know are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     # Elements on the stack are (tag, record); the record collects text nodes when tracked.
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
@@ -89,7 +104,7 @@ class _Digest(HTMLParser):
             rec = {"nodes": []}
             href = a.get("href")
             if href is not None:
-                link = {"href": href, "url": urljoin(self.base, href), "nodes": rec["nodes"]}
+                link = {"href": href, "url": self._absolute(href), "nodes": rec["nodes"]}
                 for t, r in self.stack:
                     if t == "tr":
                         r["links"].append(link)
@@ -99,8 +114,7 @@ class _Digest(HTMLParser):
                     r["link_href"] = href if href is not None else ""
                     r["link_nodes"] = rec["nodes"]
         if "tituloN" in classes and self.title is None:
-            rec = rec or {"nodes": []}
-            self.title = rec["nodes"]
+            self.title, self.title_depth = [], len(self.stack)
         if tag in SKIP_TEXT:
             self.skip += 1
         if tag not in VOID:
@@ -118,6 +132,8 @@ class _Digest(HTMLParser):
                     if t in SKIP_TEXT:
                         self.skip -= 1
                 del self.stack[i:]
+                if self.title_depth is not None and i <= self.title_depth:
+                    self.title_depth = None
                 return
 
     def handle_data(self, data):
@@ -126,6 +142,8 @@ class _Digest(HTMLParser):
         text = data.strip()
         if not text:
             return
+        if self.title_depth is not None and len(self.stack) > self.title_depth:
+            self.title.append(text)
         for _, r in self.stack:
             if r is not None and "nodes" in r:
                 r["nodes"].append(text)

@@ -29,8 +29,10 @@ def json_list(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     body = strip(c)
     wrapped = F.concat(F.lit('{"v":'), body, F.lit("}"))
-    parsed = F.from_json(wrapped, f"struct<v: {LIST_TYPE}>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    return F.when(body.endswith("]"), parsed["v"])
+    parsed = F.from_json(wrapped, f"map<string, {LIST_TYPE}>", {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
+    # More keys than one mean that the cell closed the object and opened others.
+    return F.when(body.endswith("]") & (F.size(parsed) == 1), parsed["v"])
 
 
 def usable_records(parsed: Column) -> Column:

@@ -291,6 +291,14 @@ def assemble_profiles(digests: DataFrame, vocab: Vocabularies | None = None) ->
     return pages.select(*cols, *extra)
 
 
+def latest_fetches(stored: DataFrame) -> DataFrame:
+    """Profile pages that may be the latest fetch of a (term, profile id), chosen before any page is read."""
+    profiles = stored.where(F.col("kind") == "profile")
+    latest = (profiles.groupBy("legislatura_num", "referencia")
+              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")).select("page_id"))
+    return profiles.join(latest, "page_id", "left_semi")
+
+
 def latest_profiles(assembled: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One record per (term, profile id): the latest fetch (greatest fetched_at, then page_id).
 

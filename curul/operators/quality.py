@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curul.functions.lists import is_list_cell_usable
+from curul.functions.lists import is_list_cell_usable, parse_list
 from curul.functions.text import is_blank, literal_array, null_tokens, strip
 from curul.functions.vocab import Vocabularies
 from curul.operators.encoding import region_state_text
@@ -146,20 +146,15 @@ def failed_checks_long(validated: DataFrame) -> DataFrame:
                             F.explode("failed_checks").alias("check"))
 
 
-def write_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean rows and failing rows (with their checks) to two tables.
-
-    The validated frame is written once to the quarantine table; rows are routed by a filter on
-    the check array, so each input row lands in exactly one table.
-    """
-    validated.where(F.size("failed_checks") == 0).drop("failed_checks").write.mode("errorifexists").parquet(clean_path)
-    validated.where(F.size("failed_checks") > 0).write.mode("errorifexists").parquet(quarantine_path)
+def write_validated(validated: DataFrame, path: str) -> None:
+    """Write rows with their checks in one pass, clean and failing ones to folders of their own."""
+    validated.withColumn("clean", F.size("failed_checks") == 0).write.mode("errorifexists").partitionBy("clean").parquet(path)
 
 
 def stream_row_counts(raw: DataFrame) -> dict[str, Column]:
     """Per-row quality indicators shared by the batch and streaming counts."""
     bad_lists = sum((F.when(~is_blank(F.col(c)) & (strip(F.col(c)) != "[]")
-                            & ~F.coalesce(is_list_cell_usable(F.col(c)), F.lit(False)), 1).otherwise(0)
+                            & (F.size(parse_list(F.col(c))) == 0), 1).otherwise(0)
                      for c in LIST_COLUMNS), F.lit(0))
     return {
         "failed": F.when(F.col("error") == FAILED_FETCH, 1).otherwise(0),

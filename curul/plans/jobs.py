@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.functions.lists import entry, trim_overflow
-from curul.functions.rules import COMPATIBLE, CORRECTED, RULE_SETS, RuleSet
+from curul.functions.rules import COMPATIBLE, CORRECTED, RULE_SETS, RuleSet, any_entry, entry_words
 from curul.functions.text import null_tokens, strip
 from curul.functions.vocab import Vocabularies, vocabularies_from_dir
 from curul.operators import careers, encoding, identity, quality
@@ -37,57 +37,21 @@ FEATURE_SUMMARY_COLUMNS = [
 ]
 
 
-# Plans are lazy, but building the wide profile plan takes a few seconds of driver time, so the
-# vocabularies and the built plans are kept per Spark application and data folder. Call
-# ``clear_plan_cache`` after rewriting a folder's tables within the same application.
-_VOCAB_CACHE: dict = {}
-_FRAME_CACHE: dict = {}
-
-
-def clear_plan_cache() -> None:
-    """Forget cached vocabularies and plans, e.g. after a folder's tables were rewritten."""
-    _VOCAB_CACHE.clear()
-    _FRAME_CACHE.clear()
-    _LATEST_CACHE.clear()
-
-
-def _app(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId
-
-
 def _vocab(spark, data_dir) -> Vocabularies:
-    key = (_app(spark), data_dir)
-    if key not in _VOCAB_CACHE:
-        _VOCAB_CACHE[key] = vocabularies_from_dir(spark, data_dir)
-    return _VOCAB_CACHE[key]
+    return vocabularies_from_dir(spark, data_dir)
 
 
 def frame(spark: SparkSession, data_dir: str, rules: RuleSet = COMPATIBLE, latest: bool = False,
           run_ts: str | None = None) -> DataFrame:
     """The staged profile plan over all raw rows, or over one snapshot (the latest with ``latest``)."""
-    key = (_app(spark), data_dir, rules.name)
-    if key not in _FRAME_CACHE:
-        raw = raw_profiles(spark, data_dir)
-        _FRAME_CACHE[key] = profile_frame(spread(raw), _vocab(spark, data_dir), rules)
-    full = _FRAME_CACHE[key]
-    if not latest and run_ts is None:
-        return full
-    # run_ts passes through every stage unchanged, so this filter is pushed down to the scan.
-    if run_ts is None:
-        run_ts = _latest_run(spark, data_dir)
-    elif raw_profiles(spark, data_dir).where(F.col("run_ts") == F.lit(run_ts)).limit(1).count() == 0:
-        raise ValueError(f"snapshot {run_ts!r} holds no rows")
-    return full.where(F.col("run_ts") == F.lit(run_ts))
-
-
-_LATEST_CACHE: dict = {}
+    raw = raw_profiles(spark, data_dir)
+    if latest or run_ts is not None:
+        raw = snapshot(raw, run_ts, require_rows=run_ts is not None)
+    return profile_frame(spread(raw), _vocab(spark, data_dir), rules)
 
 
 def _latest_run(spark, data_dir) -> str | None:
-    key = (_app(spark), data_dir)
-    if key not in _LATEST_CACHE:
-        _LATEST_CACHE[key] = latest_run_ts(raw_profiles(spark, data_dir))
-    return _LATEST_CACHE[key]
+    return latest_run_ts(raw_profiles(spark, data_dir))
 
 
 def _per_row(spark, data_dir, *columns) -> DataFrame:
@@ -279,10 +243,11 @@ def career_entries_long(spark, data_dir, rules: RuleSet = COMPATIBLE):
                     strip(entry(F.col("e"), KEY_TEXT)).alias("texto"),
                     strip(entry(F.col("e"), KEY_FROM_YEAR)).alias("del_anio"),
                     strip(entry(F.col("e"), KEY_TO_YEAR)).alias("al_anio"))
-            .select("*",
-                    careers.entry_level(F.col("texto"), rules).cast("int").alias("nivel"),
-                    careers.entry_institution(F.col("texto"), rules, "admin_en_partido").alias("en_partido"),
-                    careers.entry_institution(F.col("texto"), rules, "admin_en_gobierno_mun").alias("en_gobierno_mun")))
+            .withColumn("words", entry_words(F.array("texto"), rules))
+            .withColumns({"nivel": careers.seniority("words", rules),
+                          "en_partido": any_entry("words", rules.institutions["admin_en_partido"], rules),
+                          "en_gobierno_mun": any_entry("words", rules.institutions["admin_en_gobierno_mun"], rules)})
+            .drop("words"))
 
 
 # ---- feature tables ---------------------------------------------------------------------------
@@ -384,6 +349,18 @@ def features_with_committee_flags(spark, data_dir):
     return table.select(*FEATURE_SUMMARY_COLUMNS, total.alias("n_flags"))
 
 
+def features_with_region(spark, data_dir):
+    """Features with the parsed election region, of all snapshots that have the region column."""
+    raw = raw_profiles(spark, data_dir)
+    runs = raw.where(F.col(REGION_COLUMN).isNotNull()).select("run_ts").distinct()
+    vocab = _vocab(spark, data_dir)
+    table = build_features(spread(raw.join(runs, "run_ts", "left_semi")), vocab, region=True)
+    columns = list(FEATURE_SUMMARY_COLUMNS)
+    at = columns.index("n_cargos_legislativos_prev") + 1
+    columns[at:at] = ["entidad_codigo", "distrito_circ"]
+    return table.select("run_ts", "term", *columns)
+
+
 def features_corrected_rules(spark, data_dir):
     """The full feature table of the latest snapshot under the corrected (bias-free) rules."""
     return feature_table(spark, data_dir, rules=CORRECTED).drop("run_ts")
@@ -451,20 +428,18 @@ def term_party_summary(spark, data_dir):
 
 
 def party_profile_breakdown(spark, data_dir):
-    t = feature_table(spark, data_dir)
+    """Per term and party of the latest snapshot: education, main study area and career level."""
     keys = ["legislatura_num", "partido"]
-    base = t.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_profiles"),
-        F.avg("grado_estudios_ord").alias("mean_grado"),
-        F.avg("tiene_posgrado").alias("share_posgrado"),
-        F.avg((F.col("n_cargos_legislativos_prev") > 0).cast("int")).alias("share_prior_office"),
-        F.avg("nivel_cargo_max").alias("mean_nivel_cargo"),
-        F.avg("tiene_exp_juvenil").alias("share_youth"))
-    areas = (t.groupBy(*keys, "area_formacion").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy(*keys).agg(F.min_by("area_formacion", F.struct(-F.col("n"), F.col("area_formacion"))).alias("top_area")))
-    return (base.join(areas, keys, "left")
-            .select(*keys, "n_profiles", "mean_grado", "share_posgrado", "share_prior_office",
-                    "mean_nivel_cargo", "top_area", "share_youth"))
+    means = {"mean_grado": F.col("grado_estudios_ord"), "share_posgrado": F.col("tiene_posgrado"),
+             "share_prior_office": (F.col("n_cargos_legislativos_prev") > 0).cast("int"),
+             "mean_nivel_cargo": F.col("nivel_cargo_max"), "share_youth": F.col("tiene_exp_juvenil")}
+    # Sums by area first, so that one pass gives the means and the area with the most deputies.
+    by_area = feature_table(spark, data_dir).groupBy(*keys, "area_formacion").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(name) for name, c in means.items()])
+    return by_area.groupBy(*keys).agg(
+        F.sum("n").alias("n_profiles"), *[(F.sum(name) / F.sum("n")).alias(name) for name in means],
+        F.min_by("area_formacion", F.struct(-F.col("n"), F.col("area_formacion"))).alias("top_area"),
+    ).select(*keys, "n_profiles", "mean_grado", "share_posgrado", "share_prior_office", "mean_nivel_cargo", "top_area", "share_youth")
 
 
 def validate_raw(spark, data_dir):
@@ -474,17 +449,14 @@ def validate_raw(spark, data_dir):
 def validate_raw_profiles(spark, data_dir, output_dir: str | None = None):
     """Split raw rows into a clean table and a quarantine table with their failed checks.
 
-    Both tables are written under ``output_dir`` (default: a new folder under the shared
-    checkpoint folder); returns one row per quarantined row and failed check, read back.
+    The tables are the folders ``clean=true`` and ``clean=false`` under ``output_dir`` (default: a new
+    folder under the shared checkpoint folder); returns one row per quarantined row and failed check, read back.
     """
-    import os
-
     from curul.session import work_dir
 
     base = output_dir or work_dir(spark, "validated")
-    clean, quarantine = os.path.join(base, "clean"), os.path.join(base, "quarantine")
-    quality.write_validated(validate_raw(spark, data_dir), clean, quarantine)
-    return quality.failed_checks_long(spark.read.parquet(quarantine))
+    quality.write_validated(validate_raw(spark, data_dir), base)
+    return quality.failed_checks_long(spark.read.parquet(base).where("not clean"))
 
 
 # ---- snapshots and identity -------------------------------------------------------------------
@@ -678,24 +650,31 @@ def assemble_profiles(spark, data_dir):
 def profiles_from_pages(spark, data_dir) -> DataFrame:
     """Raw profile rows from the latest fetch of each profile, with internal columns."""
     from curul.operators import pages
+    from curul.sources.tables import profile_pages
 
-    return pages.latest_profiles(assembled_profiles(spark, data_dir))
-
+    return pages.latest_profiles(pages.assemble_profiles(pages.page_digests(pages.latest_fetches(profile_pages(spark, data_dir)))))
 
-def extract_profiles_from_pages(spark, data_dir):
-    return profiles_from_pages(spark, data_dir).select(*RAW_COLUMNS)
 
+def extract_profiles_from_pages(spark, data_dir, output_dir: str | None = None, run_ts: str | None = None):
+    """Extract the latest fetch of every profile, store it as a raw snapshot and return the stored rows.
 
-def write_profiles_from_pages(spark, data_dir, output_dir: str, run_ts: str, mode: str = "append"):
-    """Extract raw profiles from pages and write them as a raw snapshot; returns unrouted tables per term."""
-    from curul.sources.snapshots import write_raw_profiles
+    The snapshot goes to CSV folders by term under ``output_dir`` (default: a new folder under the
+    shared checkpoint folder). Section tables that no rule routes are logged for each term.
+    """
+    from curul.session import checkpoint_dir, work_dir
+    from curul.sources.snapshots import read_raw_csv
+    from curul.sources.snapshots import write_raw_profiles as write_csv
 
-    vocab = _vocab(spark, data_dir)
-    rows = profiles_from_pages(spark, data_dir).withColumn("run_ts", F.lit(run_ts)).withColumn(
-        "term", vocab.term_name_by_num[F.col("legislatura_num").cast("int")]).cache()
-    write_raw_profiles(rows, output_dir, mode)
-    report = rows.groupBy("legislatura_num").agg(F.sum("n_unrouted").alias("n_unrouted"))
-    return report
+    checkpoint_dir(spark)
+    base, run = output_dir or work_dir(spark, "raw-snapshot"), run_ts or _now_name()
+    term = _vocab(spark, data_dir).term_name_by_num[F.col("legislatura_num").cast("int")]
+    rows = profiles_from_pages(spark, data_dir).withColumns({"run_ts": F.lit(run), "term": term}).checkpoint()
+    write_csv(rows, base, "append")
+    for r in rows.groupBy("term").agg(F.sum("n_unrouted").alias("n")).where("n > 0").orderBy("term").collect():
+        LOG.warning("term %s: %d section tables that no rule routes", r["term"], r["n"])
+    if rows.limit(1).count() == 0:
+        return rows.select(*RAW_COLUMNS)
+    return read_raw_csv(spark, base, run, null_values=False).select(*RAW_COLUMNS)
 
 
 def dedupe_refs(spark, data_dir):
@@ -717,45 +696,61 @@ def pending_refs(spark, data_dir, run_ts: str | None = None):
     return pages.pending_refs(listed, _held(spark, data_dir, run_ts))
 
 
-def resume_profile_crawl(spark, data_dir, run_ts: str | None = None, output_dir: str | None = None):
-    """Raw rows for listed profiles that the target snapshot does not hold yet.
+def resume_profile_crawl(spark, data_dir, run_ts: str | None = None, snapshot_dir: str | None = None):
+    """Append to a raw snapshot the listed profiles that it does not hold, and return the appended rows.
 
-    With ``output_dir`` the rows are appended to that snapshot's CSV folders; a second run then
-    finds every id held and returns no rows.
+    What the snapshot holds are its rows in the raw table and those under ``snapshot_dir`` (default: a
+    new folder under the shared checkpoint folder), where the new ones are appended as CSV. So a run
+    that stopped can be started again, and one after a full run appends nothing. Only pages of
+    pending profiles are read; a listed profile without a page becomes a failed one.
     """
+    from pyspark.errors import AnalysisException
+
     from curul.operators import pages
+    from curul.session import checkpoint_dir, work_dir
+    from curul.sources.snapshots import read_raw_csv
+    from curul.sources.snapshots import write_raw_profiles as write_csv
+    from curul.sources.tables import profile_pages
 
-    raw = raw_profiles(spark, data_dir)
-    target = run_ts or latest_run_ts(raw)
-    vocab = _vocab(spark, data_dir)
-    pending = pending_refs(spark, data_dir, target)
-    found = profiles_from_pages(spark, data_dir).select(
+    checkpoint_dir(spark)
+    target = run_ts or latest_run_ts(raw_profiles(spark, data_dir))
+    base = snapshot_dir or work_dir(spark, "raw-snapshot")
+    held = _held(spark, data_dir, target)
+    try:
+        held = held.unionByName(pages.held_refs(read_raw_csv(spark, base, target, null_values=False)))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    listed = pages.extract_member_refs(_digests(spark, data_dir, ["members"])).select("legislatura_num", "referencia").distinct()
+    pending = pages.pending_refs(listed, held).checkpoint()
+    wanted = profile_pages(spark, data_dir).join(pending, ["legislatura_num", "referencia"], "left_semi")
+    found = pages.latest_profiles(pages.assemble_profiles(pages.page_digests(pages.latest_fetches(wanted)))).select(
         *RAW_COLUMNS, F.col("legislatura_num").cast("int").alias("_leg"), F.col("referencia").alias("_ref"))
     joined = pending.join(found, (pending.legislatura_num == found._leg) & (pending.referencia == found._ref), "left")
     missing = F.col("_ref").isNull()
     fail = dict(zip(RAW_COLUMNS, pages.failed_profile(pending.legislatura_num, pending.referencia)))
-    out = joined.select(
-        *[F.when(missing, fail[c]).otherwise(found[c]).alias(c) for c in RAW_COLUMNS],
-        F.lit(target).alias("run_ts"), vocab.term_name_by_num[pending.legislatura_num].alias("term"))
-    if output_dir is not None:
-        from curul.sources.snapshots import write_raw_profiles
-
-        write_raw_profiles(out, output_dir, "append")
-    return out
+    new = joined.select(
+        *[F.when(missing, fail[c]).otherwise(found[c]).alias(c) for c in RAW_COLUMNS], F.lit(target).alias("run_ts"),
+        _vocab(spark, data_dir).term_name_by_num[pending.legislatura_num].alias("term")).checkpoint()
+    write_csv(new, base, "append")
+    return new
 
 
 def crawl_group_report(spark, data_dir, run_ts: str | None = None):
-    """Per party group: ids listed, already held (skipped) and new, after cross-group dedupe."""
+    """Per party group: ids on its member list, those to fetch, and those skipped as held or listed by an earlier group."""
     from curul.operators import pages
-
-    digests = _digests(spark, data_dir, ["index", "members"])
-    kept = pages.dedupe_refs(digests)
-    held = _held(spark, data_dir, run_ts).withColumn("held", F.lit(True))
-    return (kept.join(held, ["legislatura_num", "referencia"], "left")
-            .groupBy("legislatura_num", "party", "url", "en_licencia").agg(
-                F.count(F.lit(1)).alias("n_listed"),
-                F.count_if(F.col("held").isNotNull()).alias("n_skipped"),
-                F.count_if(F.col("held").isNull()).alias("n_new")))
+    from curul.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    digests = _digests(spark, data_dir, ["index", "members"]).checkpoint()
+    links = pages.extract_party_links(digests).select("legislatura_num", "url", "party", "en_licencia")
+    members = pages.extract_member_refs(digests).select("legislatura_num", "url", "referencia").distinct()
+    fresh = (pages.pending_refs(pages.dedupe_refs(digests), _held(spark, data_dir, run_ts))
+             .select("legislatura_num", "url", "referencia", F.lit(True).alias("fresh")))
+    new = F.count_if(F.col("fresh").isNotNull())
+    return (links.join(members, ["legislatura_num", "url"]).join(fresh, ["legislatura_num", "url", "referencia"], "left")
+            .groupBy("legislatura_num", "party", "url", "en_licencia")
+            .agg(F.count(F.lit(1)).alias("n_listed"), (F.count(F.lit(1)) - new).alias("n_skipped"), new.alias("n_new")))
 
 
 def extraction_summary(spark, data_dir):
