@@ -58,8 +58,7 @@ FEATURES = 1 << 15
 
 def _words(text: Column) -> Column:
     """Lower-case words; a full stop stays inside one, as in version numbers."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![\p{L}\p{N}])", " ")
-    return F.filter(F.split(plain, " "), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![\p{L}\p{N}]))+"), "")
 
 
 def _grams(words: Column, n: int) -> Column:
@@ -70,7 +69,7 @@ def _grams(words: Column, n: int) -> Column:
 def stretches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (its number from 0), ``first_word`` and ``words`` of all paragraphs."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    words = lines.select("doc_id", "paragraph", _words(F.col("line")).alias("all")).where(F.size("all") > 0)
+    words = lines.select("doc_id", "paragraph", _words(F.col("line")).alias("all"))
     step = STRETCH - OVERLAP
     starts = F.sequence(F.lit(0), F.greatest(F.size("all") - OVERLAP - 1, F.lit(0)), F.lit(step))
     return (words.select("doc_id", "paragraph", "all", F.explode(starts).alias("first_word"))
@@ -78,7 +77,9 @@ def stretches(docs: DataFrame) -> DataFrame:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    return df.withColumn("terms", F.array_distinct(F.concat("words", _grams(F.col("words"), 2))))
+    """``df`` with ``terms``: words and pairs of neighbours."""
+    pairs = F.zip_with("words", F.slice("words", 2, STRETCH), lambda a, b: F.concat(a, F.lit(" "), b))  # the last is null
+    return df.withColumn("terms", F.concat("words", F.slice(pairs, 1, F.greatest(F.size("words") - 1, F.lit(0)))))
 
 
 def training_examples(docs: DataFrame) -> DataFrame:
