@@ -9,13 +9,20 @@ at scale.
 
 from __future__ import annotations
 
+import csv
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from curul.functions.text import null_tokens
-from curul.schema import RAW_COLUMNS
+from curul.schema import RAW_COLUMNS, REGION_COLUMN
+
+#: Folder value of rows whose partition column is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -58,36 +65,57 @@ def write_raw_profiles(rows: DataFrame, base: str, mode: str = "append") -> None
     writer.csv(base)
 
 
-def _raw_csv_schema() -> str:
-    return ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
+def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under a folder by the column names of their first line.
 
+    Only the first line of each file reaches the driver; empty files have no layout.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("nth")).where("block_start = 0")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "nth").alias("header")).orderBy("file").collect():
+        names = tuple(next(csv.reader([r["header"].removeprefix("\ufeff")])))
+        layouts.setdefault(names, []).append(unquote(r["file"]))
+    return layouts
 
-def read_raw_csv(spark: SparkSession, base: str, run_ts: str | None = None, term: str | None = None,
-                 null_values: bool = True) -> DataFrame:
-    """Read raw profile CSVs written by :func:`write_raw_profiles` as all-string columns.
 
-    With ``run_ts`` and ``term`` a single snapshot/term folder is read, and its absence is an
-    error. Missing-value tokens become nulls unless ``null_values`` is False, in which case
-    nulls read back as ''.
+def read_raw_csv(spark: SparkSession, base: str, run_ts: str | None = None, term: str | None = None,
+                 null_values: bool = True, region: bool = False) -> DataFrame:
+    """Read raw profile CSVs stored by snapshot and term as all-string columns.
+
+    Values go to the columns that their file's header names, so files may differ in column order;
+    a column that a file lacks is missing, and names that are not raw columns are left out. With
+    ``run_ts`` and ``term`` a single snapshot/term folder is read, and its absence is an error.
+    Missing-value tokens become nulls unless ``null_values`` is False, in which case nulls read back
+    as ''. ``region`` adds the election region, which only some layouts have.
     """
     path = base
     if run_ts is not None:
         path = os.path.join(path, f"run_ts={run_ts}")
     if term is not None:
         path = os.path.join(path, f"term={term}")
-    reader = spark.read.options(**CSV_READ_OPTIONS).schema(_raw_csv_schema())
-    df = reader.csv(path)
+    columns = RAW_COLUMNS + [REGION_COLUMN] * region
     meta = F.col("_metadata.file_path")
     tags = {
         "run_ts": F.lit(run_ts) if run_ts is not None else F.regexp_extract(meta, r"run_ts=([^/]+)", 1),
-        "term": F.lit(term) if term is not None else F.regexp_extract(meta, r"term=([^/]+)", 1),
+        "term": F.lit(term) if term is not None else F.nullif(F.regexp_extract(meta, r"term=([^/]+)", 1), F.lit(NO_VALUE)),
     }
 
-    def value(c: str) -> Column:
-        return null_tokens(F.col(c)) if null_values else F.coalesce(F.col(c), F.lit(""))
-
-    return df.select(*[value(c).alias(c) for c in RAW_COLUMNS], tags["run_ts"].alias("run_ts"),
-                     tags["term"].alias("term"))
+    def value(c: str, names: tuple[str, ...]) -> Column:
+        v = F.col(c) if c in names else F.lit(None).cast("string")
+        return null_tokens(v) if null_values else F.coalesce(v, F.lit(""))
+
+    parts = []
+    for names, files in csv_layouts(spark, path).items():
+        if not {"referencia", "legislatura_num"} <= set(names):
+            raise ValueError(f"{files[0]} has no header with referencia and legislatura_num")
+        schema = StructType([StructField(n, StringType()) for n in names])
+        parts.append(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(files).select(
+            *[value(c, names).alias(c) for c in columns], *[v.alias(k) for k, v in tags.items()]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*columns, *tags]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_feature_run(features: DataFrame, base: str, run_name: str, fmt: str = "parquet") -> str:
