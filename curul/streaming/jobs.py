@@ -66,43 +66,47 @@ def start_feature_stream(spark: SparkSession, raw_path: str, vocab: Vocabularies
 
 # ---- pages ----------------------------------------------------------------------------------
 
-def _append_batch(path: str):
-    """foreachBatch writer: the batch's rows go to ``batch_id=<id>``; a replay replaces them."""
+def _append_batches(source: DataFrame, summarise, output: str, checkpoint: str, available_now: bool):
+    """Append ``summarise(batch)`` of every micro-batch to a log at ``output``.
+
+    A batch goes to ``batch_id=<id>``, which a replay replaces. The stream itself keeps no state:
+    readers of the log combine the batches.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
+        (summarise(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output))
+
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+PAGE_COLUMNS = RAW_COLUMNS + ["page_id", "fetched_at"]
+
+
+def _latest_records(records: DataFrame) -> DataFrame:
+    """The record of the greatest (fetched_at, page_id) of each profile."""
+    return (records.groupBy("legislatura_num", "referencia")
+            .agg(F.max_by(F.struct(*PAGE_COLUMNS), F.struct("fetched_at", "page_id")).alias("r")).select("r.*"))
 
 
 def start_page_stream(spark: SparkSession, pages_path: str, output: str, checkpoint: str,
                       available_now: bool = True, max_files: int | None = None):
     """Extract raw profiles from profile pages as they are fetched.
 
-    State per (legislatura_num, referencia) is the record of the greatest (fetched_at, page_id)
-    seen so far, so a late, older fetch never replaces a newer one. Each batch appends the
-    changed keys to an upsert log at ``output``; :func:`current_pages` resolves it.
+    Each batch appends its latest record of each profile to a log at ``output``; of all batches
+    :func:`current_pages` takes the latest fetch, so a late, older one never replaces a newer one.
     """
     from curul.operators.pages import assemble_profiles, page_digests
 
-    pages = _stream(spark, pages_path, max_files)
-    records = assemble_profiles(page_digests(pages, ["profile"]))
-    cols = RAW_COLUMNS + ["page_id", "fetched_at"]
-    state = (records.groupBy("legislatura_num", "referencia")
-             .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("r"))
-             .select("r.*"))
-    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_batch(output)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _append_batches(_stream(spark, pages_path, max_files),
+                           lambda pages: _latest_records(assemble_profiles(page_digests(pages, ["profile"]))),
+                           output, checkpoint, available_now)
 
 
 def current_pages(spark: SparkSession, output: str) -> DataFrame:
     """The current raw row per key from the page upsert log."""
-    log = spark.read.parquet(output)
-    cols = RAW_COLUMNS + ["page_id", "fetched_at"]
-    return (log.groupBy("legislatura_num", "referencia")
-            .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("r"))
-            .select("r.*"))
+    return _latest_records(spark.read.parquet(output))
 
 
 # ---- quality counts -------------------------------------------------------------------------
@@ -111,30 +115,25 @@ def start_quality_stream(spark: SparkSession, raw_path: str, output: str, checkp
                          available_now: bool = True, max_files: int | None = None):
     """Running per-snapshot, per-term quality counts.
 
-    State is kept per distinct row (a SHA-256 of the row), so repeated rows are counted without
-    holding the rows themselves; each batch appends the changed row groups to a log.
+    Each batch appends its counts by distinct row to a log, under a SHA-256 of the row, so that
+    :func:`current_quality_counts` can tell repeats in later batches without the rows themselves.
     """
-    raw = _stream(spark, raw_path, max_files)
-    ind = quality.stream_row_counts(raw)
-    all_cols = [c for c in raw.columns]
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in all_cols])), 256)
-    grouped = (raw.select("run_ts", "term", row_hash.alias("row_hash"),
-                          *[v.alias(k) for k, v in ind.items()])
-               .groupBy("run_ts", "term", "row_hash")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("failed"),
-                    F.sum("bad_lists").alias("bad_lists"), F.sum("blank_id").alias("blank_id")))
-    writer = (grouped.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_batch(output)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def count(raw: DataFrame) -> DataFrame:
+        row_hash = F.sha2(F.to_json(F.struct(*raw.columns)), 256)
+        return (raw.select("run_ts", "term", row_hash.alias("row_hash"),
+                           *[v.alias(k) for k, v in quality.stream_row_counts(raw).items()])
+                .groupBy("run_ts", "term", "row_hash")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("failed"),
+                     F.sum("bad_lists").alias("bad_lists"), F.sum("blank_id").alias("blank_id")))
+
+    return _append_batches(_stream(spark, raw_path, max_files), count, output, checkpoint, available_now)
 
 
 def current_quality_counts(spark: SparkSession, output: str) -> DataFrame:
-    log = spark.read.parquet(output)
-    latest = (log.groupBy("run_ts", "term", "row_hash")
-              .agg(F.max_by(F.struct("n", "failed", "bad_lists", "blank_id"), F.col("batch_id")).alias("s"))
-              .select("run_ts", "term", "s.*"))
-    return latest.groupBy("run_ts", "term").agg(
+    """The counts over all batches so far."""
+    counts = ["n", "failed", "bad_lists", "blank_id"]
+    rows = spark.read.parquet(output).groupBy("run_ts", "term", "row_hash").agg(*[F.sum(c).alias(c) for c in counts])
+    return rows.groupBy("run_ts", "term").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum("failed").cast("bigint").alias("n_failed"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),
