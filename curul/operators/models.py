@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curul.functions.text import fold_for_id
+from curul.session import checkpoint_dir
 
 BACKGROUND_FEATURES = [
     "grado_estudios_ord", "mayoria_relativa", "tiene_suplente", "fue_diputado_local",
@@ -37,18 +38,22 @@ def _held_out(key, share: float) -> F.Column:
 
 def leadership_scores(features: DataFrame, label: str = "lider_comision", held_out: float = 0.2,
                       max_iter: int = 50, reg: float = 0.01) -> DataFrame:
-    """Train on the non-held-out rows and score every row with P(leader)."""
+    """Train on the non-held-out rows and score every row with P(leader).
+
+    Training reads the rows many times, so their features are worked out once and kept.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
+    checkpoint_dir(features.sparkSession)
     age = F.coalesce(F.col("edad_al_tomar_cargo"), F.lit(0)).cast("double")
     data = features.select(
         "legislatura_num", "referencia", "partido", "area_formacion",
         *[F.col(c).cast("double").alias(c) for c in BACKGROUND_FEATURES],
         age.alias("edad"), F.col("edad_al_tomar_cargo").isNull().cast("double").alias("edad_missing"),
         F.col(label).cast("double").alias("label"),
-        _held_out(F.struct("legislatura_num", "referencia", "nombre"), held_out).alias("is_held_out"))
+        _held_out(F.struct("legislatura_num", "referencia", "nombre"), held_out).alias("is_held_out")).checkpoint()
     stages = [
         StringIndexer(inputCols=["partido", "area_formacion"], outputCols=["partido_ix", "area_ix"],
                       handleInvalid="keep"),

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from curul.functions.text import fold_for_id
-from curul.operators.models import fit_area_model, predict_areas
+from curul.operators.models import fit_area_model, held_out_auc, leadership_scores, predict_areas
 from curul.plans import jobs
+from curul.session import checkpoint_dir
 from curul.sources.tables import read_table
 
 
@@ -47,3 +48,10 @@ def test_leadership_scores_cover_every_profile(spark, data_dir):
     assert scores.count() == n
     assert scores.where((F.col("p_leader") < 0) | (F.col("p_leader") > 1)).count() == 0
     assert 0 < scores.where("is_held_out").count() < n
+
+
+def test_leadership_scores_learn_a_planted_signal(spark, sf01):
+    checkpoint_dir(spark)
+    signal = F.col("n_trayectoria_admin") + 2 * F.col("fue_director") + F.pmod(F.xxhash64("referencia"), F.lit(3)) > 5
+    features = jobs.feature_table(spark, sf01).checkpoint().withColumn("lider_comision", signal.cast("int"))
+    assert held_out_auc(leadership_scores(features)) > 0.85
