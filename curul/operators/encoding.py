@@ -52,11 +52,15 @@ def whole_number(c, to: str = "bigint") -> Column:
     return F.when(d == F.floor(d), d.try_cast(to))
 
 
-def birth_year(c) -> Column:
-    """Year of a day/month/four-digit-year date; impossible dates and other layouts give null."""
+def day_month_year(c) -> Column:
+    """Day/month/four-digit-year text as a date; impossible dates and other layouts give null."""
     s = strip(null_tokens(_col(c)))
-    parsed = F.try_to_date(s, "d/M/yyyy")
-    return F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.year(parsed)).cast("int")
+    return F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(s, "d/M/yyyy"))
+
+
+def birth_year(c) -> Column:
+    """Year of a date that ``day_month_year`` can read."""
+    return F.year(day_month_year(c)).cast("int")
 
 
 def term_start_year(term: Column, legislatura_num: Column, vocab: Vocabularies) -> Column:

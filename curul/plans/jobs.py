@@ -459,6 +459,20 @@ def validate_raw_profiles(spark, data_dir, output_dir: str | None = None):
     return quality.failed_checks_long(spark.read.parquet(base).where("not clean"))
 
 
+def quarantine_split(spark, data_dir, output_dir: str | None = None):
+    """Rows written to the clean and to the quarantine table, by snapshot and term.
+
+    The tables are those of :func:`validate_raw_profiles`: one pass writes every row to one of them.
+    """
+    from curul.session import work_dir
+
+    base = output_dir or work_dir(spark, "validated")
+    quality.write_validated(validate_raw(spark, data_dir), base)
+    clean = F.size("failed_checks") == 0
+    return spark.read.parquet(base).groupBy("run_ts", "term").agg(
+        F.count_if(clean).alias("n_clean"), F.count_if(~clean).alias("n_quarantined"))
+
+
 # ---- snapshots and identity -------------------------------------------------------------------
 
 def scan_latest_run(spark, data_dir, run_ts: str | None = None):
@@ -655,7 +669,7 @@ def profiles_from_pages(spark, data_dir) -> DataFrame:
     return pages.latest_profiles(pages.assemble_profiles(pages.page_digests(pages.latest_fetches(profile_pages(spark, data_dir)))))
 
 
-def extract_profiles_from_pages(spark, data_dir, output_dir: str | None = None, run_ts: str | None = None):
+def store_profiles_from_pages(spark, data_dir, output_dir: str | None = None, run_ts: str | None = None) -> DataFrame:
     """Extract the latest fetch of every profile, store it as a raw snapshot and return the stored rows.
 
     The snapshot goes to CSV folders by term under ``output_dir`` (default: a new folder under the
@@ -673,8 +687,30 @@ def extract_profiles_from_pages(spark, data_dir, output_dir: str | None = None,
     for r in rows.groupBy("term").agg(F.sum("n_unrouted").alias("n")).where("n > 0").orderBy("term").collect():
         LOG.warning("term %s: %d section tables that no rule routes", r["term"], r["n"])
     if rows.limit(1).count() == 0:
-        return rows.select(*RAW_COLUMNS)
-    return read_raw_csv(spark, base, run, null_values=False).select(*RAW_COLUMNS)
+        return rows.select(*RAW_COLUMNS, "run_ts", "term")
+    return read_raw_csv(spark, base, run, null_values=False)
+
+
+def extract_profiles_from_pages(spark, data_dir):
+    """Raw profile rows of the latest fetch of every profile, stored as a snapshot."""
+    return store_profiles_from_pages(spark, data_dir).select(*RAW_COLUMNS)
+
+
+def features_from_pages(spark, data_dir, output_dir: str | None = None, run_name: str | None = None):
+    """Features of the profiles on stored pages, in one run from pages to features.
+
+    The raw profiles are kept as a snapshot under ``output_dir/raw`` and the features as a run of the
+    same name under ``output_dir/features``, both by term; the default is a new folder under the
+    shared checkpoint folder. Returns the written features read back.
+    """
+    from curul.session import work_dir
+    from curul.sources.snapshots import read_feature_run, write_feature_run
+
+    base, name = output_dir or work_dir(spark, "pages"), run_name or _now_name()
+    raw = store_profiles_from_pages(spark, data_dir, f"{base}/raw", name)
+    features = build_features(spread(raw), _vocab(spark, data_dir))
+    write_feature_run(features.select("term", *FEATURE_COLUMNS), f"{base}/features", name)
+    return read_feature_run(spark, f"{base}/features", name).select(*FEATURE_SUMMARY_COLUMNS)
 
 
 def dedupe_refs(spark, data_dir):
@@ -756,13 +792,13 @@ def crawl_group_report(spark, data_dir, run_ts: str | None = None):
 def extraction_summary(spark, data_dir):
     """Per term with an index page: groups, listed/skipped/new ids, profiles, failures, unrouted tables."""
     from curul.operators import pages
-
+    from curul.session import checkpoint_dir
     from curul.sources.tables import profile_pages
 
-    # Each branch parses only the kinds of page it reads: the kind filter cannot move past the
-    # HTML pass, so a shared digest of every page would parse the large profile pages per branch.
+    checkpoint_dir(spark)
     terms = profile_pages(spark, data_dir).where(F.col("kind") == "index").select("legislatura_num").distinct()
-    lists = _digests(spark, data_dir, ["index", "members"])
+    # Several branches read the list pages, which are parsed once; one reads the profile pages.
+    lists = _digests(spark, data_dir, ["index", "members"]).checkpoint()
     links = pages.extract_party_links(lists).groupBy("legislatura_num").agg(
         F.count_if(~F.col("en_licencia")).alias("n_groups_active"),
         F.count_if(F.col("en_licencia")).alias("n_groups_leave"))
