@@ -106,7 +106,8 @@ def start_page_stream(spark: SparkSession, pages_path: str, output: str, checkpo
 
 def current_pages(spark: SparkSession, output: str) -> DataFrame:
     """The current raw row per key from the page upsert log."""
-    return _latest_records(spark.read.parquet(output))
+    latest = _latest_records(spark.read.parquet(output))
+    return latest.withColumns({c: F.coalesce(c, F.lit("")) for c in RAW_COLUMNS})  # as in a stored snapshot
 
 
 # ---- quality counts -------------------------------------------------------------------------
