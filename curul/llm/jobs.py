@@ -33,7 +33,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that its site repeats on a tenth of its pages."""
+    """Every document without the lines that its site repeats on a hundredth of its pages."""
     return drop_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "source", "text", "n_dropped_lines")
 
 

@@ -66,6 +66,17 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_go_but_prose_of_near_copies_stays(spark):
+    rng = random.Random(9)
+    page = [prose(rng, 400) for _ in range(3)]
+    rows = [(i, f"{prose(rng, 30)}\n{'Subscribe to our letter' if i < 12 else prose(rng, 5)}", "a") for i in range(300)]
+    rows += [(1000 + i, "\n".join([*page, f"copy {i}"]), "a") for i in range(30)]  # near copies of one page
+    rows += [(2000 + i, f"Menu | Home\n{prose(rng, 30)}", "small") for i in range(6)]
+    found = {r.doc_id: r for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i, r in found.items() if r.n_dropped_lines} == {*range(12), *range(2000, 2006)}
+    assert not any("Subscribe" in r.text or "Menu" in r.text for r in found.values())
+
+
 def test_small_sources_are_read_more_often(spark):
     rows = [(i, "word " * 10, "big") for i in range(4000)] + [(5000 + i, "word " * 10, "small") for i in range(1000)]
     rows += [(9000 + i, "word " * 10, None) for i in range(2000)] + [(9999, None, "big")]
