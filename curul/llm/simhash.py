@@ -107,7 +107,11 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``, all columns kept.
 
-    A repeated ``doc_id`` names one document: of its rows one stays.
+    Rows are told apart by id and text: a row without an id stays unless another one has nearly its
+    text, and so do rows that share an id but not their text. Rows with an id go before those without.
     """
-    kept = simhash_components(docs, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("text"))
+    keyed = docs.withColumn("near_duplicate_key", key)
+    kept = (simhash_components(keyed.select(F.col("near_duplicate_key").alias("doc_id"), "text"), shingle_words)
+            .where("doc_id = component_id").select(F.col("doc_id").alias("near_duplicate_key")).distinct())
+    return keyed.join(kept, "near_duplicate_key", "left_semi").dropDuplicates(["near_duplicate_key"]).select(*docs.columns)

@@ -72,6 +72,13 @@ def test_simhash_groups_of_odd_texts(spark):
     assert simhash_components(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one_keep_their_texts(spark):
+    rows = [(None, "a text without an id"), (None, "another one, quite different"), (None, "a text without an id"),
+            (1, "the first text of this id"), (1, "its second text is about rivers"), (1, "the first text of this id"), (2, "a text without an id")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], rows[3], rows[4], rows[6]]))
+
+
 def test_vector_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 12))
