@@ -3,13 +3,13 @@
 A line's quote level is the number of ``>`` before it. What a message quotes at the first level is
 the text of the message it answers, which is found by the hash of the normalised passage: first
 together with the second level, which tells equal short answers apart, then alone, then by its
-longest line that is a line of another message. Of equal originals the one with the smallest id
-counts, so a phrase that thousands of messages share costs one row.
+longest line that is a line of another message. Of equal originals the latest before the answer
+counts, so conversations that share a greeting stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curul.llm.components import connected_components
@@ -51,6 +51,26 @@ def _keys(level: int) -> Column:
     return F.when(passage != "", F.concat(whole, F.array_distinct(F.transform(lines, lambda x: key(1, F.length(x["norm"]), x["norm"])))))
 
 
+def _latest_originals(own: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with ``parent_id``, the latest earlier message in ``own`` with the same ``hash``; others are left out.
+
+    Rows are dealt by ranges of hash and message, so a passage that many messages share is spread
+    over many tasks. What a range needs from those before it is one row for each hash it starts with.
+    """
+    rows = own.select("hash", "message_id", F.lit(1).alias("said"), F.lit(0).alias("rank"), F.lit(0).alias("size")).unionByName(
+        quoted.select("hash", "message_id", F.lit(0).alias("said"), "rank", "size"))
+    rows = rows.repartitionByRange("hash", "message_id", "said").withColumn("part", F.spark_partition_id()).checkpoint()
+    original = F.when(F.col("said") == 1, F.col("message_id"))
+    firsts = rows.groupBy("part").agg(F.min("hash").alias("hash")).select("hash").distinct()
+    before = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.join(F.broadcast(firsts), "hash", "left_semi").groupBy("hash", "part").agg(F.max(original).alias("latest"))
+               .select("hash", "part", F.max("latest").over(before).alias("carried")).where("carried is not null"))
+    so_far = Window.partitionBy("part", "hash").orderBy("message_id", "said").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("latest", F.max(original).over(so_far)).where("said = 0")
+            .join(F.broadcast(carried), ["hash", "part"], "left")
+            .select("message_id", "rank", "size", F.coalesce("latest", "carried").alias("parent_id")).where("parent_id is not null"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Messages in reply order: ``conversation_id``, ``message_id``, ``parent_id`` and ``text`` without quotations.
 
@@ -65,11 +85,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parsed = (messages.groupBy("message_id").agg(F.min("text").alias("text"))
               .select("message_id", "text", _lines(F.col("text")).alias("lines"))
               .select("message_id", "text", "lines", _keys(0).alias("own"), _keys(1).alias("quoted")))
-    originals = (parsed.select("message_id", F.explode("own").alias("key")).groupBy(F.col("key.hash").alias("hash"))
-                 .agg(F.min("message_id").alias("parent_id")))
-    answers = (parsed.select("message_id", F.inline("quoted")).join(originals, "hash").where("parent_id < message_id")
-               .groupBy("message_id").agg(F.max(F.struct("rank", "size", (-F.col("parent_id")).alias("first"))).alias("best"))
-               .select("message_id", (-F.col("best.first")).alias("parent_id")).checkpoint())
+    own = parsed.select("message_id", F.explode("own").alias("key")).select("message_id", "key.hash")
+    answers = (_latest_originals(own, parsed.select("message_id", F.inline("quoted")))
+               .groupBy("message_id").agg(F.max(F.struct("rank", "size", "parent_id")).alias("best"))
+               .select("message_id", F.col("best.parent_id").alias("parent_id")).checkpoint())
     groups = connected_components(answers, "message_id", "parent_id").withColumnRenamed("node", "message_id")
     said = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["plain"]), "\n"))
     return (parsed.select("message_id", F.regexp_replace(said, r"^\s+|\s+$", "").alias("text"))

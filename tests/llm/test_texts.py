@@ -61,7 +61,36 @@ def test_quotations_rebuild_conversations(spark):
             (6, "Only the second line\n> Bring the letters.\n> Shall we meet at the river on Friday?"),
             (7, "> Nobody said this before, as far as we know\nno?"), (8, None), (9, ""), (10, "> Hello\nhi"), (10, "> Hello\nhi")]
     found = {r.message_id: r for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
-    assert {i: r.parent_id for i, r in found.items()} == {1: None, 2: None, 3: None, 4: 1, 5: 4, 6: 1, 7: None, 8: None, 9: None, 10: 2}
+    assert {i: r.parent_id for i, r in found.items()} == {1: None, 2: None, 3: None, 4: 1, 5: 4, 6: 1, 7: None, 8: None, 9: None, 10: 3}
     assert {i for i, r in found.items() if r.conversation_id == 1} == {1, 4, 5, 6}
     assert found[4].text == "Yes, at noon." and found[5].text == "Good." and found[8].text is None and found[7].text == "no?"
     assert link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_answers_to_equal_messages_stay_in_their_conversations(spark):
+    # Made-up mail: every conversation starts with the same greeting.
+    rows = [(i, "Good morning, how are you?" if i % 2 == 0 else f"> Good morning, how are you?\nFine, number {i}") for i in range(400)]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string").repartition(5)).collect()
+    assert {r.message_id: r.parent_id for r in found} == {i: i - 1 if i % 2 else None for i in range(400)}
+    assert all(r.conversation_id == r.message_id // 2 * 2 for r in found)
+
+
+def test_ranges_hand_on_the_latest_original(spark):
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # Made-up mail: one greeting, answered by all others.
+        rows = [(i, "Good morning, how are you?" if i in (0, 7) else f"> Good morning, how are you?\nFine, number {i}") for i in range(300)]
+        found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", partitions)
+    assert {r.message_id: r.parent_id for r in found} == {i: None if i in (0, 7) else 0 if i < 7 else 7 for i in range(300)}
+
+
+def test_only_lines_before_a_quotation_announce_it(spark):
+    # Made-up mail.
+    rows = [(1, "El plan es:\nsalir temprano"), (2, "Yes.\nOn Monday, Ana wrote:\n\n> El plan es:\n> salir temprano"),
+            (3, "Good.\n> Yes.\n> On Monday, Ana wrote:\n>> El plan es:\n>> salir temprano\nOn the agenda today:\nrest")]
+    found = {r.message_id: r for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert [found[i].text for i in (1, 2, 3)] == ["El plan es:\nsalir temprano", "Yes.", "Good.\nOn the agenda today:\nrest"]
+    assert [found[i].parent_id for i in (1, 2, 3)] == [None, 1, 2]
