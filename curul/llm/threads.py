@@ -16,8 +16,8 @@ from curul.llm.components import connected_components
 from curul.session import checkpoint_dir
 
 MARKS = r"^[ \t]*(?:>[ \t]*)+"
-#: A line that announces a quotation, such as "On Monday, Ana wrote:".
-ANNOUNCES = r"^(?:On|Am|Le|El)\b.{0,200}:[ \t]*$"
+#: A line that announces a quotation, such as "On Monday, Ana wrote:"; the next line with text is quoted once more.
+ANNOUNCES = r"(?m)^((?:[ \t]*>)*+)[ \t]*(?:On|Am|Le|El)\b.{0,200}:[ \t\r]*\n(?=(?:[ \t\r>]*+\n)*+\1[ \t]*>)"
 #: Quoted lines shorter than this say too little to find a message by.
 LEAST_LINE = 20
 
@@ -30,7 +30,7 @@ def _lines(text: Column) -> Column:
         return F.struct(F.length(marks).alias("level"), plain.alias("plain"),
                         F.trim(F.regexp_replace(F.lower(plain), r"\s+", " ")).alias("norm"))
 
-    return F.filter(F.transform(F.split(text, "\n"), parse), lambda x: (x["level"] > 0) | ~x["plain"].rlike(ANNOUNCES))
+    return F.transform(F.split(F.regexp_replace(text, ANNOUNCES, ""), "\n"), parse)
 
 
 def _passage(level: int) -> Column:
