@@ -6,7 +6,8 @@ same value gets the same pseudonym in every document, so links between documents
 values share one.
 
 - Card numbers (13 to 19 digits with a valid check digit): all digits permuted, check digit renewed.
-- Phone numbers (with + and country code, or grouped 3-3-4): all digits but the first after a +.
+- Phone numbers (8 to 15 digits after a + or from a leading 0, however grouped, or 3-3-4): all digits but the first.
+- Bank account numbers (IBAN of its country's length with valid check digits): the digits after them, check digits renewed.
 - Social security numbers (3-2-4): all digits.
 - IPv4 addresses: the 32-bit address.
 - Dates from 1900 to 2099 (year-month-day, or day-month-year with ``.``, ``/`` or ``-``): the day.
@@ -22,9 +23,20 @@ EMAIL = r"(?<![\w.+-])[A-Za-z0-9_.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}(?<dot>[./-])\d{1,2}\k<dot>\d{4})(?![./-]?\w)"
 CARD = r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{1,4}(?:\k<gap>\d{1,3})?|\d{4}(?<space>[ -])\d{6}\k<space>\d{5})(?!\w)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?!\w)"
+#: Numbers in pairs end with their fourth or fifth pair; others take all digits that follow, up to 15.
+PHONE = (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?!\w)"
+         r"|\+\d{1,3}[ .-]\d(?:[ .-]\d{2}){4}(?!\w)|(?<![\w.+-])0\d(?:[ .-]\d{2}){4}(?!\w)"
+         r"|\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\w)|(?<![\w.+-])0\d(?:[ ./()-]{0,2}\d){6,13}(?!\w)")
 SOCIAL = r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![-.]?\w)"
-PRIVATE = "|".join((EMAIL, ADDRESS, DATE, CARD, PHONE, SOCIAL))
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = r"(?<!\w)(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_LENGTHS.items()) + r")(?!\w)"
+PRIVATE = "|".join((EMAIL, IBAN, ADDRESS, DATE, CARD, SOCIAL, PHONE))
 
 #: 1900-01-01 to 2099-12-31 are 17 * 4297 days.
 DAYS = (17, 4297)
@@ -63,12 +75,21 @@ def _with(name: str, value: str, body: str) -> str:
     return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
+def _iban_remainder(account: str, start: str) -> str:
+    """SQL for ``account`` followed by ``start`` (country and check digits) modulo 97, letters counting from A = 10."""
+    return _with("w", f"concat({account}, {start})", "aggregate(sequence(1, length(w)), 0, (m, i) -> if(substr(w, i, 1) between '0' and '9', "
+                 "m * 10 + ascii(substr(w, i, 1)) - 48, m * 100 + ascii(substr(w, i, 1)) - 55) % 97)")
+
+
 def _pseudonym() -> str:
     """SQL for the pseudonym of a found value ``h``; null if it is none of the kinds."""
     card = _with("c", _permute_symbols("substr(d, 1, length(d) - 1)", 10, "'card'"), _refill(
         "h", "concat(c, element_at(filter(sequence(0, 9), n -> luhn_check(concat(c, n))), 1))", "0-9"))
-    phone = _with("o", "if(h like '+%', 1, 0)", _with(
-        "c", f"concat(substr(d, 1, o), {_permute_symbols('substr(d, o + 1)', 10, chr(39) + 'phone' + chr(39))})", _refill("h", "c", "0-9")))
+    phone = _with("c", f"concat(substr(d, 1, 1), {_permute_symbols('substr(d, 2)', 10, chr(39) + 'phone' + chr(39))})", _refill("h", "c", "0-9"))
+    account = _with("u", "replace(h, ' ', '')", _with("c", _permute_symbols("substr(d, 3)", 10, "concat('iban', substr(h, 1, 2))"), _with(
+        "p", _refill("substr(u, 5)", "c", "0-9"), _with(
+            "g", f"lpad(98 - {_iban_remainder('p', "concat(substr(h, 1, 2), '00')")}, 2, '0')", _refill("h", "concat(g, c)", "0-9")))))
+    valid_account = f"{_iban_remainder("substr(replace(h, ' ', ''), 5)", 'substr(h, 1, 4)')} = 1"
     social = _with("c", _permute_symbols("d", 10, "'social'"), _refill("h", "c", "0-9"))
     octets = "transform(split(h, '[.]'), q -> cast(q as bigint))"
     address = _with("q", octets, _with("v", _permute("q[0] * 256 + q[1]", "q[2] * 256 + q[3]", "65536", "65536", "'address'"),
@@ -86,11 +107,13 @@ def _pseudonym() -> str:
                                    f"concat({_refill('e', 'c', 'a-z0-9')}, substr(h, instr(h, '@')))"))
     return _with("d", "regexp_replace(h, '[^0-9]', '')", f"""case
         when h like '%@%' then {email}
+        when h rlike '^[A-Z]' then if({valid_account}, {account}, null)
         when h rlike '^([0-9]{{1,3}}[.]){{3}}[0-9]{{1,3}}$' and forall({octets}, q -> q < 256) then {address}
         when h rlike '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}|[0-9]{{1,2}}([./-])[0-9]{{1,2}}\\\\2[0-9]{{4}})$' then {date}
         when length(d) between 13 and 19 and h not like '+%' and luhn_check(d) then {card}
-        when h like '+%' or h rlike '[0-9]{{3}}[)]? ?[-. ]?[0-9]{{3}}[-. ][0-9]{{4}}$' then {phone}
-        when h rlike '^(?!000|666|9)[0-9]{{3}}-(?!00)[0-9]{{2}}-(?!0000)[0-9]{{4}}$' then {social}
+        when h rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then
+            if(h rlike '^(?!000|666|9)[0-9]{{3}}-(?!00)[0-9]{{2}}-(?!0000)', {social}, null)
+        when h like '+%' or (h like '0%' and length(d) between 8 and 15) or h rlike '[0-9]{{3}}[)]? ?[-. ]?[0-9]{{3}}[-. ][0-9]{{4}}$' then {phone}
         end""")
 
 

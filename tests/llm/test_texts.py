@@ -33,6 +33,23 @@ def test_personal_values_keep_their_form_and_links(spark):
     assert pseudonymise(docs, "other").where("doc_id = 0").first().text != found[0].text
 
 
+def test_accounts_and_phone_numbers_of_any_grouping(spark):
+    # Made-up numbers and the registry's sample accounts.
+    values = ["+33 1 23 45 67 89", "+34 612 34 56 78", "06 12 34 56 78", "030/1234567", "+4915123456789", "+44 (0)20 7946 0958",
+              "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NL91 ABNA 0417 1643 00"]
+    kept = ["DE88 3704 0044 0532 0130 00", "0.12345678", "0123", "000-12-3456"]
+    rows = [(i, f"see {v} OK 2024") for i, v in enumerate(values + kept)] + [(99, "DE89370400440532013000")]
+    found = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert [found[i].n_replaced for i in range(len(rows) - 1)] == [1] * len(values) + [0] * len(kept)
+    for i, value in enumerate(values):
+        assert value not in found[i].text and re.sub(r"\d", "0", found[i].text) == re.sub(r"\d", "0", rows[i][1])
+        assert found[i].text.endswith(" OK 2024")
+    for i in (6, 7, 8):
+        account = found[i].text[4:-8].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert found[99].text == found[6].text[4:-8].replace(" ", "")
+
+
 def test_no_two_values_share_a_pseudonym(spark):
     rows = spark.range(3000).selectExpr("id as doc_id", "concat('10.0.', id div 256, '.', id % 256, ' ', date_add(date'1990-01-01', cast(id as int))) as text")
     found = [r.text.split(" ") for r in pseudonymise(rows, "key").collect()]
