@@ -10,16 +10,31 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.functions.text import literal_array, slug
 
-def table_rows(df: DataFrame, columns: list[str]) -> list[tuple]:
-    """Rows of a vocabulary table in table order."""
-    rows = df.select(F.monotonically_increasing_id().alias("_order"), *columns).collect()
-    return [tuple(r[1:]) for r in sorted(rows, key=lambda r: r[0])]
+
+#: The vocabulary tables and their columns.
+VOCABULARY_TABLES = {
+    "legislatures": {"term_name": "string", "term_num": "bigint", "start_year": "bigint"},
+    "states": {"state_name": "string", "state_code": "string"},
+    "degree_levels": {"label": "string", "ordinal": "bigint"},
+    "study_fields": {"label": "string", "area": "string"},
+    "committee_names": {"name": "string", "canonical_name": "string", "tier": "string", "is_current": "boolean"},
+}
+
+
+def vocabulary_rows(tables: dict[str, DataFrame]) -> dict[str, list[tuple]]:
+    """The rows of all vocabulary tables in table order, read in one Spark job."""
+    parts = [tables[t].select(F.lit(t).alias("table"), F.monotonically_increasing_id().alias("nth"),
+                              F.struct(*[F.col(c).cast(kind).alias(c) for c, kind in columns.items()]).alias(t))
+             for t, columns in VOCABULARY_TABLES.items()]
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).collect()
+    return {t: [tuple(r[t]) for r in sorted((r for r in found if r["table"] == t), key=lambda r: r["nth"])] for t in tables}
 
 
 def literal_map(pairs, key_type: str = "string", value_type: str = "string") -> Column:
@@ -60,11 +75,8 @@ class Vocabularies:
 
 def load_vocabularies(tables) -> Vocabularies:
     """Build lookups from a mapping of table name to DataFrame (see ``sources.tables``)."""
-    leg = table_rows(tables["legislatures"], ["term_name", "term_num", "start_year"])
-    states = table_rows(tables["states"], ["state_name", "state_code"])
-    degrees = table_rows(tables["degree_levels"], ["label", "ordinal"])
-    fields = table_rows(tables["study_fields"], ["label", "area"])
-    committees = table_rows(tables["committee_names"], ["name", "canonical_name", "tier", "is_current"])
+    rows = vocabulary_rows(tables)
+    leg, states, degrees, fields, committees = (rows[t] for t in VOCABULARY_TABLES)
     current = [c[0] for c in committees if c[3]]
     return Vocabularies(
         start_year_by_term=literal_map([(t, y) for t, _, y in leg], "string", "int"),
@@ -84,10 +96,9 @@ def load_vocabularies(tables) -> Vocabularies:
     )
 
 
-VOCABULARY_TABLES = ["legislatures", "states", "degree_levels", "study_fields", "committee_names"]
-
-
 def vocabularies_from_dir(spark: SparkSession, data_dir: str) -> Vocabularies:
-    from curul.sources.tables import read_table
+    from curul.sources.tables import table_path
 
-    return load_vocabularies({t: read_table(spark, data_dir, t) for t in VOCABULARY_TABLES})
+    return load_vocabularies({
+        t: spark.read.schema(", ".join(f"{c} {kind}" for c, kind in columns.items())).parquet(table_path(data_dir, t))
+        for t, columns in VOCABULARY_TABLES.items()})

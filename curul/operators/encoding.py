@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curul.functions.lists import parse_list, research_block
 from curul.functions.rules import fold_accents
 from curul.functions.text import flag, is_blank, null_tokens, squash, strip, word_count
 from curul.functions.vocab import Vocabularies, literal_map
@@ -30,9 +31,9 @@ def nullify_raw(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(*[null_tokens(c).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
-# Columns kept by the pruning step, in output order.
+# Columns kept by the pruning step, in output order, before the research list, snapshot and term.
 KEPT_COLUMNS = [
-    "diputado_id", "referencia", "legislatura_num", "nombre", "partido", "nacimiento", "entidad",
+    "diputado_id", "referencia", "legislatura_num", "nombre", "partido", "nacimiento",
     "principio_de_eleccion", "suplente_referencia", "ultimo_grado_de_estudios",
     "preparacion_academica", "experiencia_legislativa", "comisiones",
     "trayectoria_administrativa", "trayectoria_legislativa", "trayectoria_politica",
@@ -41,9 +42,13 @@ KEPT_COLUMNS = [
 
 
 def prune_columns(df: DataFrame) -> DataFrame:
-    """Drop redundant and contact columns and put the person id first; values unchanged."""
+    """Drop redundant and contact columns and put the person id first.
+
+    Of the other items only the research and teaching entries stay, as a list; all other values are unchanged.
+    """
     extra = [c for c in ("run_ts", "term") if c in df.columns]
-    return df.select(*[column_or_null(df, c).alias(c) for c in KEPT_COLUMNS], *extra)
+    research = research_block(parse_list(column_or_null(df, "otros_rubros")))
+    return df.select(*[column_or_null(df, c).alias(c) for c in KEPT_COLUMNS], research.alias("investigacion_docencia"), *extra)
 
 
 def whole_number(c, to: str = "bigint") -> Column:

@@ -6,7 +6,7 @@ ranking is done on the small aggregated result, never on profile rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from curul.functions.lists import is_list_cell_usable, parse_list
@@ -14,6 +14,7 @@ from curul.functions.text import is_blank, literal_array, null_tokens, strip
 from curul.functions.vocab import Vocabularies
 from curul.operators.encoding import region_state_text
 from curul.schema import FAILED_FETCH, LIST_COLUMNS, RAW_COLUMNS
+from curul.sources.tables import empty_table
 
 
 def _unpivot(df: DataFrame, ids: list[str], pairs: dict[str, list[Column]], names: list[str]) -> DataFrame:
@@ -114,6 +115,9 @@ def feature_totals(features: DataFrame, feature_columns: list[str], level_column
     )
 
 
+COUNTS_SCHEMA = "run_ts string, term string, n_clean bigint, n_quarantined bigint"
+
+
 # Row checks and the name each failure is reported under.
 def validation_checks(raw: DataFrame, vocab: Vocabularies) -> Column:
     """Array of failed check names for each raw row."""
@@ -124,14 +128,18 @@ def validation_checks(raw: DataFrame, vocab: Vocabularies) -> Column:
     term_ok = leg_num.isNotNull() & F.array_contains(term_nums, leg_num) \
         & (vocab.term_num_by_name[F.col("term")] == leg_num)
     birth = strip(F.col("nacimiento"))
+
+    def filled(c: str) -> Column:
+        return ~is_blank(null_tokens(c))
+
     birth_ok = birth.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$") & F.try_to_date(birth, "d/M/yyyy").isNotNull()
     checks = [
         (F.coalesce(F.col("error") == FAILED_FETCH, F.lit(False)), "fetch_failed"),
         (~F.coalesce(ref.rlike(r"^[0-9]+$"), F.lit(False)), "bad_referencia"),
         (~F.coalesce(term_ok, F.lit(False)), "bad_term"),
-        *[(~is_blank(F.col(c)) & ~F.coalesce(is_list_cell_usable(F.col(c)), F.lit(False)), f"bad_list:{c}")
+        *[(filled(c) & ~F.coalesce(is_list_cell_usable(F.col(c)), F.lit(False)), f"bad_list:{c}")
           for c in LIST_COLUMNS],
-        (~is_blank(F.col("nacimiento")) & ~F.coalesce(birth_ok, F.lit(False)), "bad_birth"),
+        (filled("nacimiento") & ~F.coalesce(birth_ok, F.lit(False)), "bad_birth"),
     ]
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]), lambda x: x.isNotNull())
 
@@ -151,6 +159,26 @@ def write_validated(validated: DataFrame, path: str) -> None:
     validated.withColumn("clean", F.size("failed_checks") == 0).write.mode("errorifexists").partitionBy("clean").parquet(path)
 
 
+def write_counted(validated: DataFrame, path: str) -> DataFrame:
+    """Write rows as :func:`write_validated` does; returns ``run_ts``, ``term``, ``n_clean``, ``n_quarantined``.
+
+    The counts are observed during the write, so its output isn't read again. Snapshots and terms, a few for
+    each crawl, are listed first from their two columns.
+    """
+    groups = sorted(tuple(r) for r in validated.select("run_ts", "term").distinct().collect())
+    if not groups:
+        write_validated(validated, path)
+        return empty_table(validated.sparkSession, COUNTS_SCHEMA)
+    clean = F.size("failed_checks") == 0
+    inside = [F.col("run_ts").eqNullSafe(F.lit(run)) & F.col("term").eqNullSafe(F.lit(term)) for run, term in groups]
+    seen = Observation("written")
+    write_validated(validated.observe(seen, *[F.count_if(g & c).alias(f"{name}_{i}") for i, g in enumerate(inside)
+                                              for name, c in (("clean", clean), ("failing", ~clean))]), path)
+    counts = seen.get
+    rows = [(*g, counts[f"clean_{i}"], counts[f"failing_{i}"]) for i, g in enumerate(groups)]
+    return validated.sparkSession.createDataFrame(rows, COUNTS_SCHEMA)
+
+
 def stream_row_counts(raw: DataFrame) -> dict[str, Column]:
     """Per-row quality indicators shared by the batch and streaming counts."""
     bad_lists = sum((F.when(~is_blank(F.col(c)) & (strip(F.col(c)) != "[]")

@@ -22,7 +22,7 @@ from curul.operators import careers, encoding, identity, quality
 from curul.plans.features import build_features, profile_frame, select_features
 from curul.schema import (CAREER_COLUMNS, FEATURE_COLUMNS, KEY_FROM_YEAR, KEY_TEXT, KEY_TO_YEAR,
                           LEVEL_FEATURES, LIST_COLUMNS, RAW_COLUMNS, REGION_COLUMN)
-from curul.sources.tables import latest_run_ts, raw_profiles, snapshot, spread
+from curul.sources.tables import latest_run_ts, raw_profiles, read_stored, snapshot, spread
 
 LOG = logging.getLogger("curul.jobs")
 
@@ -42,12 +42,15 @@ def _vocab(spark, data_dir) -> Vocabularies:
 
 
 def frame(spark: SparkSession, data_dir: str, rules: RuleSet = COMPATIBLE, latest: bool = False,
-          run_ts: str | None = None) -> DataFrame:
-    """The staged profile plan over all raw rows, or over one snapshot (the latest with ``latest``)."""
+          run_ts: str | None = None, vocab: Vocabularies | None = None) -> DataFrame:
+    """The staged profile plan over all raw rows, or over one snapshot (the latest with ``latest``).
+
+    A job that needs the vocabularies itself loads them once and passes them as ``vocab``.
+    """
     raw = raw_profiles(spark, data_dir)
     if latest or run_ts is not None:
         raw = snapshot(raw, run_ts, require_rows=run_ts is not None)
-    return profile_frame(spread(raw), _vocab(spark, data_dir), rules)
+    return profile_frame(spread(raw), vocab or _vocab(spark, data_dir), rules)
 
 
 def _latest_run(spark, data_dir) -> str | None:
@@ -62,9 +65,8 @@ def _per_row(spark, data_dir, *columns) -> DataFrame:
 # ---- scalar encodings -------------------------------------------------------------------------
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows without redundant and contact columns, person id first (identity columns shown)."""
-    return encoding.prune_columns(raw_profiles(spark, data_dir)).select(
-        "diputado_id", "referencia", "legislatura_num", "nombre", "partido", "run_ts", "term")
+    """Raw rows without redundant and contact columns, person id first."""
+    return encoding.prune_columns(raw_profiles(spark, data_dir))
 
 
 def coerce_ids(spark, data_dir):
@@ -173,7 +175,7 @@ def committee_multi_hot(spark, data_dir):
 def committee_membership_table(spark, data_dir):
     """Every committee membership of the latest snapshot, one row per list entry."""
     vocab = _vocab(spark, data_dir)
-    f = frame(spark, data_dir, latest=True)
+    f = frame(spark, data_dir, latest=True, vocab=vocab)
     return (f.select(F.col("referencia_text").alias("referencia"), "legislatura_num", "partido_norm",
                      F.posexplode("committee_entries").alias("position", "c"))
             .select("referencia", "legislatura_num", F.col("position").cast("int"), "partido_norm",
@@ -254,7 +256,8 @@ def career_entries_long(spark, data_dir, rules: RuleSet = COMPATIBLE):
 
 def build_features_all(spark, data_dir, rules: RuleSet = COMPATIBLE) -> DataFrame:
     """All 70 features for every raw row of every snapshot, with run_ts and term first."""
-    return select_features(frame(spark, data_dir, rules), _vocab(spark, data_dir))
+    vocab = _vocab(spark, data_dir)
+    return select_features(frame(spark, data_dir, rules, vocab=vocab), vocab)
 
 
 def build_features_job(spark, data_dir):
@@ -264,8 +267,9 @@ def build_features_job(spark, data_dir):
 def feature_table(spark, data_dir, run_ts: str | None = None, rules: RuleSet = COMPATIBLE,
                   committee_flags: bool = False) -> DataFrame:
     """Feature rows of one snapshot (the latest by default), term kept for partitioning."""
-    f = frame(spark, data_dir, rules, latest=run_ts is None, run_ts=run_ts)
-    return select_features(f, _vocab(spark, data_dir), committee_flags=committee_flags)
+    vocab = _vocab(spark, data_dir)
+    f = frame(spark, data_dir, rules, latest=run_ts is None, run_ts=run_ts, vocab=vocab)
+    return select_features(f, vocab, committee_flags=committee_flags)
 
 
 def build_feature_table(spark, data_dir, output_dir: str | None = None, run_name: str | None = None):
@@ -289,9 +293,9 @@ def _now_name() -> str:
     return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
-def resolve_terms(spark, data_dir, terms) -> list[str]:
+def resolve_terms(vocab: Vocabularies, terms) -> list[str]:
     """Canonical term names for 'all' or a list (case and surrounding space ignored)."""
-    known = _vocab(spark, data_dir).term_names
+    known = vocab.term_names
     if isinstance(terms, str):
         if terms.strip().lower() == "all":
             return list(known)
@@ -312,12 +316,12 @@ def features_for_terms(spark, data_dir, terms="all", output_dir: str | None = No
 
     Terms are filtered at the scan, so other terms' files or partitions are never read.
     """
-    chosen = resolve_terms(spark, data_dir, terms)
-    raw = snapshot(raw_profiles(spark, data_dir), _latest_run(spark, data_dir)).where(F.col("term").isin(chosen))
+    vocab = _vocab(spark, data_dir)
+    chosen = resolve_terms(vocab, terms)
+    raw = snapshot(raw_profiles(spark, data_dir)).where(F.col("term").isin(chosen))
     present = {r["term"] for r in raw.select("term").distinct().collect()}
     missing = [t for t in chosen if t not in present]
-    table = select_features(frame(spark, data_dir, latest=True).where(F.col("term").isin(chosen)),
-                            _vocab(spark, data_dir))
+    table = build_features(spread(raw), vocab)
     if output_dir is not None:
         from curul.sources.snapshots import write_feature_run
 
@@ -455,22 +459,21 @@ def validate_raw_profiles(spark, data_dir, output_dir: str | None = None):
     from curul.session import work_dir
 
     base = output_dir or work_dir(spark, "validated")
-    quality.write_validated(validate_raw(spark, data_dir), base)
-    return quality.failed_checks_long(spark.read.parquet(base).where("not clean"))
+    checked = validate_raw(spark, data_dir)
+    quality.write_validated(checked, base)
+    return quality.failed_checks_long(read_stored(spark, base, checked.schema).where(F.size("failed_checks") > 0))
 
 
 def quarantine_split(spark, data_dir, output_dir: str | None = None):
     """Rows written to the clean and to the quarantine table, by snapshot and term.
 
-    The tables are those of :func:`validate_raw_profiles`: one pass writes every row to one of them.
+    The tables are those of :func:`validate_raw_profiles`: one pass writes every row to one of them, and the
+    rows are counted as they are written.
     """
     from curul.session import work_dir
 
     base = output_dir or work_dir(spark, "validated")
-    quality.write_validated(validate_raw(spark, data_dir), base)
-    clean = F.size("failed_checks") == 0
-    return spark.read.parquet(base).groupBy("run_ts", "term").agg(
-        F.count_if(clean).alias("n_clean"), F.count_if(~clean).alias("n_quarantined"))
+    return quality.write_counted(validate_raw(spark, data_dir), base)
 
 
 # ---- snapshots and identity -------------------------------------------------------------------
@@ -480,7 +483,7 @@ def scan_latest_run(spark, data_dir, run_ts: str | None = None):
 
 
 def scan_terms_with_missing(spark, data_dir, terms="all"):
-    chosen = resolve_terms(spark, data_dir, terms)
+    chosen = resolve_terms(_vocab(spark, data_dir), terms)
     raw = snapshot(raw_profiles(spark, data_dir))
     out = raw.where(F.upper(strip(F.col("term"))).isin([t.upper() for t in chosen]))
     names = F.create_map(*[x for t in chosen for x in (F.lit(t.upper()), F.lit(t))])
@@ -512,24 +515,15 @@ def snapshot_diff(spark, data_dir, old: str | None = None, new: str | None = Non
 
 
 def upsert_current_profiles(spark, data_dir, table_dir: str | None = None):
-    """Merge every raw snapshot, oldest first, into a stored current-profile table.
+    """Merge all raw snapshots into a stored current-profile table and return its current version.
 
-    Each merge writes the next version of the table under ``table_dir`` (default: a new folder
-    under the shared checkpoint folder) from the previous version and one snapshot; merging a
-    snapshot again changes nothing. The snapshot names are few (one per crawl run), so they are
-    listed on the driver. Returns the last version.
+    Later snapshots replace earlier ones, but a failed fetch never replaces a fetched profile. The table
+    lies under ``table_dir`` (default: a new folder under the shared checkpoint folder); merging a
+    snapshot again changes nothing.
     """
     from curul.session import work_dir
 
-    raw = raw_profiles(spark, data_dir)
-    runs = sorted(r["run_ts"] for r in raw.select("run_ts").distinct().collect())
-    base = table_dir or work_dir(spark, "current-profiles")
-    current = None
-    for run in runs:
-        current = identity.merge_into_table(spark, base, raw.where(F.col("run_ts") == F.lit(run)))
-    if current is None:
-        return identity.current_profiles(raw)
-    return current
+    return identity.merge_into_table(spark, table_dir or work_dir(spark, "current-profiles"), raw_profiles(spark, data_dir))
 
 
 def _latest_rows(spark, data_dir):
@@ -565,7 +559,8 @@ def approx_age_quantiles(spark, data_dir):
 
 
 def person_linkage(spark, data_dir):
-    return identity.person_linkage(identity.not_failed(_latest_rows(spark, data_dir)), spark)
+    rows = identity.not_failed(_latest_rows(spark, data_dir))
+    return identity.person_linkage(rows.withColumn("nombre", null_tokens("nombre")))
 
 
 def rules_by_name(name: str) -> RuleSet:
@@ -688,7 +683,7 @@ def store_profiles_from_pages(spark, data_dir, output_dir: str | None = None, ru
         LOG.warning("term %s: %d section tables that no rule routes", r["term"], r["n"])
     if rows.limit(1).count() == 0:
         return rows.select(*RAW_COLUMNS, "run_ts", "term")
-    return read_raw_csv(spark, base, run, null_values=False)
+    return read_raw_csv(spark, base, run, null_values=False, own_files=True)
 
 
 def extract_profiles_from_pages(spark, data_dir):
@@ -870,4 +865,4 @@ def write_raw_profiles(spark, data_dir, output_dir: str | None = None):
 
     base = output_dir or work_dir(spark, "raw-csv")
     write_csv(raw_profiles(spark, data_dir), base, "append")
-    return read_raw_csv(spark, base, null_values=False).select(*RAW_COLUMNS, "run_ts", "term")
+    return read_raw_csv(spark, base, null_values=False, own_files=True).select(*RAW_COLUMNS, "run_ts", "term")

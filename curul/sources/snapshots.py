@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from curul.functions.text import null_tokens
-from curul.schema import RAW_COLUMNS, REGION_COLUMN
+from curul.schema import FEATURE_COLUMNS, LONG_FEATURES, RAW_COLUMNS, REGION_COLUMN, STRING_FEATURES
+from curul.sources.tables import read_stored
 
 #: Folder value of rows whose partition column is null.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -81,14 +82,15 @@ def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[st
 
 
 def read_raw_csv(spark: SparkSession, base: str, run_ts: str | None = None, term: str | None = None,
-                 null_values: bool = True, region: bool = False) -> DataFrame:
+                 null_values: bool = True, region: bool = False, own_files: bool = False) -> DataFrame:
     """Read raw profile CSVs stored by snapshot and term as all-string columns.
 
     Values go to the columns that their file's header names, so files may differ in column order;
     a column that a file lacks is missing, and names that are not raw columns are left out. With
     ``run_ts`` and ``term`` a single snapshot/term folder is read, and its absence is an error.
     Missing-value tokens become nulls unless ``null_values`` is False, in which case nulls read back
-    as ''. ``region`` adds the election region, which only some layouts have.
+    as ''. ``region`` adds the election region, which only some layouts have. ``own_files`` says that
+    :func:`write_raw_profiles` wrote all files, whose headers are then known and not read first.
     """
     path = base
     if run_ts is not None:
@@ -107,7 +109,8 @@ def read_raw_csv(spark: SparkSession, base: str, run_ts: str | None = None, term
         return null_tokens(v) if null_values else F.coalesce(v, F.lit(""))
 
     parts = []
-    for names, files in csv_layouts(spark, path).items():
+    layouts = {tuple(RAW_COLUMNS): [path]} if own_files else csv_layouts(spark, path)
+    for names, files in layouts.items():
         if not {"referencia", "legislatura_num"} <= set(names):
             raise ValueError(f"{files[0]} has no header with referencia and legislatura_num")
         schema = StructType([StructField(n, StringType()) for n in names])
@@ -131,4 +134,7 @@ def write_feature_run(features: DataFrame, base: str, run_name: str, fmt: str =
 
 
 def read_feature_run(spark: SparkSession, base: str, run_name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(base, f"run={run_name}"))
+    """A stored feature run; one without rows has the columns of the feature table."""
+    kinds = dict.fromkeys(FEATURE_COLUMNS, "int") | dict.fromkeys(STRING_FEATURES, "string") | dict.fromkeys(LONG_FEATURES, "bigint")
+    schema = ", ".join(f"{c} {k}" for c, k in kinds.items()) + ", processed_ts timestamp, term string"
+    return read_stored(spark, os.path.join(base, f"run={run_name}"), schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, schema) -> DataFrame:
+    """A table without rows; ``schema`` is a schema or its text form."""
+    return spark.createDataFrame([], schema)
+
+
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table that a job wrote, also if it had no rows, and so left no file that tells its columns."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty_table(spark, schema)
+
+
 def raw_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_profiles")
 

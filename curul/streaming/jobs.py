@@ -19,6 +19,9 @@ from curul.functions.vocab import Vocabularies
 from curul.operators import quality
 from curul.plans.features import build_features
 from curul.schema import RAW_COLUMNS
+from curul.session import checkpoint_dir
+from curul.sources.merged_table import current_rows, merge_rows
+from curul.sources.tables import read_stored
 
 
 def _stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -84,30 +87,29 @@ def _append_batches(source: DataFrame, summarise, output: str, checkpoint: str,
 PAGE_COLUMNS = RAW_COLUMNS + ["page_id", "fetched_at"]
 
 
-def _latest_records(records: DataFrame) -> DataFrame:
-    """The record of the greatest (fetched_at, page_id) of each profile."""
-    return (records.groupBy("legislatura_num", "referencia")
-            .agg(F.max_by(F.struct(*PAGE_COLUMNS), F.struct("fetched_at", "page_id")).alias("r")).select("r.*"))
-
-
 def start_page_stream(spark: SparkSession, pages_path: str, output: str, checkpoint: str,
                       available_now: bool = True, max_files: int | None = None):
-    """Extract raw profiles from profile pages as they are fetched.
+    """Extract raw profiles from profile pages as they are fetched, and keep the current one of each profile.
 
-    Each batch appends its latest record of each profile to a log at ``output``; of all batches
-    :func:`current_pages` takes the latest fetch, so a late, older one never replaces a newer one.
+    Every batch is merged into the table at ``output`` (see :mod:`curul.sources.merged_table`). The latest
+    fetch wins, by (fetched_at, page_id), so neither a late, older page nor a replayed batch changes it.
     """
     from curul.operators.pages import assemble_profiles, page_digests
 
-    return _append_batches(_stream(spark, pages_path, max_files),
-                           lambda pages: _latest_records(assemble_profiles(page_digests(pages, ["profile"]))),
-                           output, checkpoint, available_now)
+    checkpoint_dir(spark)
+
+    def merge(pages: DataFrame, _batch: int) -> None:
+        records = assemble_profiles(page_digests(pages, ["profile"])).select(*PAGE_COLUMNS).checkpoint()
+        merge_rows(spark, output, records, ["legislatura_num", "referencia"], F.struct("fetched_at", "page_id"))
+
+    writer = _stream(spark, pages_path, max_files).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def current_pages(spark: SparkSession, output: str) -> DataFrame:
-    """The current raw row per key from the page upsert log."""
-    latest = _latest_records(spark.read.parquet(output))
-    return latest.withColumns({c: F.coalesce(c, F.lit("")) for c in RAW_COLUMNS})  # as in a stored snapshot
+    """The current raw row of each profile in the table that :func:`start_page_stream` keeps."""
+    return current_rows(spark, output).withColumns({c: F.coalesce(c, F.lit("")) for c in RAW_COLUMNS})  # as in a stored snapshot
 
 
 # ---- quality counts -------------------------------------------------------------------------
@@ -133,7 +135,8 @@ def start_quality_stream(spark: SparkSession, raw_path: str, output: str, checkp
 def current_quality_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts over all batches so far."""
     counts = ["n", "failed", "bad_lists", "blank_id"]
-    rows = spark.read.parquet(output).groupBy("run_ts", "term", "row_hash").agg(*[F.sum(c).alias(c) for c in counts])
+    rows = read_stored(spark, output, f"run_ts string, term string, row_hash string, {', '.join(f'{c} bigint' for c in counts)}").groupBy(
+        "run_ts", "term", "row_hash").agg(*[F.sum(c).alias(c) for c in counts])
     return rows.groupBy("run_ts", "term").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum("failed").cast("bigint").alias("n_failed"),

@@ -40,7 +40,6 @@ def test_pages_in_several_files_with_a_late_one_and_a_restart(spark, data_dir, t
         if part > 1:
             streaming.run_available(streaming.start_page_stream(spark, str(source), out, checkpoint, max_files=1))
     got = streaming.current_pages(spark, out).select("legislatura_num", "referencia", "nombre", "comisiones", "error")
-    assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
     assert rows(got) == rows(jobs.extract_profiles_from_pages(spark, data_dir).select(*got.columns))
 
 

@@ -3,10 +3,12 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from curul.operators import identity
 from curul.plans import jobs
+from curul.sources.merged_table import current_rows, merge_rows
 from curul.sources.tables import raw_profiles
 
 
@@ -21,7 +23,6 @@ def test_merging_a_snapshot_again_changes_nothing(spark, data_dir, tmp_path):
     once = jobs.upsert_current_profiles(spark, data_dir, table_dir=table)
     again = identity.merge_into_table(spark, table, raw.where(F.col("run_ts") == latest))
     assert rows(again) == rows(once)
-    assert sorted(os.listdir(table)) == ["version=0", "version=1", "version=2"]
 
 
 def test_a_second_feature_run_keeps_the_first(spark, data_dir, tmp_path):
@@ -31,3 +32,30 @@ def test_a_second_feature_run_keeps_the_first(spark, data_dir, tmp_path):
     back = spark.read.parquet(os.path.join(out, "run=20260101_000000")).select(*jobs.FEATURE_SUMMARY_COLUMNS)
     assert rows(back) == first
     assert spark.read.parquet(os.path.join(out, "run=20260101_000000")).select("processed_ts").distinct().count() == 1
+
+
+def test_a_merge_writes_only_its_buckets_and_survives_one_that_broke_off(spark, tmp_path):
+    table = str(tmp_path / "table")
+    schema = "k long, day int, v string"
+    first = spark.createDataFrame([(i, 1, "old") for i in range(200)] + [(None, 1, "old")], schema)
+    assert merge_rows(spark, table, first, ["k"], F.struct("day", "v"), buckets=16).count() == 201
+
+    # Made up to break halfway: one row's value can't be computed, so the write fails after others went through.
+    broken = first.withColumn("v", F.when(F.col("k") == 7, F.raise_error(F.lit("stop"))).otherwise(F.lit("half")).cast("string")).withColumn("day", F.lit(2))
+    with pytest.raises(Exception, match="stop"):
+        merge_rows(spark, table, broken, ["k"], F.struct("day", "v"))
+    assert rows(current_rows(spark, table)) == rows(first)
+
+    newer = spark.createDataFrame([(3, 2, "new"), (3, 2, "newer"), (4, 0, "late"), (1000, 0, "added")], schema)
+    before = {r["file"] for r in current_rows(spark, table).select(F.input_file_name().alias("file")).distinct().collect()}
+    merged = merge_rows(spark, table, newer, ["k"], F.struct("day", "v"))
+    after = {r["file"] for r in merged.select(F.input_file_name().alias("file")).distinct().collect()}
+    assert len(before & after) >= len(before) - 3 and after - before
+    want = {r["k"]: r["v"] for r in first.collect()} | {3: "newer", 1000: "added"}
+    assert {r["k"]: r["v"] for r in merged.collect()} == want and merged.count() == len(want)
+    assert rows(merge_rows(spark, table, newer.limit(0), ["k"], F.struct("day", "v"))) == rows(merged)
+
+
+def test_an_empty_merged_table_keeps_its_columns(spark, tmp_path):
+    table = merge_rows(spark, str(tmp_path / "table"), spark.createDataFrame([], "k long, v array<string>"), ["k"], F.col("k"))
+    assert table.count() == 0 and table.columns == ["k", "v"]
