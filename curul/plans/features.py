@@ -29,7 +29,7 @@ SCALAR_INPUTS = [
     "diputado_id", "referencia", "legislatura_num", "nombre", "partido", "nacimiento",
     "principio_de_eleccion", "suplente_referencia", "ultimo_grado_de_estudios",
     "preparacion_academica", "experiencia_legislativa", "correo_electronico", "telefono",
-    "redes_sociales", "ubicacion", "error", REGION_COLUMN,
+    "redes_sociales", "ubicacion", "entidad", "error", REGION_COLUMN,
 ]
 
 

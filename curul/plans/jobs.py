@@ -231,8 +231,8 @@ def academic_institution_flags(spark, data_dir):
     return _per_row(spark, data_dir, *COMPATIBLE.universities)
 
 
-def career_entries_long(spark, data_dir, rules: RuleSet = COMPATIBLE):
-    """Valid administrative entries of the latest snapshot, one row per entry, with level and kind."""
+def career_entries(spark, data_dir, rules: RuleSet = COMPATIBLE) -> DataFrame:
+    """Valid administrative entries of the latest snapshot, one row each, with their ``words`` to test rules on."""
     from curul.functions.lists import HEADER_LIKE
 
     f = frame(spark, data_dir, latest=True)
@@ -245,7 +245,12 @@ def career_entries_long(spark, data_dir, rules: RuleSet = COMPATIBLE):
                     strip(entry(F.col("e"), KEY_TEXT)).alias("texto"),
                     strip(entry(F.col("e"), KEY_FROM_YEAR)).alias("del_anio"),
                     strip(entry(F.col("e"), KEY_TO_YEAR)).alias("al_anio"))
-            .withColumn("words", entry_words(F.array("texto"), rules))
+            .withColumn("words", entry_words(F.array("texto"), rules)))
+
+
+def career_entries_long(spark, data_dir, rules: RuleSet = COMPATIBLE):
+    """Valid administrative entries of the latest snapshot, one row per entry, with level and kind."""
+    return (career_entries(spark, data_dir, rules)
             .withColumns({"nivel": careers.seniority("words", rules),
                           "en_partido": any_entry("words", rules.institutions["admin_en_partido"], rules),
                           "en_gobierno_mun": any_entry("words", rules.institutions["admin_en_gobierno_mun"], rules)})
