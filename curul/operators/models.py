@@ -40,7 +40,8 @@ def leadership_scores(features: DataFrame, label: str = "lider_comision", held_o
                       max_iter: int = 50, reg: float = 0.01) -> DataFrame:
     """Train on the non-held-out rows and score every row with P(leader).
 
-    Training reads the rows many times, so their features are worked out once and kept.
+    Training reads the rows many times, so their features are worked out once and kept. Without rows to
+    train on there are no predictions.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -54,6 +55,9 @@ def leadership_scores(features: DataFrame, label: str = "lider_comision", held_o
         age.alias("edad"), F.col("edad_al_tomar_cargo").isNull().cast("double").alias("edad_missing"),
         F.col(label).cast("double").alias("label"),
         _held_out(F.struct("legislatura_num", "referencia", "nombre"), held_out).alias("is_held_out")).checkpoint()
+    if data.where(~F.col("is_held_out")).limit(1).count() == 0:  # nothing to learn from
+        return data.select("legislatura_num", "referencia", F.col("label").cast("int").alias(label), F.lit(None).cast("double").alias("p_leader"),
+                           F.lit(None).cast("int").alias("predicted"), "is_held_out")
     stages = [
         StringIndexer(inputCols=["partido", "area_formacion"], outputCols=["partido_ix", "area_ix"],
                       handleInvalid="keep"),

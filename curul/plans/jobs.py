@@ -287,12 +287,13 @@ def build_feature_table(spark, data_dir, output_dir: str | None = None, run_name
     from curul.sources.snapshots import read_feature_run, write_feature_run
 
     base = output_dir or work_dir(spark, "features")
-    name = run_name or _now_name()
+    name = run_name or new_run_name()
     write_feature_run(feature_table(spark, data_dir).select("term", *FEATURE_COLUMNS), base, name)
     return read_feature_run(spark, base, name).select(*FEATURE_SUMMARY_COLUMNS)
 
 
-def _now_name() -> str:
+def new_run_name() -> str:
+    """The name of a run that starts now."""
     import datetime
 
     return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d_%H%M%S")
@@ -330,7 +331,7 @@ def features_for_terms(spark, data_dir, terms="all", output_dir: str | None = No
     if output_dir is not None:
         from curul.sources.snapshots import write_feature_run
 
-        write_feature_run(table.select("term", *FEATURE_COLUMNS), output_dir, _now_name())
+        write_feature_run(table.select("term", *FEATURE_COLUMNS), output_dir, new_run_name())
     return table, missing
 
 
@@ -346,7 +347,7 @@ def features_selected_terms(spark, data_dir, terms="all", output_dir: str | None
     if missing:
         LOG.warning("terms with no rows in the latest snapshot: %s", ", ".join(missing))
     base = output_dir or work_dir(spark, "features-by-term")
-    name = _now_name()
+    name = new_run_name()
     write_feature_run(table.select("term", *FEATURE_COLUMNS), base, name)
     return read_feature_run(spark, base, name).select(*FEATURE_SUMMARY_COLUMNS)
 
@@ -381,7 +382,7 @@ def write_features(spark, data_dir, output_dir: str | None = None, run_name: str
     from curul.sources.snapshots import read_feature_run, write_feature_run
 
     base = output_dir or work_dir(spark, "features")
-    name = run_name or _now_name()
+    name = run_name or new_run_name()
     write_feature_run(feature_table(spark, data_dir).select("term", *FEATURE_COLUMNS), base, name)
     back = read_feature_run(spark, base, name)
     return back.select("term", *FEATURE_COLUMNS, "processed_ts")
@@ -513,9 +514,9 @@ def snapshot_diff(spark, data_dir, old: str | None = None, new: str | None = Non
 
     raw = raw_profiles(spark, data_dir)
     if old is None or new is None:
-        runs = greatest_two_runs(raw)
+        runs = greatest_two_runs(raw) or [""]
         new = new or runs[0]
-        old = old or (runs[1] if len(runs) > 1 else runs[0])
+        old = old or runs[-1]
     return identity.snapshot_diff(raw.where(F.col("run_ts") == old), raw.where(F.col("run_ts") == new))
 
 
@@ -669,8 +670,8 @@ def profiles_from_pages(spark, data_dir) -> DataFrame:
     return pages.latest_profiles(pages.assemble_profiles(pages.page_digests(pages.latest_fetches(profile_pages(spark, data_dir)))))
 
 
-def store_profiles_from_pages(spark, data_dir, output_dir: str | None = None, run_ts: str | None = None) -> DataFrame:
-    """Extract the latest fetch of every profile, store it as a raw snapshot and return the stored rows.
+def store_profiles(spark, data_dir, profiles: DataFrame, output_dir: str | None = None, run_ts: str | None = None) -> DataFrame:
+    """Store profiles read from pages as a raw snapshot and return the stored rows.
 
     The snapshot goes to CSV folders by term under ``output_dir`` (default: a new folder under the
     shared checkpoint folder). Section tables that no rule routes are logged for each term.
@@ -680,9 +681,9 @@ def store_profiles_from_pages(spark, data_dir, output_dir: str | None = None, ru
     from curul.sources.snapshots import write_raw_profiles as write_csv
 
     checkpoint_dir(spark)
-    base, run = output_dir or work_dir(spark, "raw-snapshot"), run_ts or _now_name()
+    base, run = output_dir or work_dir(spark, "raw-snapshot"), run_ts or new_run_name()
     term = _vocab(spark, data_dir).term_name_by_num[F.col("legislatura_num").cast("int")]
-    rows = profiles_from_pages(spark, data_dir).withColumns({"run_ts": F.lit(run), "term": term}).checkpoint()
+    rows = profiles.withColumns({"run_ts": F.lit(run), "term": term}).checkpoint()
     write_csv(rows, base, "append")
     for r in rows.groupBy("term").agg(F.sum("n_unrouted").alias("n")).where("n > 0").orderBy("term").collect():
         LOG.warning("term %s: %d section tables that no rule routes", r["term"], r["n"])
@@ -693,7 +694,7 @@ def store_profiles_from_pages(spark, data_dir, output_dir: str | None = None, ru
 
 def extract_profiles_from_pages(spark, data_dir):
     """Raw profile rows of the latest fetch of every profile, stored as a snapshot."""
-    return store_profiles_from_pages(spark, data_dir).select(*RAW_COLUMNS)
+    return store_profiles(spark, data_dir, profiles_from_pages(spark, data_dir)).select(*RAW_COLUMNS)
 
 
 def features_from_pages(spark, data_dir, output_dir: str | None = None, run_name: str | None = None):
@@ -706,8 +707,8 @@ def features_from_pages(spark, data_dir, output_dir: str | None = None, run_name
     from curul.session import work_dir
     from curul.sources.snapshots import read_feature_run, write_feature_run
 
-    base, name = output_dir or work_dir(spark, "pages"), run_name or _now_name()
-    raw = store_profiles_from_pages(spark, data_dir, f"{base}/raw", name)
+    base, name = output_dir or work_dir(spark, "pages"), run_name or new_run_name()
+    raw = store_profiles(spark, data_dir, profiles_from_pages(spark, data_dir), f"{base}/raw", name)
     features = build_features(spread(raw), _vocab(spark, data_dir))
     write_feature_run(features.select("term", *FEATURE_COLUMNS), f"{base}/features", name)
     return read_feature_run(spark, f"{base}/features", name).select(*FEATURE_SUMMARY_COLUMNS)
@@ -749,7 +750,7 @@ def resume_profile_crawl(spark, data_dir, run_ts: str | None = None, snapshot_di
     from curul.sources.tables import profile_pages
 
     checkpoint_dir(spark)
-    target = run_ts or latest_run_ts(raw_profiles(spark, data_dir))
+    target = run_ts or latest_run_ts(raw_profiles(spark, data_dir)) or new_run_name()
     base = snapshot_dir or work_dir(spark, "raw-snapshot")
     held = _held(spark, data_dir, target)
     try:

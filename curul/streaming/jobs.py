@@ -27,14 +27,17 @@ from curul.sources.tables import read_stored
 def _stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Parquet files landing in a folder, as a stream.
 
-    ``source`` is a folder, or ``folder/name-pattern`` to take only the matching files of a
+    ``source`` is a folder, a single file, or ``folder/name-pattern`` to take only the matching files of a
     folder that holds other tables too.
     """
-    folder, pattern = source, None
-    if any(ch in os.path.basename(source) for ch in "*?[") or source.endswith(".parquet"):
-        folder, pattern = os.path.dirname(source), os.path.basename(source)
-    schema = spark.read.option("pathGlobFilter", pattern or "*").parquet(folder).schema if pattern \
-        else spark.read.parquet(folder).schema
+    folder, pattern = os.path.split(source)
+    if any(ch in pattern for ch in "*?["):
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    else:
+        table = spark.read.parquet(source)
+        schema = table.schema
+        if [os.path.basename(f) for f in table.inputFiles()] != [pattern]:
+            folder, pattern = source, None
     reader = spark.readStream.schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
