@@ -145,7 +145,7 @@ COMPATIBLE = RuleSet(
                                             "gobierno municipal")),
     },
     seniority={
-        5: Words(starts=("president", "presidenta", "vicepresident", "vicepresidente/a", "síndico", "sindico"), has=("gobernador/a",)),
+        5: Words(starts=("president", "presidenta", "vicepresidente/a", "síndico", "sindico"), has=("gobernador/a",)),
         4: Words(starts=("secretario/a", "subsecretario/a"), has=("director/a general",)),
         3: Words(starts=("director/a", "jefe/a", "gerente", "subdirector/a", "titular")),
         2: Words(starts=("coordinador/a", "delegado/a", "representante", "regidor/a", "fundador/a", "dirigente")),
@@ -157,8 +157,8 @@ COMPATIBLE = RuleSet(
                                 "coordinador/a nacional", "dirigente", "fundador/a", "subsecretario/a")),
         "post": Words(starts=("secretario/a", "coordinador/a", "delegado/a", "representante")),
         "party": Words(has=(*YOUTH_PARTIES, "frente juvenil", "acción juvenil", "accion juvenil", "vanguardia juvenil",
-                            "juventud pri*", "juventudes pri*", "juventud pan*", "juventudes pan*", "juventud revolucionario/a",
-                            "juventudes revolucionarias", "juventudes revolucionarios", "juventud popular", "juventudes populares",
+                            "juventudes pri*", "juventudes pan*", "juventudes revolucionarias", "juventudes revolucionarios",
+                            "juventudes populares", "juventud revolucionaria", "juventud popular",
                             "juventud democrática", "juventud democratica", "movimiento ..40.. juvenil")),
         "gov": Words(has=("instituto mexicano", "instituto nacional", "instituto estatal", "instituto potosino", "instituto poblano",
                           "instituto mexiquense", "instituto de la juventud", "instituto _ de la juventud", "causa joven", "crea",
@@ -171,7 +171,7 @@ COMPATIBLE = RuleSet(
     sectors={
         "univ_publica": Words(has=("unam", "ipn", "universidad autónoma", *(f"universidad {u}" for u in STATE_UNIVERSITIES),
                                    "ua~3")),
-        "univ_privada": Words(has=(*PRIVATE_SCHOOLS, "monterrey", "monterrei")),
+        "univ_privada": Words(has=(*PRIVATE_SCHOOLS, "monterrey")),
         "univ_extranjera": Words(has=(*FOREIGN_SCHOOLS, *COUNTRIES, *(f"{w} {p}" for w in ("in", "of") for p in FOREIGN_PLACES))),
     },
     universities={
@@ -203,10 +203,11 @@ CORRECTED = replace(
     institutions=COMPATIBLE.institutions | {
         "admin_en_gobierno_mun": Words(has=(*(f"{p} municipal" for p in _PRESIDENT), "ayuntamiento", "presidencia municipal", "gobierno municipal")),
     },
-    seniority=COMPATIBLE.seniority | {5: Words(starts=(*_PRESIDENT, "vicepresident", "vicepresidente/a", "síndico/a", "gobernador/a"))},
+    seniority=COMPATIBLE.seniority | {5: Words(starts=(*_PRESIDENT, "vicepresidente/a", "síndico/a", "gobernador/a"))},
     youth=COMPATIBLE.youth | {
         "leader": Words(starts=(*_PRESIDENT, "director/a", "secretario/a general", "coordinador/a general", "coordinador/a nacional",
                                 "dirigente", "fundador/a", "subsecretario/a")),
+        "party": replace(COMPATIBLE.youth["party"], has=(*COMPATIBLE.youth["party"].has, "juventud pri*", "juventud pan*")),
     },
     degrees={
         "tiene_posgrado": Words(has=("maestría", "maestro/a en", "master", "mba", "doctorado", "phd", "doctor/a en", "especialidad", "especialización")),

@@ -739,7 +739,8 @@ def resume_profile_crawl(spark, data_dir, run_ts: str | None = None, snapshot_di
     What the snapshot holds are its rows in the raw table and those under ``snapshot_dir`` (default: a
     new folder under the shared checkpoint folder), where the new ones are appended as CSV. So a run
     that stopped can be started again, and one after a full run appends nothing. Only pages of
-    pending profiles are read; a listed profile without a page becomes a failed one.
+    pending profiles are read; a listed profile without a page becomes a failed one. Listed, skipped and new
+    ids are logged for each party group, as :func:`crawl_group_report` counts them.
     """
     from pyspark.errors import AnalysisException
 
@@ -758,7 +759,12 @@ def resume_profile_crawl(spark, data_dir, run_ts: str | None = None, snapshot_di
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-    listed = pages.extract_member_refs(_digests(spark, data_dir, ["members"])).select("legislatura_num", "referencia").distinct()
+    held = held.checkpoint()
+    lists = _digests(spark, data_dir, ["index", "members"]).checkpoint()
+    for g in _group_counts(lists, held).orderBy("legislatura_num", "party", "en_licencia").collect():
+        LOG.info("term %s, %s%s: %d listed, %d skipped, %d new", g["legislatura_num"], g["party"], " (on leave)" if g["en_licencia"] else "",
+                 g["n_listed"], g["n_skipped"], g["n_new"])
+    listed = pages.extract_member_refs(lists).select("legislatura_num", "referencia").distinct()
     pending = pages.pending_refs(listed, held).checkpoint()
     wanted = profile_pages(spark, data_dir).join(pending, ["legislatura_num", "referencia"], "left_semi")
     found = pages.latest_profiles(pages.assemble_profiles(pages.page_digests(pages.latest_fetches(wanted)))).select(
@@ -773,16 +779,13 @@ def resume_profile_crawl(spark, data_dir, run_ts: str | None = None, snapshot_di
     return new
 
 
-def crawl_group_report(spark, data_dir, run_ts: str | None = None):
-    """Per party group: ids on its member list, those to fetch, and those skipped as held or listed by an earlier group."""
+def _group_counts(lists: DataFrame, held: DataFrame) -> DataFrame:
+    """Listed, skipped and new ids of each party group, from stored digests of the list pages."""
     from curul.operators import pages
-    from curul.session import checkpoint_dir
 
-    checkpoint_dir(spark)
-    digests = _digests(spark, data_dir, ["index", "members"]).checkpoint()
-    links = pages.extract_party_links(digests).select("legislatura_num", "url", "party", "en_licencia")
-    members = pages.extract_member_refs(digests).select("legislatura_num", "url", "referencia").distinct()
-    fresh = (pages.pending_refs(pages.dedupe_refs(digests), _held(spark, data_dir, run_ts))
+    links = pages.extract_party_links(lists).select("legislatura_num", "url", "party", "en_licencia")
+    members = pages.extract_member_refs(lists).select("legislatura_num", "url", "referencia").distinct()
+    fresh = (pages.pending_refs(pages.dedupe_refs(lists), held)
              .select("legislatura_num", "url", "referencia", F.lit(True).alias("fresh")))
     new = F.count_if(F.col("fresh").isNotNull())
     return (links.join(members, ["legislatura_num", "url"]).join(fresh, ["legislatura_num", "url", "referencia"], "left")
@@ -790,6 +793,14 @@ def crawl_group_report(spark, data_dir, run_ts: str | None = None):
             .agg(F.count(F.lit(1)).alias("n_listed"), (F.count(F.lit(1)) - new).alias("n_skipped"), new.alias("n_new")))
 
 
+def crawl_group_report(spark, data_dir, run_ts: str | None = None):
+    """Per party group: ids on its member list, those to fetch, and those skipped as held or listed by an earlier group."""
+    from curul.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return _group_counts(_digests(spark, data_dir, ["index", "members"]).checkpoint(), _held(spark, data_dir, run_ts))
+
+
 def extraction_summary(spark, data_dir):
     """Per term with an index page: groups, listed/skipped/new ids, profiles, failures, unrouted tables."""
     from curul.operators import pages

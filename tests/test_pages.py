@@ -64,13 +64,18 @@ def crawl(spark, sf001, tmp_path):
     return folder
 
 
-def test_a_resumed_crawl_appends_each_profile_once(spark, crawl, tmp_path):
+def test_a_resumed_crawl_appends_each_profile_once(spark, crawl, tmp_path, caplog):
+    # By hand: PRI lists 1 and 2, PAN lists 2, 3 and 4; page 5 is linked by no group. One profile has an unrouted table.
+    summary = jobs.extraction_summary(spark, crawl).first()
+    assert tuple(summary) == (66, 2, 0, 4, 1, 3, 2, 0, 2)
+    caplog.set_level("INFO", "curul.jobs")
     first = jobs.resume_profile_crawl(spark, crawl, snapshot_dir=str(tmp_path / "snapshot")).collect()
     assert {r.referencia: (r.partido, r.error) for r in first} == {
         "2": ("PAN", ""), "3": ("PAN", ""), "4": ("", "fetch_failed"), "5": ("", "fetch_failed")}
     assert jobs.resume_profile_crawl(spark, crawl, snapshot_dir=str(tmp_path / "snapshot")).count() == 0
     groups = {r.party: (r.n_listed, r.n_skipped, r.n_new) for r in jobs.crawl_group_report(spark, crawl).collect()}
     assert groups == {"PRI": (2, 1, 1), "PAN": (3, 1, 2)}
+    assert "term 66, PAN: 3 listed, 1 skipped, 2 new" in caplog.messages
 
 
 def test_an_appended_snapshot_and_a_changed_vocabulary_show_at_once(spark, crawl):

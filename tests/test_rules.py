@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from curul.functions.rules import COMPATIBLE, CORRECTED
+from curul.functions.rules import COMPATIBLE, CORRECTED, any_entry, entry_words
 from curul.functions.vocab import vocabularies_from_dir
 from curul.plans.features import profile_frame
 
@@ -176,3 +176,12 @@ def test_corrected_rules_treat_genders_and_accents_alike(spark, vocab):
 def test_committee_brackets(spark, vocab):
     f = frame_for(spark, vocab, committees=[("Salud (C. Diputados) .", "x"), ("Especial (Seguimiento)", "x"), ("Salud (H. Congreso de la Unión)", "x")])
     assert [e.canonical for e in f.committee_entries] == ["Salud", "Especial (Seguimiento)", "Salud"]
+
+
+def test_party_youth_needs_the_plural_in_the_historic_rules(spark):
+    def party(text, rules):
+        words = entry_words(F.array(F.lit(text)), rules)
+        return spark.range(1).select(words.alias("w")).select(any_entry("w", rules.youth["party"], rules)).first()[0]
+
+    for text, historic in (("Dirigente de las juventudes panistas", 1), ("Dirigente de la juventud panista", 0), ("Líder de la juventud revolucionaria", 1)):
+        assert party(text, COMPATIBLE) == historic and party(text, CORRECTED) == 1
