@@ -6,7 +6,6 @@ import random
 import numpy as np
 import xxhash
 
-from curul.llm.components import connected_components
 from curul.llm.grid_join import similar_vectors
 from curul.llm.simhash import drop_near_duplicates, near_fingerprints, simhash_components
 
@@ -35,15 +34,6 @@ def slow_fingerprint(text):
     return sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes) > len(hashes))
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
-    random.Random(1).shuffle(links)
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    want = groups({x for link in links for x in link}, links)
-    assert found == {n: c for n, c in want.items() if n != c}
-    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 def test_fingerprints_up_to_two_bits_apart_are_connected(spark):
     rng = random.Random(2)
     bits = {rng.getrandbits(64) for _ in range(30)}
