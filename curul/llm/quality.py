@@ -1,23 +1,17 @@
-"""Quality rules: repetition checks and bands of character n-gram perplexity for each language.
-
-The language model is a modified Kneser-Ney model of character 4-grams over 32 classes of
-characters. Spark counts the n-grams of every document; the model of a language has at most 2**20
-entries, whatever the size of the corpus, so it can be sent to every task.
-"""
+"""Quality rules: repetition checks and a band of n-gram perplexity for each language."""
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curul.llm.common import broadcast_if_small, text_slices
+from curul.llm.language_model import RANGE_ENTRIES, SLICE_BYTES, HashRange, count_grams, hash_ranges, kneser_ney
 from curul.session import checkpoint_dir
 
 BLANKS = " \t\n\v\f\r"
@@ -26,37 +20,17 @@ WINDOW = 8
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-#: Characters scored together under one language.
-STRETCH = 64
+#: What tells rows apart: equal rows have equal results.
+ROW = ["doc_id", "lang", "text_hash"]
+
+#: What a range of the model adds to, and the values that have a band.
+SCORES = ["stretches", "sure"]
+BANDS = ["log_perplexity", "sure_share"]
+
 #: Texts of this many characters have a band wider by the root of two; the least spread of a band.
 SHORT_CHARS = 600
 LEAST_SPREAD = 0.01
 
-CLASSES = 32
-GRAM = 4
-GRAMS = CLASSES ** GRAM
-#: Languages with a model of their own, by number of documents; all others share one.
-MODEL_LANGUAGES = 32
-
-
-def _character_class(c: str) -> int:
-    """0 white space, 1-26 small letters without accents, then capitals, digits, sentence marks, symbols, others."""
-    base = unicodedata.normalize("NFD", c)[0]
-    if c.isspace() or c < " ":
-        return 0
-    if "a" <= base <= "z":
-        return ord(base) - ord("a") + 1
-    if c.isupper():
-        return 27
-    if c.isdigit():
-        return 28
-    if c in ".,;:'\"?!()-":
-        return 29
-    return 30 if not c.isalpha() else 31
-
-
-CLASS_OF = np.array([_character_class(chr(i)) for i in range(0x250)] + [31], dtype=np.uint32)
-
 
 def repeated_words(words: list[bytes]) -> int:
     """Words inside ``WINDOW``-word windows that occur twice or more, the first occurrence included."""
@@ -86,170 +60,97 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def gram_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code of the n-gram that ends at each character of all texts, and where each text begins and ends.
+def _pass(docs: DataFrame, model: HashRange | None, nth: int = 0) -> DataFrame:
+    """One pass over all texts, stored: their counts, or with a range of the model what it adds to their scores."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    Texts are kept apart by three blanks, so no n-gram crosses them.
-    """
-    gap = "\n" * (GRAM - 1)
-    points = np.frombuffer((gap + gap.join(texts)).encode("utf-32-le"), dtype="<u4")
-    kind = CLASS_OF[np.minimum(points, len(CLASS_OF) - 1)]
-    code = kind[GRAM - 1:].copy()
-    for back in range(1, GRAM):
-        code |= kind[GRAM - 1 - back: len(kind) - back] << np.uint32(5 * back)
-    length = np.array([len(t) for t in texts], dtype=np.int64)
-    begin = np.cumsum(length + GRAM - 1) - length - (GRAM - 1)
-    return code, begin, begin + length
-
-
-class Model(NamedTuple):
-    """A language model as sorted arrays: the n-grams seen, by code, and what scores the others."""
-
-    grams: np.ndarray  # codes of the 4-grams seen, ascending
-    log_p: np.ndarray  # their log probabilities
-    back_off: np.ndarray  # log weight of the lower order after each context of three
-    lower: np.ndarray  # log probabilities of all 3-grams
-
-    def table(self) -> np.ndarray:
-        """Log probabilities of all 4-grams by code."""
-        out = np.add.outer(self.back_off.reshape(CLASSES, -1), np.zeros(CLASSES, dtype=np.float32))
-        out += self.lower.reshape(-1, CLASSES)
-        out = out.reshape(-1)
-        out[self.grams] = self.log_p
-        return out
-
-
-def kneser_ney(counts: np.ndarray) -> Model:
-    """Modified Kneser-Ney model from the counts of all 4-grams by code.
-
-    Lower orders count the distinct characters before an n-gram, and each order has its own
-    discounts for counts of one, two and more.
-    """
-    orders = [counts.reshape((CLASSES,) * GRAM).astype(np.float64)]
-    while orders[0].ndim > 1:
-        orders.insert(0, (orders[0] > 0).sum(axis=0).astype(np.float64))
-    p = np.full(CLASSES, 1 / CLASSES)
-    for c in orders:
-        n1, n2, n3, n4 = (max(1, (c == i).sum()) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        discount = np.minimum(discounts[np.minimum(c, 3).astype(int)], c)
-        total = c.sum(axis=-1, keepdims=True)
-        weight = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        lower, p = p, (c - discount) / np.maximum(total, 1) + weight * p
-    seen = np.flatnonzero(counts)
-    log = lambda x: np.log(np.maximum(x, 1e-12)).astype(np.float32).reshape(-1)
-    return Model(seen.astype(np.uint32), log(p)[seen], log(weight), log(lower))
-
-
-def _language_slot(languages: list[str]) -> Column:
-    """The language's place among those with a model; the last place for all others and null."""
-    place = F.array_position(F.array(*map(F.lit, languages)) if languages else F.array().cast("array<string>"), F.col("lang"))
-    return F.coalesce(F.when(place > 0, place - 1), F.lit(len(languages))).cast("int")
-
-
-def language_models(docs: DataFrame, languages: list[str]) -> dict[int, Model]:
-    """The model of each language slot, from the n-grams of all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {}
-        for part in text_slices(batches):
-            slot = part.column("slot").to_numpy()
-            texts = np.array([*part.column("text").to_pylist(), None], dtype=object)[:-1]
-            for k in np.unique(slot):
-                code, begin, end = gram_codes([t or "" for t in texts[slot == k]])
-                edge = np.zeros(len(code) + 1, dtype=np.int64)
-                np.add.at(edge, begin, 1)
-                np.add.at(edge, end, -1)
-                found = np.bincount(code[np.cumsum(edge)[:-1] > 0], minlength=GRAMS)
-                total[k] = total[k] + found if k in total else found
-        for k, found in total.items():
-            seen = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), k, dtype=np.int32)),
-                                              pa.array(seen.astype(np.int32)), pa.array(found[seen])], ["slot", "gram", "n"])
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(GRAMS, dtype=np.int64)
-        counts[rows["gram"]] = rows["n"]
-        model = kneser_ney(counts)
-        return pd.DataFrame({"slot": rows["slot"].iloc[:1].to_numpy(), **{k: [v.tobytes()] for k, v in model._asdict().items()}})
-
-    counted = (docs.select(_language_slot(languages).alias("slot"), "text")
-               .mapInArrow(count, "slot int, gram int, n bigint").groupBy("slot", "gram").agg(F.sum("n").alias("n")))
-    fields = ", ".join(f"{x} binary" for x in Model._fields)
-    return {r["slot"]: Model(np.frombuffer(r["grams"], np.uint32), *(np.frombuffer(r[x], np.float32) for x in Model._fields[1:]))
-            for r in counted.groupBy("slot").applyInPandas(fit, f"slot int, {fields}").collect()}
-
-
-def stretch_score(texts: list[str], tables: list[np.ndarray]) -> np.ndarray:
-    """Mean log probability of a character, each stretch of a text under the language that suits it best.
-
-    So a passage quoted in another language doesn't make a text unlikely. An empty text scores 0.
-    """
-    code, begin, end = gram_codes(texts)
-    parts = np.maximum(1, (end - begin + STRETCH // 2) // STRETCH)
-    of = np.repeat(np.arange(len(texts)), parts)
-    nth = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = begin[of] + nth * STRETCH
-    ends = np.where(nth == parts[of] - 1, end[of], starts + STRETCH)
-    best = np.full(len(of), -np.inf)
-    for table in tables:
-        total = np.concatenate([[0], np.cumsum(table[code], dtype=np.float64)])
-        best = np.maximum(best, total[ends] - total[starts])
-    return np.bincount(of, weights=best, minlength=len(texts)) / np.maximum(end - begin, 1)
-
-
-def quality_rules(docs: DataFrame, width: float = 4.0) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
+            if shared.value:
+                stretches, sure = shared.value.score(part)
+                found = [stretches, pa.array(sure)]
+            else:
+                found = [pa.array(c) for c in np.array([text_counts(t or "") for t in part.column("text").to_pylist()], dtype=np.int64).T.copy()]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ROW), *found], [*ROW, *(SCORES if model else COUNTS)])
+
+    kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "lang": "string", "text_hash": "bigint"}
+    kinds |= {"stretches": "array<double>", "sure": "bigint"} if model else dict.fromkeys(COUNTS, "bigint")
+    # Equal rows have equal results: one of them stands for all.
+    found = (docs.mapInArrow(run, ", ".join(f"{c} {k}" for c, k in kinds.items())).groupBy(*ROW)
+             .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in kinds if c not in ROW]).withColumn("nth", F.lit(nth)).checkpoint())
+    shared.destroy()
+    return found
+
+
+def _in_band(value: str, width: float) -> dict[str, Column]:
+    """The language's band around the median of ``value``, wider for short texts, whose values vary more."""
+    # 1.4826 median deviations are a standard deviation of normal values.
+    half = F.lit(width * 1.4826) * F.greatest(f"{value}_spread", F.lit(LEAST_SPREAD)) * F.sqrt(1 + SHORT_CHARS / F.greatest("word_chars", F.lit(1)))
+    return {f"{value}_low": F.col(f"{value}_middle") - half, f"{value}_high": F.col(f"{value}_middle") + half}
+
+
+def _lang_key() -> Column:
+    """The language as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def quality_rules(docs: DataFrame, width: float = 5.0, range_entries: int = RANGE_ENTRIES) -> DataFrame:
     """Counts, perplexity and verdict for every document.
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one, blank lines aside), ``n_repeat_words`` (words in
     8-word windows found twice or more), ``base_failed`` (under 20 words, or over 30 % of them
-    repeated), ``kept``, ``log_perplexity`` and its band ``log_perplexity_low``, ``log_perplexity_high``.
-
-    A document is kept if it passes the base rules and its perplexity lies in its language's band:
-    ``width`` robust standard deviations around the median of all documents that pass the base
-    rules, wider for short texts, whose perplexity varies more. A null text is an empty one and
-    fails. Documents without a language, and those of rare languages, share a model and a band.
-    Repeated rows are judged one by one, other columns are ignored, and an empty table gives an
-    empty one.
+    repeated), ``kept``, ``log_perplexity`` and ``sure_share``, each with its band (``_low``, ``_high``).
+
+    A document is kept if it passes the base rules and is neither too surprising nor too predictable under
+    the model of its own language (see :mod:`curul.llm.language_model`). ``log_perplexity`` is that of the
+    first quartile of its stretches, so a passage in another language doesn't condemn a text, and
+    ``sure_share`` the share of characters that the model is sure of, which templates and markup raise.
+    Both must lie in the language's bands: ``width`` robust standard deviations around the median of all
+    documents that pass the base rules.
+
+    A null text is an empty one and fails. Documents without a language have a model and bands of their
+    own. Repeated rows are judged alike and keep their number, other columns are ignored, and an empty
+    table gives an empty one. ``range_entries`` bounds the part of the model that a task holds at a time.
     """
+    return _judged(docs, width, range_entries).drop("lang", "text_hash")
+
+
+def _judged(docs: DataFrame, width: float, range_entries: int) -> DataFrame:
+    """The columns of :func:`quality_rules` and those that tell rows apart."""
     checkpoint_dir(docs.sparkSession)
-    ranked = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MODEL_LANGUAGES)
-    languages = [r["lang"] for r in ranked.collect()]
-    models = docs.sparkSession.sparkContext.broadcast(language_models(docs, languages))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [m.table() for m in models.value.values()]
-        for part in text_slices(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            counts = np.array([text_counts(t) for t in texts], dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("slot"), *map(pa.array, counts.T.copy()),
-                 pa.array([len(t) for t in texts], pa.int64()), pa.array(-stretch_score(texts, tables))],
-                ["doc_id", "slot", *COUNTS, "chars", "log_perplexity"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = (docs.select("doc_id", _language_slot(languages).alias("slot"), "text")
-              .mapInArrow(score, f"doc_id {kind}, slot int, {', '.join(f'{c} bigint' for c in COUNTS)}, chars bigint, log_perplexity double")
-              .withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")).checkpoint())
+    texts = docs.select("doc_id", _lang_key().alias("lang"), _text_hash().alias("text_hash"), "text")
+    model = kneser_ney(count_grams(texts).checkpoint()).checkpoint()
+    counts = _pass(texts, None)
+    ranges = [_pass(texts, part, i) for i, part in enumerate(hash_ranges(model, range_entries))]
+    if not ranges:  # no text has a character
+        ranges = [counts.select(*ROW, F.array(F.lit(0.0)).alias("stretches"), F.lit(0).cast("bigint").alias("sure"), "nth")]
+    added = (reduce(DataFrame.unionByName, [r.select(*ROW, *SCORES, "nth") for r in ranges]).groupBy(*ROW)
+             .agg(F.array_sort(F.collect_list(F.struct("nth", "stretches")))["stretches"].alias("parts"), F.sum("sure").alias("sure")))
+    stretches = F.array_sort(F.aggregate(F.slice("parts", F.lit(2), F.size("parts")), F.col("parts")[0], lambda s, x: F.zip_with(s, x, lambda a, b: a + b)))
+    same = reduce(lambda a, c: a & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), ROW, F.lit(True))
+    scored = (counts.alias("a").join(added.alias("b"), same).select(*[F.col(f"a.{c}").alias(c) for c in (*ROW, *COUNTS, "copies")], "parts", "sure")
+              .withColumn("stretches", stretches)
+              .select(*ROW, *COUNTS, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))).alias("copy"),
+                      F.col("stretches")[F.floor((F.size("stretches") - 1) / 4).cast("int")].alias("log_perplexity"),
+                      (F.col("sure") / F.greatest("word_chars", F.lit(1))).alias("sure_share"),
+                      F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words").alias("base_failed")).checkpoint())
     sound = scored.where("not base_failed")
-    middle = F.broadcast(sound.groupBy("slot").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle")))
-    spread = F.broadcast(sound.join(middle, "slot").groupBy("slot", "middle").agg(
-        F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000).alias("spread")))
-    # 1.4826 median deviations are a standard deviation of normal values.
-    half = F.lit(width * 1.4826) * F.greatest("spread", F.lit(LEAST_SPREAD)) * F.sqrt(1 + SHORT_CHARS / F.greatest("chars", F.lit(1)))
-    banded = scored.join(spread, "slot", "left").withColumns({
-        "log_perplexity_low": F.col("middle") - half, "log_perplexity_high": F.col("middle") + half})
-    inside = F.col("log_perplexity").between(F.col("log_perplexity_low"), F.col("log_perplexity_high"))
-    return banded.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
-                         "log_perplexity", "log_perplexity_low", "log_perplexity_high")
+    middles = sound.groupBy("lang").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"{c}_middle") for c in BANDS]).checkpoint()
+    spreads = sound.join(broadcast_if_small(middles), "lang").groupBy("lang", *[f"{c}_middle" for c in BANDS]).agg(
+        *[F.percentile_approx(F.abs(F.col(c) - F.col(f"{c}_middle")), 0.5, 10_000).alias(f"{c}_spread") for c in BANDS]).checkpoint()
+    banded = scored.join(broadcast_if_small(spreads), "lang", "left").withColumns(reduce(lambda a, c: a | _in_band(c, width), BANDS, {}))
+    inside = reduce(lambda a, c: a & F.col(c).between(F.col(f"{c}_low"), F.col(f"{c}_high")), BANDS, ~F.col("base_failed"))
+    return banded.select(*ROW, *COUNTS, "base_failed", F.coalesce(inside, F.lit(False)).alias("kept"),
+                         *[f"{c}{end}" for c in BANDS for end in ("", "_low", "_high")])
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that ``quality_rules`` keeps, all columns.
-
-    A ``doc_id`` that is repeated stays if one of its rows is kept.
-    """
-    rejected = (quality_rules(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-                .where("not kept").select("doc_id").checkpoint())
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(*docs.columns)
+    """The rows that ``quality_rules`` keeps, all columns; rows that share a ``doc_id`` are judged by their own texts."""
+    rejected = _judged(docs, 5.0, RANGE_ENTRIES).where("not kept").select(*ROW).distinct().checkpoint().alias("rejected")
+    same = (F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id")) & (_lang_key() == F.col("rejected.lang")) & (_text_hash() == F.col("rejected.text_hash")))
+    return docs.alias("docs").join(broadcast_if_small(rejected), same, "left_anti")

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 
+from curul.llm.language_model import count_grams, grams, kneser_ney
 from curul.llm.lines import drop_boilerplate
 from curul.llm.mixing import mix_sources
-from curul.llm.quality import GRAMS, drop_low_quality, gram_codes, kneser_ney, quality_rules, text_counts
+from curul.llm.quality import drop_low_quality, quality_rules, text_counts
 
 WORDS = "the of and water river stone house garden winter summer morning evening letter paper table window door street".split()
 
@@ -30,11 +31,56 @@ def test_counts_equal_their_definition():
     assert text_counts("a# b\u00a0c\n\n d\n d\na# b\u00a0c\n|<>")[:4] == (7, 15, 5, 2)
 
 
-def test_model_probabilities_sum_to_one():
-    code, begin, end = gram_codes(["the river and the stone", ""])
-    model = kneser_ney(np.bincount(code, minlength=GRAMS))
-    assert np.allclose(np.exp(model.table().astype(np.float64)).reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
-    assert (end - begin).tolist() == [23, 0]
+def slow_model(texts):
+    """Probability of each 4-gram, by the definition of the model, for texts of one language."""
+    counts = Counter(("\0\0\0" + t)[i:i + 4] for t in texts for i in range(len(t)))
+    orders = [counts]
+    while len(orders) < 4:
+        orders.append(Counter(g[1:] for g in orders[-1]))
+    p = {"": 1 / (len(orders[-1]) + 1)}
+    for c in reversed(orders):
+        n = [max(1, sum(v == i for v in c.values())) for i in range(5)]
+        y = n[1] / (n[1] + 2 * n[2])
+        discount = {1: 1, 2: min(2, max(0.1, 2 - 3 * y * n[3] / n[2]))}
+        more = min(3, max(0.1, 3 - 4 * y * n[4] / n[3]))
+        total, free = Counter(), Counter()
+        for g, v in c.items():
+            total[g[:-1]] += v
+            free[g[:-1]] += discount.get(v, more)
+        p = {g: (v - discount.get(v, more) + free[g[:-1]] * p[g[1:]]) / total[g[:-1]] for g, v in c.items()}
+    return p
+
+
+def test_model_equals_its_definition_in_every_script(spark):
+    rng = random.Random(8)
+    texts = {"en": [prose(rng, 40) for _ in range(30)] + ["", "a"], "ru": ["".join(rng.choices("абвгд \n", k=200)) for _ in range(5)]}
+    rows = [(k, t) for k, ts in texts.items() for t in ts] + [("en", None)]
+    counts = count_grams(spark.createDataFrame(rows, "lang string, text string").repartition(3)).checkpoint()
+    model = {r.hash: r.log_p for r in kneser_ney(counts).collect()}
+    found = {(r.lang, r.gram): model[r.hash] for r in counts.collect()}
+    number = lambda g: int.from_bytes(b"".join(c.encode("utf-16-be") for c in g), "big", signed=True)
+    want = {(k, number(g)): np.log(p) for k, ts in texts.items() for g, p in slow_model(ts).items()}
+    assert set(found) == set(want) and all(abs(found[g] - want[g]) < 1e-5 for g in want)
+
+
+def test_grams_of_characters_beyond_the_first_plane():
+    found, begin, end = grams(["a😀", "", "b"])
+    assert (end - begin).tolist() == [3, 0, 1] and [hex(found[i]) for i in (0, 2, end[2] - 1)] == ["0x61", "0x61d83dde00", "0x62"]
+
+
+def test_shuffled_letters_fall_outside_the_band_of_any_language(spark):
+    rng = random.Random(10)
+    cyrillic = "река камень дом сад зима лето утро вечер письмо бумага стол окно дверь улица слово время город".split()
+    text = lambda words: " ".join(rng.choice(words) for _ in range(120))
+    shuffled = lambda t: "".join(rng.sample(t, len(t)))
+    rows = [(i, text(cyrillic), "ru") for i in range(60)] + [(100 + i, text(WORDS), f"l{i % 40}") for i in range(400)]
+    rows += [(900, shuffled(text(cyrillic)), "ru"), (901, text(cyrillic), "l3"), (902, "река | " * 20 + "дом ### " * 30, "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality_rules(docs).collect()}
+    assert not found[900].kept and sum(r.kept for r in found.values()) >= 0.98 * 460
+    split = {r.doc_id: r for r in quality_rules(docs, range_entries=700).collect()}
+    assert all(split[i].kept == r.kept and abs(split[i].log_perplexity - r.log_perplexity) < 1e-6 and split[i].sure_share == r.sure_share
+               for i, r in found.items())
 
 
 def test_rules_keep_prose_and_drop_junk(spark):
