@@ -47,12 +47,23 @@ def frequencies(counts: np.ndarray) -> np.ndarray:
     return shares
 
 
+def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids in order, the place of each id among them, and their counts; without sorting where ids are small."""
+    if ids.max() >= 1 << 24:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    place = np.zeros(len(counts), dtype=np.int32)
+    place[symbols] = np.arange(len(symbols))
+    return symbols.astype(ids.dtype), place[ids], counts[symbols]
+
+
 def encode(ids: np.ndarray) -> Segment:
     """Code at least one id (unsigned 32-bit)."""
     blocks = -(-len(ids) // BLOCK)
     padded = np.full(blocks * BLOCK, ids[0], dtype=np.uint32)
     padded[: len(ids)] = ids
-    symbols, rank, counts = np.unique(padded, return_inverse=True, return_counts=True)
+    symbols, rank, counts = _ranked(padded)
     share = frequencies(counts)
     start = (np.cumsum(share) - share).astype(np.uint64)
     share = share.astype(np.uint64)

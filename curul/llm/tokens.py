@@ -17,8 +17,10 @@ WORD_FILE = "word_bpe_49k.json"
 #: How a tokenizer that drops white space and lower-cases normalises and splits a text.
 WORD_NORMALIZER = ["NFC", "Replace", "Lowercase"]
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: A word of Latin letters, with one punctuation mark at most: letters and mark are split anyway.
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: Words of these letters need no normalising but for their case.
+LATIN = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+#: Latin letters next to punctuation other than an apostrophe, where texts are split anyway.
+BORDERS = [rf"({LATIN})([!-&(-/:-@\[-`{{-~])", rf"([!-&(-/:-@\[-`{{-~])({LATIN})"]
 
 
 def default_tokenizer() -> str:
@@ -30,7 +32,7 @@ class TextEncoder:
     """Encodes columns of texts; the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A tokenizer that drops white space gives a text the ids of its words in turn, so words are
-    looked up and only unseen ones encoded. At most ``cache_words`` words are remembered; beyond
+    looked up and only unseen ones encoded. At most about ``cache_words`` words are remembered; beyond
     that the memory is emptied, which changes the speed, not the ids. Any other tokenizer encodes
     whole texts.
     """
@@ -42,6 +44,7 @@ class TextEncoder:
             spec = json.load(f)
         steps = [x.get("type") for x in (spec.get("normalizer") or {}).get("normalizers", [])]
         split = ((spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0].get("pattern", {}).get("Regex")
+        self.added = "|".join(re.escape(t["content"]) for t in spec.get("added_tokens") or [])
         self.by_word = steps == WORD_NORMALIZER and split == WORD_SPLIT
         # For lower-case words of letters, one space apart: no normalising, a plain split.
         self.letters = Tokenizer.from_file(path)
@@ -52,73 +55,54 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slot: dict[str, int] = {}
-        self.begin = np.zeros(1 << 16, dtype=np.int64)
-        self.count = np.zeros(1 << 16, dtype=np.int64)
-        self.ids = np.zeros(1 << 18, dtype=np.uint32)
-        self.slots = self.used = 0
-
-    def _store(self, ids: np.ndarray, counts: np.ndarray) -> range:
-        """Keep the ids of new entries, ``counts[i]`` for the i-th, and return their slots."""
-        while self.slots + len(counts) > len(self.begin):
-            self.begin, self.count = np.resize(self.begin, 2 * len(self.begin)), np.resize(self.count, 2 * len(self.count))
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        new = slice(self.slots, self.slots + len(counts))
-        self.begin[new] = self.used + np.cumsum(counts) - counts
-        self.count[new] = counts
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.slots, self.used = self.slots + len(counts), self.used + len(ids)
-        return range(new.start, new.stop)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that are not known yet."""
-        parts, odd = {}, []
-        for w in words:
-            m = LATIN_WORD.fullmatch(w)
-            if m:
-                parts[w] = m[1].lower(), m[2]
-            else:
-                odd.append(w)
-        letters = list({core for core, _ in parts.values() if core not in self.slot})
-        if letters:
-            found = self.letters.encode(" ".join(letters), add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(letters))
-            self.slot.update(zip(letters, self._store(np.array(found.ids, dtype=np.uint32), counts)))
-        odd += {mark for _, mark in parts.values() if mark and mark not in self.slot}
-        if odd:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)]
-            flat = np.array([i for ids in found for i in ids], dtype=np.uint32)
-            self.slot.update(zip(odd, self._store(flat, np.array([len(ids) for ids in found], dtype=np.int64))))
-        marked = [(w, self.slot[core], self.slot[mark]) for w, (core, mark) in parts.items() if mark]
-        if marked:
-            pairs = np.array([(c, m) for _, c, m in marked], dtype=np.int64)
-            ids, counts = self._gather(pairs.ravel())
-            self.slot.update(zip((w for w, _, _ in marked), self._store(ids, counts.reshape(-1, 2).sum(axis=1))))
-        self.slot.update((w, self.slot[core]) for w, (core, mark) in parts.items() if not mark)
-
-    def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.words = pa.array([], pa.string())
+        self.begin, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode and remember words that are not known yet."""
+        latin = pc.match_substring_regex(words, f"^{LATIN}+$")
+        letters, odd = pc.utf8_lower(words.filter(latin)), words.filter(pc.invert(latin))
+        known, ids, counts = [words.filter(latin), odd], [self.ids], [self.count]
+        if len(letters):
+            found = self.letters.encode(" ".join(letters.to_pylist()), add_special_tokens=False)
+            ids.append(np.array(found.ids, dtype=np.uint32))
+            counts.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(letters)))
+        if len(odd):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(odd.to_pylist(), add_special_tokens=False)]
+            ids.append(np.array([i for x in found for i in x], dtype=np.uint32))
+            counts.append(np.array([len(x) for x in found], dtype=np.int64))
+        self.words = pa.concat_arrays([self.words, *known])
+        self.ids, self.count = np.concatenate(ids), np.concatenate(counts)
+        self.begin = np.cumsum(self.count) - self.count
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        plain = pc.ascii_lower(texts)
+        for border in BORDERS:
+            plain = pc.replace_substring_regex(plain, border, r"\1 \2")
+        if self.added:  # texts that spell a token of their own, like an end mark, stay as they are
+            plain = pc.if_else(pc.match_substring_regex(texts, self.added, ignore_case=True), texts, plain)
+        texts = pc.replace_substring(plain, "\n", " ")
+        words = pc.split_pattern(texts, " ")
+        flat = words.flatten().dictionary_encode()
+        slots = pc.index_in(flat.dictionary, value_set=self.words)
+        if slots.null_count:
+            if len(self.words) > self.cache_words:
+                self._forget()
+                slots = pc.index_in(flat.dictionary, value_set=self.words)
+            self._learn(flat.dictionary.filter(pc.is_null(slots)))
+            slots = pc.index_in(flat.dictionary, value_set=self.words)
+        slots = slots.to_numpy()[flat.indices.to_numpy()]
         counts = self.count[slots]
-        shift = self.begin[slots] - (np.cumsum(counts) - counts)
-        return self.ids[np.arange(counts.sum()) + np.repeat(shift, counts)], counts
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begin[slots] - ends[:-1], counts)]
+        at = words.offsets.to_numpy().astype(np.int64)
+        return ids, np.diff(ends[at - at[0]])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, ``end_id`` after each text, and the number of ids of each text; null is empty."""
         texts = pc.fill_null(texts, "")
         if self.by_word:
-            if len(self.slot) > self.cache_words:
-                self._forget()
-            words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-            flat = words.flatten().dictionary_encode()
-            distinct = flat.dictionary.to_pylist()
-            new = [w for w in distinct if w not in self.slot]
-            if new:
-                self._learn(new)
-            slots = np.array([self.slot[w] for w in distinct], dtype=np.int64)
-            ids, counts = self._gather(slots[flat.indices.to_numpy()])
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            at = words.offsets.to_numpy().astype(np.int64)
-            lengths = np.diff(ends[at - at[0]])
+            ids, lengths = self._by_word(texts)
         else:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             ids = np.array([i for x in found for i in x], dtype=np.uint32)

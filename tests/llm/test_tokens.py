@@ -34,7 +34,7 @@ def test_encoder_gives_the_tokenizers_ids(name):
 
 def test_coded_ids_come_back_and_damage_is_noticed():
     rng = np.random.default_rng(4)
-    for n, top in ((1, 1), (ans.BLOCK + 1, 40_000), (9_999, 2)):
+    for n, top in ((1, 1), (ans.BLOCK + 1, 40_000), (9_999, 2), (9_999, 4_000_000_000)):
         values = np.minimum(rng.zipf(1.3, n), top).astype(np.uint32)
         coded = ans.encode(values)
         assert (ans.decode(coded) == values).all()
