@@ -9,6 +9,7 @@ whole model, however many languages and n-grams there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curul.llm.common import text_slices
+from curul.llm.common import broadcast_if_small, text_slices
 
 ORDER = 4
 #: Entries of a range of hashes: 12 bytes each.
@@ -123,9 +124,9 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         orders.append(orders[-1].groupBy("lang", F.col("gram").bitwiseAND(mask(k)).alias("gram")).agg(F.count(F.lit(1)).alias("n")).checkpoint())
     lower = orders[-1].groupBy("lang").agg((1 / (F.count(F.lit(1)) + 1)).alias("lower_p")).withColumn("suffix", F.lit(0).cast("bigint"))
     for k, rows in enumerate(reversed(orders), 1):
-        rates = rows.groupBy("lang").agg(*[d.alias(name) for name, d in _discounts().items()])
+        rates = rows.groupBy("lang").agg(*[d.alias(name) for name, d in _discounts().items()]).checkpoint()
         rows = (rows.withColumns({"context": F.shiftrightunsigned("gram", 16), "suffix": F.col("gram").bitwiseAND(mask(k - 1))})
-                .join(rates, "lang").withColumn("discount", F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))))
+                .join(broadcast_if_small(rates), "lang").withColumn("discount", F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))))
         totals = rows.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("discount").alias("free"))
         p = (F.col("n") - F.col("discount") + F.col("free") * F.col("lower_p")) / F.col("total")
         rows = rows.join(totals, ["lang", "context"]).join(lower, ["lang", "suffix"]).withColumn("p", p)
@@ -141,6 +142,27 @@ class HashRange:
         order = np.argsort(key)
         self.low, self.high, self.key, self.log_p = low, high, key[order], log_p[order]
 
+    def _bucket(self, key: np.ndarray) -> np.ndarray:
+        """The place of hashes among evenly spaced bounds, one to two for each entry."""
+        shift = max(0, (self.high - self.low).bit_length() - len(self.key).bit_length())
+        return ((key.view(np.uint64) - np.uint64(self.low % (1 << 64))) >> np.uint64(shift)).view(np.int64)
+
+    @cached_property
+    def _first(self) -> np.ndarray:
+        """The first entry of each bucket or a later one."""
+        own = self._bucket(self.key)
+        return np.searchsorted(own, np.arange(self._bucket(np.array([self.high]))[0] + 1)).astype(np.int32)
+
+    def find(self, key: np.ndarray) -> np.ndarray:
+        """The entry of each hash, or any entry if there is none; hashes are spread evenly, so few steps lead to it."""
+        last = len(self.key) - 1
+        at = np.minimum(self._first[self._bucket(key)], last)
+        left = np.flatnonzero(self.key[at] < key)
+        while len(left):
+            at[left] = np.minimum(at[left] + 1, last)
+            left = left[(self.key[at[left]] < key[left]) & (at[left] < last)]
+        return at
+
     def score(self, part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
         """What this range adds to the scores of each text.
 
@@ -149,7 +171,7 @@ class HashRange:
         """
         _, key, _, begin, end = _hashed(part)
         here = np.flatnonzero((key >= self.low) & (key <= self.high))
-        at = np.minimum(np.searchsorted(self.key, key[here]), len(self.key) - 1)
+        at = self.find(key[here])
         surprise, sure = np.zeros(len(key) + 1), np.zeros(len(key) + 1, dtype=np.int64)
         known = self.key[at] == key[here]
         surprise[here + 1] = np.where(known, -self.log_p[at], 0.0)
