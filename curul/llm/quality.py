@@ -151,6 +151,8 @@ def _judged(docs: DataFrame, width: float, range_entries: int) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows that ``quality_rules`` keeps, all columns; rows that share a ``doc_id`` are judged by their own texts."""
-    rejected = _judged(docs, 5.0, RANGE_ENTRIES).where("not kept").select(*ROW).distinct().checkpoint().alias("rejected")
-    same = (F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id")) & (_lang_key() == F.col("rejected.lang")) & (_text_hash() == F.col("rejected.text_hash")))
-    return docs.alias("docs").join(broadcast_if_small(rejected), same, "left_anti")
+    rejected = _judged(docs, 5.0, RANGE_ENTRIES).where("not kept").select(
+        F.struct(*ROW).alias("rejected_row")).distinct().checkpoint()
+    same = (F.col("doc_id").eqNullSafe(F.col("rejected_row.doc_id")) & (_lang_key() == F.col("rejected_row.lang"))
+            & (_text_hash() == F.col("rejected_row.text_hash")))
+    return docs.join(broadcast_if_small(rejected), same, "left_anti")

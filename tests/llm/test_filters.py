@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from curul.llm.language_model import count_grams, grams, kneser_ney
 from curul.llm.lines import drop_boilerplate
@@ -96,6 +97,10 @@ def test_rules_keep_prose_and_drop_junk(spark):
     left = drop_low_quality(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {i for i, k in verdict.items() if k}
     assert quality_rules(docs.limit(0)).count() == 0
+    # Rows without an id, or with a shared one, are judged by their own texts.
+    unnamed = docs.where("doc_id in (1, 901)").withColumn("doc_id", F.lit(None).cast("long")).unionByName(docs.withColumn("doc_id", F.lit(5).cast("long")))
+    kept = drop_low_quality(unnamed)
+    assert kept.where("doc_id is null").count() == 1 and abs(kept.count() - left.count() - 1) <= 3
 
 
 def test_lines_on_many_pages_of_a_site_go(spark):
