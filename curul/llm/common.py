@@ -23,8 +23,11 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``max_bytes`` of text, or one longer text."""
+                max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``max_bytes`` of text, or one longer text.
+
+    Python workers outlive their tasks, so memory that Arrow keeps for later is given back after each batch.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -33,6 +36,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for begin, end in zip(cuts, cuts[1:]):
             yield batch.slice(begin, end - begin)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
