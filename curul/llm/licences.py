@@ -1,10 +1,11 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by notice templates.
 
 A multinomial logistic regression over hashed words and word pairs assigns a paragraph to a family
-of licences or to none. It learns from the templates below, whole and in part, alone and inside
-prose of the corpus, against paragraphs of the corpus without a notice. Its probabilities are
-calibrated on examples that it didn't learn from. A paragraph counts as a notice if the family is
-likelier than not and a template of that family confirms it.
+of licences, to unknown licences or to none. It learns from the templates below, whole and in part, alone
+and inside prose of the corpus, against paragraphs of the corpus without a notice. Its probabilities are
+calibrated on examples that it didn't learn from. A paragraph counts as a notice of a family if that is
+likelier than not and a template confirms it, and as one of an unknown licence if it is almost surely a
+notice but no template fits.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ NOTICES = {
                     "gnu general public license as published by the free software foundation either version 3 of the license"],
         "GPL-2.0": ["licensed under the gnu general public license version 2",
                     "gnu general public license as published by the free software foundation either version 2 of the license"],
+        "GPL": ["under the terms of the gnu general public license", "licensed under the gnu general public license"],
         "LGPL": ["under the terms of the gnu lesser general public license"],
         "AGPL-3.0": ["under the terms of the gnu affero general public license"],
     },
@@ -45,8 +47,21 @@ NOTICES = {
                          "redistribution and use in source and binary forms with or without modification are permitted provided that"],
     },
     "mozilla": {"MPL-2.0": ["subject to the terms of the mozilla public license v. 2.0", "licensed under the mozilla public license version 2.0"]},
+    "reserved rights": {"All rights reserved": ["all rights reserved", "may not be reproduced or distributed without prior written permission"]},
 }
-FAMILIES = [None, *NOTICES]
+#: Words without which a notice isn't that of a licence, where those of related licences are much alike.
+TELLING = {"GPL-3.0": "3", "GPL-2.0": "2", "LGPL": "lesser", "AGPL-3.0": "affero"}
+#: Notices of further licences, from which the class of unknown ones is learnt.
+OTHER_NOTICES = [
+    "this program and the accompanying materials are made available under the terms of the eclipse public license",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "this is free and unencumbered software released into the public domain",
+    "licensed under the european union public licence", "distributed under the boost software license",
+    "this software is provided under the terms of the license agreement", "use of this source code is governed by a license",
+    "licensed under the terms of the artistic license", "subject to the terms and conditions of the license",
+]
+OTHER = "unknown"
+FAMILIES = [None, *NOTICES, OTHER]
 
 #: Words of a paragraph scored together; longer ones are scored in stretches that overlap.
 STRETCH = 100
@@ -54,6 +69,8 @@ OVERLAP = 30
 #: Documents that paragraphs without a notice are taken from, to train on.
 TRAINING_DOCS = 400
 FEATURES = 1 << 15
+#: A line break inside a sentence, with the comment marks that the next line begins with.
+WRAPPED = r"(?<![.!?:;\s])[ \t\r]*\n(?![ \t\r#*/;-]*(?:\n|$))[ \t#*/;-]*"
 
 
 def _words(text: Column) -> Column:
@@ -67,8 +84,12 @@ def _grams(words: Column, n: int) -> Column:
 
 
 def stretches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``paragraph`` (its number from 0), ``first_word`` and ``words`` of all paragraphs."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    """``doc_id``, ``paragraph`` (its number from 0), ``first_word`` and ``words`` of all paragraphs.
+
+    A line that ends inside a sentence goes on in the next one, unless that is blank.
+    """
+    whole = F.regexp_replace("text", WRAPPED, " ")
+    lines = docs.select("doc_id", F.posexplode(F.split(whole, "\n")).alias("paragraph", "line"))
     words = lines.select("doc_id", "paragraph", _words(F.col("line")).alias("all"))
     step = STRETCH - OVERLAP
     starts = F.sequence(F.lit(0), F.greatest(F.size("all") - OVERLAP - 1, F.lit(0)), F.lit(step))
@@ -85,15 +106,16 @@ def _features(df: DataFrame) -> DataFrame:
 def training_examples(docs: DataFrame) -> DataFrame:
     """``words`` and ``label``, the place in ``FAMILIES``: parts of notices, bare and in prose, and prose alone."""
     spark = docs.sparkSession
-    notices = spark.createDataFrame([(FAMILIES.index(f), n) for f, kinds in NOTICES.items() for texts in kinds.values() for n in texts],
-                                    "label int, notice string").select("label", F.split("notice", " ").alias("notice"))
+    every = [(FAMILIES.index(f), n) for f, kinds in NOTICES.items() for texts in kinds.values() for n in texts]
+    every += [(FAMILIES.index(OTHER), n) for n in OTHER_NOTICES]
+    notices = spark.createDataFrame(every, "label int, notice string").select("label", F.split("notice", " ").alias("notice"))
     size = F.size("notice")
     whole = notices.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(3)))).select("label", F.slice(
         "notice", F.when(F.col("part") == 1, 1 + size / 4).otherwise(1).cast("int"),
         F.when(F.col("part") == 0, size).otherwise(F.greatest(size * 3 / 4, F.lit(5))).cast("int")).alias("notice"))
     # The bound on documents is that of a training sample; every document is scored.
     some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
-    known = F.array(*(F.lit(" ".join(n.split(" ")[:3])) for kinds in NOTICES.values() for texts in kinds.values() for n in texts))
+    known = F.array(*map(F.lit, sorted({t for _, n in every for t in _triples(n)})))
     prose = (stretches(some).where(~F.arrays_overlap(_grams(F.col("words"), 3), known))
              .select("words", F.pmod(F.xxhash64("words"), F.lit(40)).alias("deal")).checkpoint())
     inside = (whole.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(3))))
@@ -122,12 +144,16 @@ def _probability(raw: Column, temperature: float, label: Column) -> Column:
             / F.aggregate(raw, F.lit(0.0), lambda s, x: s + F.exp((x - top) / temperature)))
 
 
-def licence_notices(docs: DataFrame, least_probability: float = 0.5, least_match: float = 0.6) -> DataFrame:
+def licence_notices(docs: DataFrame, least_probability: float = 0.5, least_match: float = 0.6, least_unknown: float = 0.9) -> DataFrame:
     """One row per notice found: ``doc_id``, ``paragraph``, ``family``, ``licence``, ``probability``, ``match``.
 
-    ``paragraph`` counts the text's lines from 0. ``match`` is the share of the template's word
-    triples found in the paragraph, at least ``least_match``. Null and empty texts hold no notice; a
-    repeated row counts once; an empty table gives an empty one; other columns are ignored.
+    ``paragraph`` counts the text's lines from 0, wrapped ones being one. ``probability`` is that of any
+    notice, and ``match`` the share of the template's word triples found in the paragraph. Where a family is
+    likely but no template reaches ``least_match``, or the licence is none of the known ones, the ``family``
+    is "unknown", without a licence, if the probability is ``least_unknown`` or more.
+
+    Null and empty texts hold no notice; a repeated row counts once; an empty table gives an empty one; other
+    columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -137,19 +163,25 @@ def licence_notices(docs: DataFrame, least_probability: float = 0.5, least_match
     model, temperature = fit_classifier(docs)
     scored = model.transform(_features(stretches(docs))).select(
         "doc_id", "paragraph", "words", F.col("prediction").cast("int").alias("label"), vector_to_array("rawPrediction").alias("raw"))
-    likely = (scored.where("label > 0").withColumn("probability", _probability(F.col("raw"), temperature, F.col("label")))
+    likely = (scored.where("label > 0").withColumn("probability", 1 - _probability(F.col("raw"), temperature, F.lit(0)))
               .where(F.col("probability") >= least_probability).withColumn("seen", _grams(F.col("words"), 3)))
-    templates = F.array(*(F.struct(F.lit(FAMILIES.index(f)).alias("label"), F.lit(licence).alias("licence"),
+    templates = F.array(*(F.struct(F.lit(f).alias("family"), F.lit(licence).alias("licence"), F.lit(TELLING.get(licence)).alias("telling"),
                                    F.array(*map(F.lit, _triples(notice))).alias("triples"))
                           for f, kinds in NOTICES.items() for licence, texts in kinds.items() for notice in texts))
-    best = F.array_max(F.transform(F.filter(templates, lambda t: t["label"] == F.col("label")), lambda t: F.struct(
+    fitting = F.filter(templates, lambda t: t["telling"].isNull() | F.array_contains("words", t["telling"]))
+    best = F.array_max(F.transform(fitting, lambda t: F.struct(
         (F.size(F.array_intersect(t["triples"], F.col("seen"))) / F.size(t["triples"])).alias("match"),
-        F.size(t["triples"]).alias("length"), t["licence"].alias("licence"))))
-    family = F.element_at(F.array(*map(F.lit, NOTICES)), F.col("label"))
-    found = likely.select("doc_id", "paragraph", family.alias("family"), "probability", best.alias("best")).where(F.col("best.match") >= least_match)
-    # A notice where two stretches overlap is found twice.
-    return (found.groupBy("doc_id", "paragraph", "family").agg(F.max(F.struct("best", "probability")).alias("top"))
-            .select("doc_id", "paragraph", "family", F.col("top.best.licence").alias("licence"), "top.probability", F.col("top.best.match").alias("match")))
+        F.size(t["triples"]).alias("length"), t["family"].alias("family"), t["licence"].alias("licence"))))
+    confirmed = F.col("best.match") >= least_match
+    found = (likely.withColumn("best", best).where(confirmed | (F.col("probability") >= least_unknown))
+             .select("doc_id", "paragraph", "probability", F.when(confirmed, F.col("best")).alias("best")))
+    # A notice where two stretches overlap is found twice, and a part of it may not be confirmed.
+    family = F.coalesce("best.family", F.lit(OTHER))
+    top = (found.groupBy("doc_id", "paragraph", family.alias("family")).agg(F.max(F.struct("best", "probability")).alias("top"))
+           .groupBy("doc_id", "paragraph").agg(F.collect_list(F.struct("family", "top")).alias("all")))  # a row per family at most
+    known = F.filter("all", lambda x: x["family"] != OTHER)
+    return (top.select("doc_id", "paragraph", F.explode(F.when(F.size(known) > 0, known).otherwise(F.col("all"))).alias("x"))
+            .select("doc_id", "paragraph", "x.family", F.col("x.top.best.licence").alias("licence"), "x.top.probability", F.col("x.top.best.match").alias("match")))
 
 
 def _triples(notice: str) -> list[str]:

@@ -71,6 +71,19 @@ def test_notices_are_found_among_prose(spark):
     assert licence_notices(docs.limit(0)).count() == 0
 
 
+def test_wrapped_related_and_unknown_licences(spark):
+    rng = random.Random(12)
+    prose = lambda n: " ".join(rng.choice("river stone house garden winter letter paper table window door".split()) for _ in range(n)) + "."
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n\nNext.")
+    notices = [(header, "gpl", "GPL-3.0"), ("You may use it under the terms of the GNU Lesser General Public License.", "gpl", "LGPL"),
+               ("All rights reserved.", "reserved rights", "All rights reserved"), ("Released under the MIT License.", "permissive", "MIT"),
+               ("This program and the accompanying materials are made available under the terms of the Eclipse Public License.", "unknown", None)]
+    rows = [(i, prose(60) + "\n" + prose(12)) for i in range(150)] + [(1000 + i, t) for i, (t, _, _) in enumerate(notices)]
+    found = {r.doc_id: (r.paragraph, r.family, r.licence) for r in licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1000 + i: (0, family, licence) for i, (_, family, licence) in enumerate(notices)}
+
+
 def test_quotations_rebuild_conversations(spark):
     rows = [(1, "Shall we meet at the river on Friday?\nBring the letters."), (2, "Hello"), (3, "Hello"),
             (4, "Yes, at noon.\nOn Friday, Ana wrote:\n> Shall we meet at the river  on Friday?\n> Bring the letters."),
