@@ -69,8 +69,8 @@ OVERLAP = 30
 #: Documents that paragraphs without a notice are taken from, to train on.
 TRAINING_DOCS = 400
 FEATURES = 1 << 15
-#: A line break inside a sentence, with the comment marks that the next line begins with.
-WRAPPED = r"(?<![.!?:;\s])[ \t\r]*\n(?![ \t\r#*/;-]*(?:\n|$))[ \t#*/;-]*"
+#: A wrapped line: of ordinary width, ending inside a sentence, and followed by one that isn't blank.
+WRAPPED = r"(?m)^([^\n]{0,119}[^.!?:;\s])[ \t\r]*\n(?![ \t\r#*/;-]*(?:\n|\z))"
 
 
 def _words(text: Column) -> Column:
@@ -86,9 +86,9 @@ def _grams(words: Column, n: int) -> Column:
 def stretches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (its number from 0), ``first_word`` and ``words`` of all paragraphs.
 
-    A line that ends inside a sentence goes on in the next one, unless that is blank.
+    Wrapped lines are joined, so a notice is read as a whole.
     """
-    whole = F.regexp_replace("text", WRAPPED, " ")
+    whole = F.regexp_replace("text", WRAPPED, "$1 ")
     lines = docs.select("doc_id", F.posexplode(F.split(whole, "\n")).alias("paragraph", "line"))
     words = lines.select("doc_id", "paragraph", _words(F.col("line")).alias("all"))
     step = STRETCH - OVERLAP
@@ -163,7 +163,8 @@ def licence_notices(docs: DataFrame, least_probability: float = 0.5, least_match
     model, temperature = fit_classifier(docs)
     scored = model.transform(_features(stretches(docs))).select(
         "doc_id", "paragraph", "words", F.col("prediction").cast("int").alias("label"), vector_to_array("rawPrediction").alias("raw"))
-    likely = (scored.where("label > 0").withColumn("probability", 1 - _probability(F.col("raw"), temperature, F.lit(0)))
+    # Stored, so that what follows doesn't score each paragraph again for every use of its scores.
+    likely = (scored.where("label > 0").checkpoint().withColumn("probability", 1 - _probability(F.col("raw"), temperature, F.lit(0)))
               .where(F.col("probability") >= least_probability).withColumn("seen", _grams(F.col("words"), 3)))
     templates = F.array(*(F.struct(F.lit(f).alias("family"), F.lit(licence).alias("licence"), F.lit(TELLING.get(licence)).alias("telling"),
                                    F.array(*map(F.lit, _triples(notice))).alias("triples"))
