@@ -1,4 +1,4 @@
-"""Snapshots taken in end to end, profile versions, and contract details of the raw-table jobs."""
+"""Snapshots taken in end to end, profile versions, pruned rows and missing-value tokens."""
 
 from collections import defaultdict
 
