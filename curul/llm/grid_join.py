@@ -1,21 +1,22 @@
 """Near-duplicate vectors: an epsilon grid order join on cosine similarity.
 
 Unit vectors with a cosine of at least s lie within epsilon = sqrt(2 - 2 s) of each other. Vectors
-are sorted by their grid cells of that width on the leading principal dimensions and cut into
-blocks. Intervals of this sequence are joined recursively: a pair of intervals whose bounding boxes
-are more than epsilon apart is skipped with all that lies in it, the others are split, down to
-pairs of blocks, whose vectors are compared with one matrix product. A pair of blocks returns a row
+are sorted by their grid cells of that width on the leading principal dimensions, cut into blocks and
+stored in parts of some blocks. Each task joins two parts, which it reads from storage, so that no
+pair of blocks is ever shuffled: pairs whose bounding boxes are more than epsilon apart are skipped,
+the vectors of the others are compared with one matrix product. A pair of blocks returns a row
 for each linked vector, not for each link, so a large group of near copies stays small.
 
 Leading dimensions only tell vectors apart that differ there: if the variance is spread evenly over
-many dimensions, few blocks are skipped and the work grows with the square of the table.
+many dimensions, few blocks are skipped and the work grows with the square of the table. What is
+written grows with the table only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil, log, sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ from curul.session import checkpoint_dir
 
 LEADING = 4
 BLOCK_ROWS = 2048
-#: Intervals that one is split into.
-FAN_OUT = 8
+#: Blocks of a part, of which a task holds one in memory, and the parts that a smaller table is cut into.
+PART_BLOCKS = 32
+LEAST_PARTS = 8
 
 
 def _unit_rows(data: bytes, rows: int) -> np.ndarray:
@@ -69,7 +71,7 @@ def compare_blocks(x: np.ndarray, x_ids: np.ndarray, y: np.ndarray | None, y_ids
 
 
 def _blocks(vectors: DataFrame, cell: float, block_rows: int) -> DataFrame:
-    """Vectors in grid order, a block a row: ``part``, ``block``, ``n``, ``ids``, ``data`` and the box ``low_i``, ``high_i``."""
+    """Vectors in grid order, a block a row: ``block``, ``n``, ``ids``, ``data`` and the box ``low_i``, ``high_i``."""
     size = vectors.agg(F.max(F.size("embedding"))).first()[0]
     leading = min(LEADING, size)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
@@ -90,7 +92,7 @@ def _blocks(vectors: DataFrame, cell: float, block_rows: int) -> DataFrame:
             data = rows.column("unit").combine_chunks().flatten().to_numpy()
             p = [rows.column(f"p{i}").to_numpy() for i in range(leading)]
             return pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "block": pa.array([(part << 32) + block], pa.int64()),
+                "block": pa.array([(part << 32) + block], pa.int64()),
                 "n": pa.array([rows.num_rows], pa.int32()),
                 "ids": binary_column(rows.column("vec_id").to_numpy().astype(np.int64), np.array([rows.num_rows])),
                 "data": binary_column(data, np.array([len(data)])),
@@ -107,32 +109,22 @@ def _blocks(vectors: DataFrame, cell: float, block_rows: int) -> DataFrame:
 
     order = [*cells, F.col("p0"), F.col("vec_id")]
     full = max(1, ceil(vectors.count() / block_rows))
-    return (unit.repartitionByRange(*order).coalesce(full).sortWithinPartitions(*order)
-            .mapInArrow(pack, "part int, block bigint, n int, ids binary, data binary, " + ", ".join(f"{b} double" for b in boxes)))
+    parts = min(full, max(LEAST_PARTS, ceil(full / PART_BLOCKS)))
+    return (unit.repartitionByRange(parts, *order).coalesce(parts).sortWithinPartitions(*order)
+            .mapInArrow(pack, "block bigint, n int, ids binary, data binary, " + ", ".join(f"{b} double" for b in boxes)))
 
 
 def near_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
-    """Pairs ``a`` <= ``b`` of blocks that may hold vectors within ``epsilon``, by recursive splitting of intervals."""
-    boxes = [c for c in blocks.columns if c.startswith(("low_", "high_"))]
-    leading = len(boxes) // 2
-    parts = blocks.agg(F.max("part")).first()[0] + 1
-    level = blocks.select(F.col("block").alias("id"), F.col("part").cast("bigint").alias("parent"), *boxes)
-    levels = [level]
-    for _ in range(max(1, ceil(log(parts, FAN_OUT))) if parts > 1 else 1):
-        merged = [(F.min if c.startswith("low") else F.max)(c).alias(c) for c in boxes]
-        level = (level.groupBy(F.col("parent").alias("id")).agg(*merged)
-                 .withColumn("parent", F.floor(F.col("id") / FAN_OUT)))
-        levels.append(level)
-    pairs = level.sparkSession.range(1).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    for level in reversed(levels):
-        sides = [level.select(*(F.col(c).alias(f"{side}_{c}") for c in level.columns)) for side in "ab"]
-        gaps = [F.greatest(F.col(f"a_low_{i}") - F.col(f"b_high_{i}"), F.col(f"b_low_{i}") - F.col(f"a_high_{i}"), F.lit(0.0))
-                for i in range(leading)]
-        apart = reduce(lambda s, g: s + g * g, gaps, F.lit(0.0))
-        pairs = (pairs.join(sides[0], F.col("a") == F.col("a_parent")).join(sides[1], F.col("b") == F.col("b_parent"))
-                 .where((F.col("a_id") <= F.col("b_id")) & (apart <= epsilon ** 2 + 1e-9))
-                 .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    return pairs
+    """Pairs ``a`` <= ``b`` of stored blocks that may hold vectors within ``epsilon``, with the columns ``a_*`` and ``b_*`` of both.
+
+    The hint makes every task read its two parts where they are stored, without a shuffle.
+    """
+    leading = sum(c.startswith("low_") for c in blocks.columns)
+    a, b = (blocks.select(*(F.col(c).alias(f"{side}_{c}") for c in blocks.columns)) for side in "ab")
+    gaps = [F.greatest(F.col(f"a_low_{i}") - F.col(f"b_high_{i}"), F.col(f"b_low_{i}") - F.col(f"a_high_{i}"), F.lit(0.0))
+            for i in range(leading)]
+    apart = reduce(lambda s, g: s + g * g, gaps, F.lit(0.0))
+    return a.join(b.hint("shuffle_replicate_nl"), (F.col("a_block") <= F.col("b_block")) & (apart <= epsilon ** 2 + 1e-9))
 
 
 def similar_vectors(embeddings: DataFrame, least: float = 0.9, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -154,10 +146,7 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.9, block_rows: int =
                               F.lit(True).alias("kept"))
     epsilon = sqrt(2 - 2 * least)
     blocks = _blocks(sound, epsilon, block_rows).checkpoint()
-    data = blocks.select("block", "n", "ids", "data")
-    sides = [data.select(*(F.col(c).alias(f"{side}_{c}") for c in data.columns)) for side in "ab"]
-    pairs = (near_blocks(blocks, epsilon).join(sides[0], F.col("a") == F.col("a_block"))
-             .join(sides[1], F.col("b") == F.col("b_block")).drop("a", "b"))
+    pairs = near_blocks(blocks, epsilon).select(*(f"{side}_{c}" for side in "ab" for c in ("block", "n", "ids", "data")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import xxhash
 
-from curul.llm.grid_join import similar_vectors
+from curul.llm.grid_join import near_blocks, similar_vectors
 from curul.llm.simhash import drop_near_duplicates, near_fingerprints, simhash_components
 
 
@@ -89,3 +89,12 @@ def test_vector_groups_equal_all_pairs(spark):
         assert all(found[i * 3].n_links == links[i].sum() for i in range(300))
         assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_pairs_of_vector_blocks_are_never_shuffled(spark, capsys):
+    boxes = [(0, 0.0, 1.0), (1, 1.1, 2.0), (2, 5.0, 6.0)]
+    blocks = spark.createDataFrame(boxes, "block long, low_0 double, high_0 double").checkpoint()
+    pairs = near_blocks(blocks, 0.5)
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted((r.a_block, r.b_block) for r in pairs.collect()) == [(0, 0), (0, 1), (1, 1), (2, 2)]
