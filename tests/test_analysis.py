@@ -87,6 +87,17 @@ def test_seats_that_touch_overlap_or_span_bins(spark):
     assert {(r.a, r.b): r.days for r in found.collect()} == {k: n for k, n in want.items() if n}
 
 
+def test_pairs_of_colleagues_are_never_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(networks, "BLOCK_MEMBERS", 10)
+    day = date(2001, 3, 1)
+    rows = [(1, "c", f"m{i:02}", day + timedelta(i), day + timedelta(i + 20)) for i in range(45)]
+    pairs = networks.days_together(spark.createDataFrame(rows, "term int, committee string, member string, first date, last date"))
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("Join")[0]
+    want = {(f"m{a:02}", f"m{b:02}"): 21 - (b - a) for a, b in itertools.combinations(range(45), 2) if b - a <= 20}
+    assert sorted((r.a, r.b, r.days) for r in pairs.collect()) == sorted((*k, n) for k, n in want.items())
+
+
 def test_committee_rules_equal_counted_sets(spark, data_dir):
     profiles = [frozenset(c) for c in held(spark, data_dir).values()]
     n, counts = len(profiles), Counter()
