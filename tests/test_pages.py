@@ -87,3 +87,9 @@ def test_an_appended_snapshot_and_a_changed_vocabulary_show_at_once(spark, crawl
     os.remove(f"{crawl}/study_fields.parquet")
     labels.coalesce(1).write.parquet(f"{crawl}/study_fields.parquet")
     assert jobs.feature_table(spark, crawl).first().area_formacion == "Ciencias"
+
+
+
+def test_texts_of_a_table_row_are_joined_once(spark):
+    assert str(pages.data_tables(F.col("digest"))).count("array_join") == 3  # its header, its values and the table's label
+    assert str(pages.profile_fields(F.col("digest"))).count("regexp_replace") == 2
