@@ -66,9 +66,13 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def profiles_from_archive(spark: SparkSession, data_dir: str, archive: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild a raw snapshot from an archive of pages, and return its rows with their lists parsed.
 
-    Of each profile the latest archived page counts. Pages are read once and reduced to their contents before
+    Of each profile the latest archived page counts. Pages are read once and reduced to their profiles before
     anything is joined; ``data_dir`` holds the vocabularies.
     """
-    digests = pages.page_digests(archived_pages(spark, archive, "profile")).join(archive_index(spark, archive).drop("kind"), "page_id")
-    stored = store_profiles(spark, data_dir, pages.latest_profiles(pages.assemble_profiles(digests)), output_dir)
+    index = archive_index(spark, archive).select("page_id", "referencia", F.col("legislatura_num").cast("string").alias("legislatura_num"),
+                                                 F.col("url").alias("profile_url"), "fetched_at")
+    unnamed = {c: F.lit(None).cast("string") for c in ("referencia", "legislatura_num", "url", "fetched_at")}
+    contents = pages.assemble_profiles(pages.page_digests(archived_pages(spark, archive, "profile")).withColumns(unnamed))
+    profiles = contents.drop(*[c for c in index.columns if c != "page_id"]).join(index, "page_id")
+    stored = store_profiles(spark, data_dir, pages.latest_profiles(profiles), output_dir)
     return stored.select(*[parse_list(c).alias(c) if c in LIST_COLUMNS else F.col(c) for c in RAW_COLUMNS])
