@@ -45,6 +45,7 @@ def within_edits(left: DataFrame, right: DataFrame, group: str, text: str, edits
               .select("*", F.explode(parts).alias("part")).select("*", F.explode(shifts).alias("shift"))
               .where((begin + shift >= 0) & (end + shift <= n))
               .select("left", "group", "part", "length", F.substring("t", begin + shift + 1, end - begin).alias("piece")).distinct())
-    distance = F.levenshtein(F.col(f"left.{text}"), F.col(f"right.{text}"))
-    return (probes.join(indexed, ["group", "part", "length", "piece"]).select("left", "right").distinct()
-            .withColumn("distance", distance).where(F.col("distance") <= edits))
+    # Measured where two texts meet, so that only near ones are shuffled; -1 is any greater distance.
+    distance = F.levenshtein(F.col(f"left.{text}"), F.col(f"right.{text}"), edits)
+    return (probes.join(indexed, ["group", "part", "length", "piece"]).select("left", "right", distance.alias("distance"))
+            .where("distance >= 0").distinct())

@@ -257,3 +257,11 @@ def test_totals_add_up_level_by_level(spark, data_dir):
         assert got[k][:4] == (len(rows), sum(r["lider_comision"] for r in rows), sum(r["tiene_posgrado"] for r in rows),
                               len({r["diputado_id"] for r in rows} - {None}))
         assert got[k][4] is None if not ages else math.isclose(got[k][4], sum(ages) / len(ages))
+
+
+def test_only_near_spellings_are_shuffled(spark, capsys):
+    table = spark.createDataFrame([("a", "maria perez"), ("a", "mario peres"), ("a", "maria lopez")], "g string, t string")
+    found = within_edits(table, table, "g", "t")
+    found.explain()
+    assert "levenshtein" not in capsys.readouterr().out.split("Exchange")[0]
+    assert sorted((r.left.t, r.right.t, r.distance) for r in found.where("left.t < right.t").collect()) == [("maria perez", "mario peres", 2)]
