@@ -47,14 +47,17 @@ def similar_sets(nodes: DataFrame, threshold: float = 0.8, checkpoint: bool = Tr
             .groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
     ordered = (reps.select("set_id", F.explode("tokens").alias("token")).join(freq, "token")
                .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered")))
+    # Sets carry their tokens' hashes along, so that only similar ones leave the task in which they meet.
     n = F.size("ordered")
-    prefix = (ordered.select("set_id", n.alias("n"), F.explode(F.slice("ordered", F.lit(1), _prefix_length(n, threshold))).alias("p"))
-              .select("set_id", "n", "p.token", _blocks(F.col("p.freq")).alias("blocks"))
+    prefix = (ordered.select("set_id", n.alias("n"), F.transform("ordered", lambda t: F.xxhash64(t["token"])).alias("hashes"), F.explode(F.slice("ordered", F.lit(1), _prefix_length(n, threshold))).alias("p"))
+              .select("set_id", "n", "hashes", "p.token", _blocks(F.col("p.freq")).alias("blocks"))
               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))))
     lo = F.lit(threshold)
+    shared = F.size(F.array_intersect("x.hashes", "y.hashes"))
     cand = (_pairs_within(prefix, "token")
             .where((F.col("x.set_id") < F.col("y.set_id")) & (F.col("y.n") >= F.ceil(lo * F.col("x.n")))
                    & (F.col("x.n") >= F.ceil(lo * F.col("y.n"))))
+            .where(shared / (F.col("x.n") + F.col("y.n") - shared) >= threshold)
             .select(F.col("x.set_id").alias("sa"), F.col("y.set_id").alias("sb")).distinct())
     sides = [reps.select(F.col("set_id").alias(f"s{i}"), F.col("tokens").alias(f"t{i}"), F.col("blocks").alias(f"blocks_{i}"))
              for i in "ab"]

@@ -23,3 +23,11 @@ def test_a_career_copied_thousands_of_times_is_spread_over_blocks(spark):
     pairs = similarity._pairs_within(copies, "set_id").where("x.node < y.node")
     sizes = [r["count"] for r in pairs.groupBy("x.block", "y.block").count().collect()]
     assert sum(sizes) == 5000 * 4999 // 2 and len(sizes) == 25 and max(sizes) < 700_000
+
+
+def test_sets_are_compared_where_they_share_a_token(spark, capsys):
+    nodes = spark.createDataFrame([(i, ["rare", *[f"t{i}{j}" for j in range(4)]]) for i in range(4)], "node int, tokens array<string>")
+    found = similarity.similar_sets(nodes, 0.8)
+    found.explain()
+    assert "array_intersect(hashes" in capsys.readouterr().out
+    assert found.count() == 0
