@@ -93,3 +93,12 @@ def test_an_appended_snapshot_and_a_changed_vocabulary_show_at_once(spark, crawl
 def test_texts_of_a_table_row_are_joined_once(spark):
     assert str(pages.data_tables(F.col("digest"))).count("array_join") == 3  # its header, its values and the table's label
     assert str(pages.profile_fields(F.col("digest"))).count("regexp_replace") == 2
+
+
+def test_records_take_the_latest_header_and_are_not_copied_row_by_row(spark):
+    html = ('<table class="TFtable2"><tr><td>a</td></tr><tr><th>x</th><th>y</th><th>x</th></tr><tr><td>1</td><td>2</td><td>3</td></tr>'
+            "<tr><td>4</td></tr><tr><th>z</th></tr><tr><td>5</td><td>6</td></tr></table>")
+    tables = pages.data_tables(F.col("digest"))
+    found = pages.page_digests(spark.createDataFrame(stored([("profile", "7", "p", html)]), SCHEMA)).select(tables.alias("t")).first().t
+    assert found[0].records == [{"col_0": "a"}, {"y": "2", "x": "3"}, {"z": "5"}]
+    assert "aggregate(" not in str(tables)
