@@ -5,9 +5,12 @@ import json
 import os
 import shutil
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from curul.functions.html_digest import DIGEST
 from curul.operators import pages
 from curul.plans import jobs
 from curul.schema import RAW_COLUMNS
@@ -102,3 +105,24 @@ def test_records_take_the_latest_header_and_are_not_copied_row_by_row(spark):
     found = pages.page_digests(spark.createDataFrame(stored([("profile", "7", "p", html)]), SCHEMA)).select(tables.alias("t")).first().t
     assert found[0].records == [{"col_0": "a"}, {"y": "2", "x": "3"}, {"z": "5"}]
     assert "aggregate(" not in str(tables)
+
+
+def test_python_gets_a_few_megabytes_of_pages_at_once(spark, monkeypatch):
+    def sizes(batches, keep, html_column):
+        for batch in batches:
+            size = pa.array([batch.nbytes], pa.int64())
+            yield pa.RecordBatch.from_arrays([size, pa.nulls(1, to_arrow_type(DIGEST))], names=["page_id", "digest"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    monkeypatch.setattr(pages, "digest_batches", sizes)
+    stored_pages = spark.range(0, 640, 1, 8).select(F.col("id").alias("page_id"), F.repeat(F.lit("x"), 1 << 17).alias("html"))
+    try:
+        spark.conf.unset(setting)
+        found = [r.page_id for r in pages.page_digests(stored_pages).select("page_id").collect()]
+        assert sum(found) > 640 << 17 and max(found) < 5 << 20
+        spark.conf.set(setting, "1m")
+        pages.page_digests(stored_pages)
+        assert spark.conf.get(setting) == "1m"  # a session's own choice stays
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
